@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banklens.plans import approx, customers, dashboard, feed, ledger, statement, workforce
+from banklens.session import work_dir
 from banklens.sources.tables import read_table, read_tables
 
 # default parameters of the statement jobs: the display account of the settlement account of
@@ -276,3 +277,57 @@ def collection_channel_daily_summary(spark, tables_dir):
 def collections_without_posting(spark, tables_dir):
     t = read_tables(spark, tables_dir, "ol_collection", "trx_recording", "ledger_entry")
     return ledger.collections_without_posting(t["ol_collection"], t["trx_recording"], t["ledger_entry"])
+
+
+# --- jobs that write (output under the session's shared checkpoint folder) -----------------
+
+def txn_feed_ingest(spark, tables_dir):
+    from banklens.jobs.feed import ingest_feed
+    return ingest_feed(_txn(spark, tables_dir), work_dir(spark, "txn_feed_ingest"))
+
+
+def txn_dashboard_refresh(spark, tables_dir):
+    from banklens.jobs.feed import refresh_dashboard
+    return refresh_dashboard(_txn(spark, tables_dir), work_dir(spark, "txn_dashboard_refresh"))
+
+
+def customer_stats_upsert(spark, tables_dir):
+    """Merge the feed's daily batches into a fresh store in two runs (the batches up to the
+    middle of the load period, then the rest), the way a daily schedule catches up."""
+    from banklens.jobs.feed import merge_customer_batches
+    txn = _txn(spark, tables_dir)
+    store = work_dir(spark, "customer_stats_upsert")
+    bounds = txn.agg(F.min(F.to_date("loaded_at")).alias("a"), F.max(F.to_date("loaded_at")).alias("b")).first()
+    if bounds["a"] is not None:
+        middle = bounds["a"] + (bounds["b"] - bounds["a"]) / 2
+        merge_customer_batches(txn, store, until=middle)
+    return merge_customer_batches(txn, store)
+
+
+def staff_roster_ingest(spark, tables_dir):
+    from banklens.jobs.staff import ingest_roster
+    return ingest_roster(_roster(spark, tables_dir), work_dir(spark, "staff_roster_ingest"))
+
+
+def staff_headcount_refresh(spark, tables_dir):
+    from banklens.jobs.staff import refresh_headcounts
+    return refresh_headcounts(_roster(spark, tables_dir), work_dir(spark, "staff_headcount_refresh"))
+
+
+def core_banking_day_extract(spark, tables_dir):
+    from banklens.jobs.core_banking import extract_day
+    tables = read_tables(spark, tables_dir, *STATEMENT_TABLES)
+    return extract_day(tables, STATEMENT_DAY, work_dir(spark, "core_banking_day_extract"))
+
+
+def eod_statement_file(spark, tables_dir):
+    from banklens.jobs.core_banking import write_statement_file
+    tables = read_tables(spark, tables_dir, *STATEMENT_TABLES)
+    return write_statement_file(tables, STATEMENT_ACCOUNT, STATEMENT_DAY, work_dir(spark, "eod_statement_file"))
+
+
+def eod_statement_backfill(spark, tables_dir):
+    from banklens.jobs.core_banking import backfill_statements
+    tables = read_tables(spark, tables_dir, *STATEMENT_TABLES)
+    return backfill_statements(tables, STATEMENT_ACCOUNT, STATEMENT_FIRST_DAY, STATEMENT_LAST_DAY,
+                               work_dir(spark, "eod_statement_backfill"))
