@@ -25,6 +25,7 @@ from banklens.functions.text import (
     truncated_number_text, two_decimals_text, whole_number_text,
 )
 from banklens.operators.rownum import row_numbers
+from banklens.session import ensure_checkpoint_dir
 
 # collection agreements of the statement and the narration code of each
 AGREEMENT_NARRATION = {61: "E", 10084: "I"}
@@ -80,17 +81,6 @@ def account_context(tables: dict[str, DataFrame], days: DataFrame,
     return ctx.crossJoin(F.broadcast(days.select("day")))
 
 
-STATEMENT_ACCOUNT_CONTEXT_SQL = """
-SELECT DISTINCT pa.account_number, pa.dep_acc_number, c0.surname, c.short_descr AS currency_code,
-       DATE '2024-11-05' AS statement_date
-FROM cp_agreement a JOIN deposit_account d ON d.account_number = a.tp_dep_account_no
-JOIN currency_code c ON d.fk_currencyid_curr = c.id_currency
-JOIN profits_account pa ON pa.dep_acc_number = d.account_number AND pa.secondary_acc <> '1'
-LEFT JOIN bank_customer c0 ON c0.cust_id = pa.cust_id
-WHERE a.cp_agreement_no IN (61, 10084)
-"""
-
-
 def collection_entries(tables: dict[str, DataFrame], ctx: DataFrame, days: DataFrame,
                        agreements: Sequence[int] = tuple(AGREEMENT_NARRATION)) -> DataFrame:
     """Collection credits on the context accounts, each day numbered 1..cnt by
@@ -240,7 +230,14 @@ def statement_lines(file_rows: DataFrame, exceptions: DataFrame, trailer_count:
 
 class StatementRun:
     """All intermediate results of the statement and reconciliation of one display account over
-    a set of days, built lazily on first use and shared by the jobs that need them."""
+    a set of days, built lazily on first use and shared by the jobs that need them.
+
+    The results that several later steps read (entries, file rows, listing, unmatched entries)
+    are checkpointed to the shared checkpoint folder: every later plan starts from the stored
+    rows instead of repeating the joins, and the stored rows survive the loss of an executor.
+    They are sized by the account's postings on the statement days, not by the ledger."""
+
+    _CHECKPOINTED = {"entries", "file_rows", "listing", "unmatched"}
 
     def __init__(self, tables: dict[str, DataFrame], account: str, days: DataFrame,
                  agreements: Sequence[int] = tuple(AGREEMENT_NARRATION)):
@@ -249,7 +246,11 @@ class StatementRun:
 
     def _get(self, name, build):
         if name not in self._cache:
-            self._cache[name] = build()
+            df = build()
+            if name in self._CHECKPOINTED:
+                ensure_checkpoint_dir(df.sparkSession)
+                df = df.checkpoint(eager=True)
+            self._cache[name] = df
         return self._cache[name]
 
     @property

@@ -31,7 +31,10 @@ def start_feed_ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str, *, av
     * quarantine: invalid lines with their reason, appended to ``<out_dir>/quarantine``.
 
     Each query has its own checkpoint under ``checkpoint_dir``."""
-    clean = feed.clean_lines(lines.withWatermark("loaded_at", dedup_delay).dropDuplicates(TXN_COLUMNS))
+    # watermarks need a time-zone-aware timestamp; the cast keeps the instant in the session zone
+    keyed = lines.withColumn("_loaded_ts", F.col("loaded_at").cast("timestamp"))
+    unique = keyed.withWatermark("_loaded_ts", dedup_delay).dropDuplicates([*TXN_COLUMNS, "_loaded_ts"])
+    clean = feed.clean_lines(unique.drop("_loaded_ts"))
     q1 = _trigger(clean.writeStream.format("parquet").outputMode("append")
                        .option("checkpointLocation", f"{checkpoint_dir}/clean")
                        .option("path", f"{out_dir}/clean"), available_now, interval).start()

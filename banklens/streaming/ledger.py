@@ -19,7 +19,8 @@ def upsert_by_day(updates: DataFrame, table_dir: str) -> None:
     merged rows are checkpointed first so that the write does not read what it overwrites."""
     spark = updates.sparkSession
     updates = updates.checkpoint(eager=True)
-    if fs.exists(spark, f"{table_dir}/_SUCCESS"):
+    # dynamic partition overwrite writes no _SUCCESS marker: look for day folders instead
+    if any(n.startswith("trx_date=") for n in fs.list_children(spark, table_dir)):
         days = updates.select("trx_date").distinct()
         old = spark.read.parquet(table_dir).join(F.broadcast(days), "trx_date", "left_semi")
         kept = old.join(updates.select(*KEY), KEY, "left_anti").select(*updates.columns)
