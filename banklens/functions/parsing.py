@@ -15,7 +15,8 @@ DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 _DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIME_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-_HOUR_SHAPE = r"^[0-9]{1,2}$"
+# one or two digits with value 0-23, then ':' or the end of the text
+_HOUR_HEAD = r"^([01]?[0-9]|2[0-3])(:|$)"
 
 
 def _c(col: str | Column) -> Column:
@@ -23,9 +24,12 @@ def _c(col: str | Column) -> Column:
 
 
 def real_date(col: str | Column = "transaction_date") -> Column:
-    """The date of a ``yyyy-MM-dd`` text when it names a real calendar day, else null."""
+    """The date of a ``yyyy-MM-dd`` text when it names a real calendar day, else null.
+
+    The shape check makes the plain cast strict (it would also take ``2024-2-5`` or a year
+    alone); the cast itself rejects impossible days such as ``2024-02-30``."""
     c = _c(col)
-    return F.when(c.rlike(_DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_DATE_SHAPE), c.try_cast("date"))
 
 
 def date_text_prefilter(col: str | Column, first, last) -> Column:
@@ -45,10 +49,10 @@ def valid_time(col: str | Column = "transaction_time") -> Column:
 
 
 def time_hour(col: str | Column = "transaction_time") -> Column:
-    """The hour written before the first ':' when it is one or two digits in 0-23, else null."""
-    head = F.split_part(_c(col), F.lit(":"), F.lit(1))
-    hour = F.when(head.rlike(_HOUR_SHAPE), head.cast("int"))
-    return F.when(hour <= 23, hour)
+    """The hour written before the first ':' when it is one or two digits in 0-23, else null.
+    One regular-expression pass per value."""
+    head = F.regexp_extract(_c(col), _HOUR_HEAD, 1)
+    return F.nullif(head, F.lit("")).cast("int")
 
 
 def weekday_num(date_col: str | Column) -> Column:
@@ -65,6 +69,11 @@ def month_text(date_col: str | Column) -> Column:
     return F.date_format(_c(date_col), "yyyy-MM")
 
 
+def real_month(col: str | Column = "transaction_date") -> Column:
+    """'yyyy-MM' of a real ``yyyy-MM-dd`` date text (its first seven characters), else null."""
+    return F.when(real_date(col).isNotNull(), F.substring(_c(col), 1, 7))
+
+
 def feed_features(txn: DataFrame) -> DataFrame:
     """Add the parsed and derived columns every dashboard job starts from.
 
@@ -73,6 +82,6 @@ def feed_features(txn: DataFrame) -> DataFrame:
     """
     d = real_date("transaction_date")
     return (txn.withColumn("txn_date", d)
-               .withColumn("txn_month", month_text("txn_date"))
+               .withColumn("txn_month", F.when(F.col("txn_date").isNotNull(), F.substring("transaction_date", 1, 7)))
                .withColumn("txn_weekday", weekday_num("txn_date"))
                .withColumn("txn_hour", time_hour("transaction_time")))

@@ -55,6 +55,10 @@ def dashboard_datasets(txn: DataFrame, changes: DataFrame) -> dict[str, DataFram
     return out
 
 
+# datasets with one row per customer: written with the partitioning of their aggregation
+PER_CUSTOMER_DATASETS = {"customer_segmentation_points"}
+
+
 def refresh_dashboard(txn: DataFrame, out_dir: str) -> DataFrame:
     """Recompute all dashboard datasets from the whole feed and write each to
     ``<out_dir>/<name>``.  Returns (dataset, rows, path).
@@ -68,7 +72,10 @@ def refresh_dashboard(txn: DataFrame, out_dir: str) -> DataFrame:
     try:
         for name, df in dashboard_datasets(txn, changes).items():
             path = f"{out_dir}/{name}"
-            df.coalesce(1).write.mode("overwrite").parquet(path)
+            if name not in PER_CUSTOMER_DATASETS:
+                # calendar-, label- or top-k-sized: one file each
+                df = df.coalesce(1)
+            df.write.mode("overwrite").parquet(path)
             written.append((name, spark.read.parquet(path).count(), path))
     finally:
         changes.unpersist()

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from banklens.functions.parsing import real_date
+from banklens.functions.parsing import real_month
 
 SKETCH_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
@@ -30,10 +30,9 @@ def approx_high_value_threshold(txn: DataFrame, customer_q: float = 0.8, txn_q:
 
 
 def approx_distinct_customers_by_month(txn: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    month = F.date_format(real_date("transaction_date"), "yyyy-MM")
+    month = real_month("transaction_date")
     return (txn.select(month.alias("month"), "customer_id").where(F.col("month").isNotNull())
-               .groupBy("month").agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
-               .orderBy("month"))
+               .groupBy("month").agg(F.approx_count_distinct("customer_id", rsd).alias("customers")))
 
 
 APPROX_DISTINCT_CUSTOMERS_BY_MONTH_SQL = """
@@ -50,7 +49,7 @@ def approx_top_locations(txn: DataFrame, support: float = 0.01) -> DataFrame:
     counts = (txn.where(F.col("cust_location").isNotNull()).groupBy("cust_location")
                  .agg(F.count(F.lit(1)).alias("lines")))
     return (counts.crossJoin(F.broadcast(n)).where(F.col("lines") >= F.lit(support) * F.col("_n"))
-                  .select("cust_location", "lines").orderBy(F.desc("lines"), "cust_location"))
+                  .select("cust_location", "lines"))
 
 
 APPROX_TOP_LOCATIONS_SQL = """

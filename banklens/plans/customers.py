@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from banklens.functions.parsing import real_date
+from banklens.functions.parsing import real_date, real_month
 from banklens.operators.quantile import DEFAULT_ACCURACY, exact_quantile
 from banklens.plans.feed_sql import CUSTOMER_CTE, FEED_CTE
+from banklens.session import ensure_checkpoint_dir
 
 HIGH_VALUE_CUSTOMER_Q = 0.8
 HIGH_VALUE_TXN_Q = 0.9
@@ -33,9 +34,18 @@ def customer_totals(txn: DataFrame) -> DataFrame:
 
 
 def with_high_value_flag(totals: DataFrame, amount_col: str = "total_amount",
-                         q: float = HIGH_VALUE_CUSTOMER_Q, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                         q: float = HIGH_VALUE_CUSTOMER_Q, accuracy: int = DEFAULT_ACCURACY,
+                         materialize: bool = True) -> DataFrame:
     """Add ``high_value_customer`` = 1 when the amount is at or above the exact q-quantile of the
-    amounts over all rows of ``totals``."""
+    amounts over all rows of ``totals``.
+
+    The threshold reads the totals three times (sketch, bracket, flag).  With ``materialize``
+    the totals are first written once to the shared checkpoint folder (one row per customer,
+    a small fraction of the feed), so the feed is scanned and shuffled once instead of once per
+    reader, and the stored totals survive the loss of an executor."""
+    if materialize:
+        ensure_checkpoint_dir(totals.sparkSession)
+        totals = totals.checkpoint(eager=True)
     thr = exact_quantile(totals, amount_col, q, accuracy).select(F.col("value").alias("_thr"))
     flag = F.coalesce(F.col(amount_col) >= F.col("_thr"), F.lit(False)).cast("int")
     return totals.crossJoin(F.broadcast(thr)).withColumn("high_value_customer", flag).drop("_thr")
@@ -73,8 +83,7 @@ def high_value_segment_share(stats: DataFrame) -> DataFrame:
     total = stats.agg(F.count(F.lit(1)).alias("_all"))
     return (counts.crossJoin(F.broadcast(total))
                   .select("high_value_customer", "customers",
-                          (F.col("customers") / F.col("_all")).alias("share"))
-                  .orderBy("high_value_customer"))
+                          (F.col("customers") / F.col("_all")).alias("share")))
 
 
 HIGH_VALUE_SEGMENT_SHARE_SQL = CUSTOMER_CTE + """
@@ -100,10 +109,10 @@ def high_value_txn_monthly(txn: DataFrame, q: float = HIGH_VALUE_TXN_Q,
     """Monthly number of lines whose amount is at or above the exact q-quantile of all amounts
     (lines without a month still count for the threshold)."""
     thr = exact_quantile(txn, "transaction_amount", q, accuracy).select(F.col("value").alias("_thr"))
-    month = F.date_format(real_date("transaction_date"), "yyyy-MM")
+    month = real_month("transaction_date")
     flagged = (txn.select(month.alias("month"), "transaction_amount").crossJoin(F.broadcast(thr))
                   .where(F.col("month").isNotNull() & (F.col("transaction_amount") >= F.col("_thr"))))
-    return flagged.groupBy("month").agg(F.count(F.lit(1)).alias("high_value_transactions")).orderBy("month")
+    return flagged.groupBy("month").agg(F.count(F.lit(1)).alias("high_value_transactions"))
 
 
 HIGH_VALUE_TXN_MONTHLY_SQL = FEED_CTE + """
@@ -132,7 +141,7 @@ SELECT (SELECT count(transaction_id) FROM bank_txn) AS total_transactions,
 
 
 def customer_monthly_activity(txn: DataFrame) -> DataFrame:
-    month = F.date_format(real_date("transaction_date"), "yyyy-MM")
+    month = real_month("transaction_date")
     return (txn.select("customer_id", month.alias("month"), "transaction_amount")
                .where(F.col("customer_id").isNotNull() & F.col("month").isNotNull())
                .groupBy("customer_id", "month")

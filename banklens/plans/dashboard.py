@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from banklens.functions.parsing import (
-    DAY_NAMES, day_name, feed_features, real_date, time_hour,
+    DAY_NAMES, day_name, feed_features, real_date, real_month, time_hour,
 )
 from banklens.operators.lag import DEFAULT_HOT_FRACTION, DEFAULT_MIN_HOT_ROWS, previous_values
 from banklens.plans.feed_sql import BALANCE_CTE, FEED_CTE
@@ -72,7 +72,7 @@ def _in_locations(txn: DataFrame, locations: Sequence[str]) -> DataFrame:
 def monthly_counts_top_locations(txn: DataFrame, locations: Sequence[str] = MAIN_LOCATIONS) -> DataFrame:
     f = feed_features(_in_locations(txn, locations))
     return (f.where(F.col("txn_month").isNotNull()).groupBy(F.col("txn_month").alias("month"))
-             .agg(F.count(F.lit(1)).alias("total_transactions")).orderBy("month"))
+             .agg(F.count(F.lit(1)).alias("total_transactions")))
 
 
 _LOC_SQL = "cust_location IN ('MUMBAI', 'NEW DELHI', 'DELHI', 'BANGALORE', 'GURGAON')"
@@ -99,8 +99,7 @@ def weekday_counts_top_locations(txn: DataFrame, locations: Sequence[str] = MAIN
     dim = weekday_dimension(txn.sparkSession)
     return (dim.join(F.broadcast(counts), "day_of_week_num", "left")
                .select("day_of_week_num", "day_of_week",
-                       F.coalesce("total_transactions", F.lit(0)).cast("bigint").alias("total_transactions"))
-               .orderBy("day_of_week_num"))
+                       F.coalesce("total_transactions", F.lit(0)).cast("bigint").alias("total_transactions")))
 
 
 WEEKDAY_COUNTS_TOP_LOCATIONS_SQL = FEED_CTE + f"""
@@ -125,7 +124,7 @@ WHERE {_LOC_SQL} AND h IS NOT NULL GROUP BY h
 def hourly_counts_all(txn: DataFrame) -> DataFrame:
     hour = time_hour("transaction_time")
     return (txn.select(hour.alias("hour")).where(F.col("hour").isNotNull())
-               .groupBy("hour").agg(F.count(F.lit(1)).alias("total_transactions")).orderBy("hour"))
+               .groupBy("hour").agg(F.count(F.lit(1)).alias("total_transactions")))
 
 
 HOURLY_COUNTS_ALL_SQL = FEED_CTE + """
@@ -175,7 +174,7 @@ def peak_hour_balance_change(changes: DataFrame, hours: tuple[int, int] = PEAK_H
     """Mean change per hour within the peak hours; ``changes`` from ``with_balance_change``."""
     return (changes.where(F.col("txn_hour").between(*hours))
                    .groupBy(F.col("txn_hour").alias("hour"))
-                   .agg(F.avg("account_balance_change").alias("account_balance_change")).orderBy("hour"))
+                   .agg(F.avg("account_balance_change").alias("account_balance_change")))
 
 
 PEAK_HOUR_BALANCE_CHANGE_SQL = BALANCE_CTE + """
@@ -188,7 +187,7 @@ def weekday_balance_change(changes: DataFrame) -> DataFrame:
                    .groupBy(F.col("txn_weekday").cast("int").alias("day_of_week_num"))
                    .agg(F.avg("account_balance_change").alias("account_balance_change"))
                    .select("day_of_week_num", day_name("day_of_week_num").alias("day_of_week"),
-                           "account_balance_change").orderBy("day_of_week_num"))
+                           "account_balance_change"))
 
 
 WEEKDAY_BALANCE_CHANGE_SQL = BALANCE_CTE + """
@@ -203,7 +202,7 @@ def hour_weekday_balance_change(changes: DataFrame) -> DataFrame:
                             F.col("txn_weekday").cast("int").alias("day_of_week_num"))
                    .agg(F.avg("account_balance_change").alias("account_balance_change"))
                    .select("hour", "day_of_week_num", day_name("day_of_week_num").alias("day_of_week"),
-                           "account_balance_change").orderBy("hour", "day_of_week_num"))
+                           "account_balance_change"))
 
 
 HOUR_WEEKDAY_BALANCE_CHANGE_SQL = BALANCE_CTE + """
@@ -215,10 +214,10 @@ FROM b WHERE h IS NOT NULL AND wd IS NOT NULL GROUP BY h, wd
 # --- monthly revenue, tenure, age bands ------------------------------------------------------
 
 def monthly_revenue_wide(txn: DataFrame) -> DataFrame:
-    f = txn.withColumn("month", F.date_format(real_date("transaction_date"), "yyyy-MM"))
+    f = txn.withColumn("month", real_month("transaction_date"))
     return (f.where(F.col("month").isNotNull()).groupBy("month")
              .agg(_amount_sum().alias("total_revenue"),
-                  F.count("transaction_id").alias("total_transactions")).orderBy("month"))
+                  F.count("transaction_id").alias("total_transactions")))
 
 
 MONTHLY_REVENUE_WIDE_SQL = FEED_CTE + """
@@ -231,8 +230,7 @@ def monthly_revenue_long(wide: DataFrame) -> DataFrame:
     """Two rows per month (TotalRevenue, TotalTransactions) from ``monthly_revenue_wide``."""
     w = wide.select("month", F.col("total_revenue").alias("TotalRevenue"),
                     F.col("total_transactions").cast("double").alias("TotalTransactions"))
-    return w.unpivot("month", ["TotalRevenue", "TotalTransactions"], "measure", "value") \
-            .orderBy("month", "measure")
+    return w.unpivot("month", ["TotalRevenue", "TotalTransactions"], "measure", "value")
 
 
 MONTHLY_REVENUE_LONG_SQL = FEED_CTE + """
@@ -252,7 +250,7 @@ def amount_by_tenure(txn: DataFrame) -> DataFrame:
     first = f.groupBy("customer_id").agg(F.min("d").alias("first_d"))
     return (f.join(first, "customer_id")
              .groupBy(F.datediff("d", "first_d").alias("customer_tenure"))
-             .agg(_amount_sum().alias("transaction_amount")).orderBy("customer_tenure"))
+             .agg(_amount_sum().alias("transaction_amount")))
 
 
 AMOUNT_BY_TENURE_SQL = FEED_CTE + """
@@ -282,8 +280,7 @@ def age_band_summary(txn: DataFrame) -> DataFrame:
                      F.countDistinct("customer_id").alias("total_customers")))
     return (age_band_dimension(txn.sparkSession).join(F.broadcast(stats), "age_group", "left")
             .select("age_group", "band_order", "avg_transaction_amount",
-                    F.coalesce("total_customers", F.lit(0)).cast("bigint").alias("total_customers"))
-            .orderBy("band_order"))
+                    F.coalesce("total_customers", F.lit(0)).cast("bigint").alias("total_customers")))
 
 
 AGE_BAND_SUMMARY_SQL = """

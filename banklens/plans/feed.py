@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from banklens.functions.parsing import (
-    date_text_prefilter, month_text, real_date, time_hour, valid_time, weekday_num,
+    date_text_prefilter, month_text, real_date, real_month, time_hour, valid_time, weekday_num,
 )
 from banklens.operators.sample import exact_uniform_sample
 from banklens.plans.feed_sql import FEED_CTE, REAL_DATE_SQL, VALID_TIME_SQL
@@ -242,8 +242,7 @@ def txn_counts_by_grain(txn: DataFrame, grain: str = "month") -> DataFrame:
     d = real_date("transaction_date")
     start = d if GRAINS[grain] is None else F.trunc(d, GRAINS[grain])
     return (txn.select(start.alias("period_start")).where(F.col("period_start").isNotNull())
-               .groupBy("period_start").agg(F.count(F.lit(1)).alias("total_transactions"))
-               .orderBy("period_start"))
+               .groupBy("period_start").agg(F.count(F.lit(1)).alias("total_transactions")))
 
 
 TXN_COUNTS_BY_GRAIN_SQL = FEED_CTE + """
@@ -253,7 +252,7 @@ FROM t WHERE d IS NOT NULL GROUP BY 1
 
 
 def location_month_summary(txn: DataFrame) -> DataFrame:
-    month = F.date_format(real_date("transaction_date"), "yyyy-MM")
+    month = real_month("transaction_date")
     return (txn.select("cust_location", month.alias("month"), "transaction_amount", "transaction_id",
                        "customer_id")
                .where(F.col("cust_location").isNotNull() & F.col("month").isNotNull())

@@ -19,8 +19,7 @@ HEADCOUNT_DIMENSIONS = {"rank": "rank", "location": "location", "designation": "
 def headcount_by_gender(roster: DataFrame, column: str) -> DataFrame:
     """Staff per value of ``column`` and gender; rows with either null are left out."""
     return (roster.where(F.col(column).isNotNull() & F.col("gender").isNotNull())
-                  .groupBy(column, "gender").agg(F.count(F.lit(1)).alias("headcount"))
-                  .orderBy(column, "gender"))
+                  .groupBy(column, "gender").agg(F.count(F.lit(1)).alias("headcount")))
 
 
 def headcount_sql(column: str) -> str:
@@ -41,8 +40,7 @@ def headcount_long(roster: DataFrame) -> DataFrame:
                      for name, col in HEADCOUNT_DIMENSIONS.items()])
     exploded = roster.select(F.inline(dims), "gender")
     return (exploded.where(F.col("value").isNotNull() & F.col("gender").isNotNull())
-                    .groupBy("dimension", "value", "gender").agg(F.count(F.lit(1)).alias("headcount"))
-                    .orderBy("dimension", "value", "gender"))
+                    .groupBy("dimension", "value", "gender").agg(F.count(F.lit(1)).alias("headcount")))
 
 
 STAFF_HEADCOUNT_REFRESH_SQL = " UNION ALL ".join(
