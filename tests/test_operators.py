@@ -100,10 +100,12 @@ def test_row_numbers_dense_and_ordered(spark):
         assert [rn for rn, _, _ in mine] == list(range(1, len(want) + 1))
 
 
-def test_row_numbers_plan_has_no_single_partition_window(spark):
+def test_row_numbers_plan_has_no_row_window(spark):
+    """Rows are never numbered by a window; the only global window runs over the per-partition
+    counts (one row per Spark partition)."""
     df = spark.range(100).withColumn("o", F.col("id") % 7)
     plan = row_numbers(df, ["o", "id"], name="rn")._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan
+    assert "row_number()" not in plan
 
 
 def test_exact_uniform_sample_size_subset_and_seed(spark):
