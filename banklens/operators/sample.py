@@ -3,19 +3,21 @@
 ``DataFrame.sample`` keeps each row independently, so the sample size varies.  Here every row
 draws a seeded random key and the sample is the k rows with the smallest keys; the k-th smallest
 key is found with the distributed order statistic (no global sort, no single-task limit), ties
-on that key (practically never) are settled by a row id.
+on that key (practically never) are settled by a row id.  The keys are recomputed identically in
+every pass (same seed, same input splits).
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from banklens.operators.quantile import DEFAULT_ACCURACY, order_statistic
+from banklens.operators.quantile import order_statistic
 
 
-def exact_uniform_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42,
-                         accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def exact_uniform_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Exactly ``k = n - floor((1 - fraction) * n)`` rows of ``df``, each equally likely.
 
     The same seed on the same input files (and split settings) gives the same rows."""
@@ -24,10 +26,10 @@ def exact_uniform_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42,
     cols = df.columns
     keyed = df.withColumn("_u", F.rand(seed)).withColumn("_rid", F.monotonically_increasing_id())
 
-    def k_of(n):
-        return n - F.floor(F.lit(1.0 - fraction) * n).cast("bigint")
+    def k_of(n: int) -> int:
+        return n - math.floor((1.0 - fraction) * n)
 
-    kth = F.broadcast(order_statistic(keyed, "_u", k_of, fraction, accuracy)
+    kth = F.broadcast(order_statistic(keyed, "_u", k_of)
                       .select(F.col("value").alias("_kv"), (F.col("k") - F.col("below")).alias("_need")))
     tagged = keyed.crossJoin(kth)
     below = tagged.where(F.col("_u") < F.col("_kv")).select(*cols)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from banklens.functions.parsing import real_date, real_month
-from banklens.operators.quantile import DEFAULT_ACCURACY, exact_quantile
+from banklens.operators.quantile import exact_quantile
 from banklens.plans.feed_sql import CUSTOMER_CTE, FEED_CTE
 from banklens.session import ensure_checkpoint_dir
 
@@ -34,19 +34,18 @@ def customer_totals(txn: DataFrame) -> DataFrame:
 
 
 def with_high_value_flag(totals: DataFrame, amount_col: str = "total_amount",
-                         q: float = HIGH_VALUE_CUSTOMER_Q, accuracy: int = DEFAULT_ACCURACY,
-                         materialize: bool = True) -> DataFrame:
+                         q: float = HIGH_VALUE_CUSTOMER_Q, materialize: bool = True) -> DataFrame:
     """Add ``high_value_customer`` = 1 when the amount is at or above the exact q-quantile of the
     amounts over all rows of ``totals``.
 
-    The threshold reads the totals three times (sketch, bracket, flag).  With ``materialize``
+    The threshold reads the totals a few times (range, narrowing passes, flag).  With ``materialize``
     the totals are first written once to the shared checkpoint folder (one row per customer,
     a small fraction of the feed), so the feed is scanned and shuffled once instead of once per
     reader, and the stored totals survive the loss of an executor."""
     if materialize:
         ensure_checkpoint_dir(totals.sparkSession)
         totals = totals.checkpoint(eager=True)
-    thr = exact_quantile(totals, amount_col, q, accuracy).select(F.col("value").alias("_thr"))
+    thr = exact_quantile(totals, amount_col, q).select(F.col("value").alias("_thr"))
     flag = F.coalesce(F.col(amount_col) >= F.col("_thr"), F.lit(False)).cast("int")
     return totals.crossJoin(F.broadcast(thr)).withColumn("high_value_customer", flag).drop("_thr")
 
@@ -104,11 +103,10 @@ SELECT customer_id, total_transactions, avg_amount AS average_transaction_amount
 """
 
 
-def high_value_txn_monthly(txn: DataFrame, q: float = HIGH_VALUE_TXN_Q,
-                           accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def high_value_txn_monthly(txn: DataFrame, q: float = HIGH_VALUE_TXN_Q) -> DataFrame:
     """Monthly number of lines whose amount is at or above the exact q-quantile of all amounts
     (lines without a month still count for the threshold)."""
-    thr = exact_quantile(txn, "transaction_amount", q, accuracy).select(F.col("value").alias("_thr"))
+    thr = exact_quantile(txn, "transaction_amount", q).select(F.col("value").alias("_thr"))
     month = real_month("transaction_date")
     flagged = (txn.select(month.alias("month"), "transaction_amount").crossJoin(F.broadcast(thr))
                   .where(F.col("month").isNotNull() & (F.col("transaction_amount") >= F.col("_thr"))))

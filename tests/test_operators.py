@@ -15,15 +15,16 @@ def _np_quantile(values, q):
     return None if not vals else float(np.quantile(np.array(vals, dtype=float), q))
 
 
-@pytest.mark.parametrize("n,q,accuracy", [(0, 0.8, 100), (1, 0.8, 100), (2, 0.5, 100), (7, 0.8, 100),
-                                          (5000, 0.8, 100), (5000, 0.9, 50), (20000, 0.1, 200)])
-def test_exact_quantile_matches_numpy(spark, n, q, accuracy):
+@pytest.mark.parametrize("n,q,local_max", [(0, 0.8, 100), (1, 0.8, 100), (2, 0.5, 100), (7, 0.8, 100),
+                                           (5000, 0.8, 100), (5000, 0.9, 1), (20000, 0.1, 50), (3000, 0.5, 10 ** 6)])
+def test_exact_quantile_matches_numpy(spark, n, q, local_max):
     rnd = random.Random(n)
     # heavy ties (a value holding a third of the rows), nulls and a long tail
     values = [None if rnd.random() < 0.05 else (100.0 if rnd.random() < 0.33 else round(rnd.expovariate(0.01), 2))
               for _ in range(n)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = exact_quantile(df, "v", q, accuracy=accuracy).first()
+    # small local_max and few buckets force several narrowing passes
+    got = exact_quantile(df, "v", q, buckets=8, local_max=local_max).first()
     want = _np_quantile(values, q)
     assert got["n"] == sum(v is not None for v in values)
     if want is None:
@@ -36,7 +37,7 @@ def test_order_statistic_kth_smallest(spark):
     rnd = random.Random(5)
     values = [rnd.randint(0, 50) * 1.0 for _ in range(3000)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    r = order_statistic(df, "v", lambda n: n - F.floor(F.lit(0.99) * n).cast("bigint"), 0.01, accuracy=100).first()
+    r = order_statistic(df, "v", lambda n: n - int(0.99 * n), buckets=4, local_max=5).first()
     s = sorted(values)
     k = len(values) - int(0.99 * len(values))
     assert r["k"] == k and r["value"] == s[k - 1]
@@ -111,21 +112,21 @@ def test_row_numbers_plan_has_no_row_window(spark):
 def test_exact_uniform_sample_size_subset_and_seed(spark):
     rows = [(i % 37, f"x{i % 5}") for i in range(12345)]   # repeated rows count separately
     df = spark.createDataFrame(rows, "a int, b string")
-    s1 = exact_uniform_sample(df, 0.01, seed=9, accuracy=100)
+    s1 = exact_uniform_sample(df, 0.01, seed=9)
     got = s1.collect()
     assert len(got) == 12345 - int(0.99 * 12345)
     from collections import Counter
     have, pool = Counter(tuple(r) for r in got), Counter(rows)
     assert all(pool[k] >= c for k, c in have.items())
-    assert Counter(tuple(r) for r in exact_uniform_sample(df, 0.01, seed=9, accuracy=100).collect()) == have
+    assert Counter(tuple(r) for r in exact_uniform_sample(df, 0.01, seed=9).collect()) == have
     tiny = spark.createDataFrame([(1,)], "a int")
     assert exact_uniform_sample(tiny, 0.01, seed=1).count() == 1
     assert exact_uniform_sample(spark.createDataFrame([], "a int"), 0.01, seed=1).count() == 0
 
 
-def test_global_windows_only_over_bounded_sets(spark):
-    """The quantile's running count is the only global window, and it runs over the bracket."""
-    df = spark.range(1000).select((F.col("id") % 13).cast("double").alias("v"))
-    plan = exact_quantile(df, "v", 0.8)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Window") >= 1
-    w = Window.orderBy("v")  # noqa: F841 (documents the window shape being checked)
+def test_extreme_and_heavy_tailed_values(spark):
+    values = [-1e300, -5.0, 0.0, 0.0, 1e-300, 3.0, 3.0, 3.0, 7.5, 1e300] * 50 + [2.0 ** k for k in range(60)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for q in (0.0, 0.1, 0.37, 0.5, 0.8, 0.9, 1.0):
+        got = exact_quantile(df, "v", q, buckets=4, local_max=3).first()["value"]
+        assert got == pytest.approx(float(np.quantile(np.array(values), q)), rel=1e-12)
