@@ -188,3 +188,31 @@ def customer_segment_clusters(stats: DataFrame, k: int = 4, seed: int = 7, max_i
                        F.lit(0.0), lambda acc, v: acc + v)
     return out.select("customer_id", "total_transactions", "average_transaction_amount", "clv",
                       F.col("segment").cast("int").alias("segment"), dist.alias("distance_to_centre"))
+
+
+def customer_acquisition_cohorts(txn: DataFrame) -> DataFrame:
+    """Per acquisition cohort (month of the customer's first real-dated line) and activity month:
+    months since acquisition, active customers and their amount.
+
+    The first date comes from an aggregation joined back on customer_id (a hot customer is split
+    by the adaptive skew join), not from a window over all of a customer's lines."""
+    f = (txn.select("customer_id", "transaction_amount", real_date("transaction_date").alias("d"))
+            .where(F.col("customer_id").isNotNull() & F.col("d").isNotNull()))
+    first = f.groupBy("customer_id").agg(F.min("d").alias("first_d"))
+    j = f.join(first, "customer_id")
+    cohort, month = F.trunc("first_d", "month"), F.trunc("d", "month")
+    return (j.groupBy(F.date_format(cohort, "yyyy-MM").alias("cohort_month"),
+                      F.date_format(month, "yyyy-MM").alias("month"),
+                      F.months_between(month, cohort).cast("int").alias("months_since_first"))
+             .agg(F.countDistinct("customer_id").alias("customers"),
+                  F.coalesce(F.sum("transaction_amount"), F.lit(0.0)).alias("total_amount")))
+
+
+CUSTOMER_ACQUISITION_COHORTS_SQL = FEED_CTE + """
+, f AS (SELECT customer_id, transaction_amount, d FROM t WHERE customer_id IS NOT NULL AND d IS NOT NULL)
+, g AS (SELECT customer_id, min(d) AS first_d FROM f GROUP BY customer_id)
+SELECT strftime(g.first_d, '%Y-%m') AS cohort_month, strftime(f.d, '%Y-%m') AS month,
+       CAST(date_diff('month', date_trunc('month', g.first_d), date_trunc('month', f.d)) AS INTEGER) AS months_since_first,
+       count(DISTINCT customer_id) AS customers, coalesce(sum(transaction_amount), 0.0) AS total_amount
+FROM f JOIN g USING (customer_id) GROUP BY 1, 2, 3
+"""

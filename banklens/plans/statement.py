@@ -226,6 +226,24 @@ def statement_lines(file_rows: DataFrame, exceptions: DataFrame, trailer_count:
     return kept.select("day", F.col("section").cast("int").alias("section"), line.alias("line"))
 
 
+def reconciliation_summary(listing: DataFrame, unmatched: DataFrame, file_rows: DataFrame,
+                           days: DataFrame) -> DataFrame:
+    """Per statement day: the account's ledger entries, how many of them (and how much) the
+    statement accounts for and how many it does not, and the statement's detail rows."""
+    zero = F.lit(0).cast("decimal(18,2)")
+    all_ = listing.groupBy("day").agg(F.count(F.lit(1)).alias("_n"), F.sum("entryamount").alias("_amt"))
+    um = unmatched.groupBy("day").agg(F.count(F.lit(1)).alias("_un"), F.sum("entryamount").alias("_uamt"))
+    det = file_rows.where(F.col("head") == "D").groupBy("day").agg(F.count(F.lit(1)).alias("_det"))
+    j = days.select("day").join(all_, "day", "left").join(um, "day", "left").join(det, "day", "left")
+    n, un = F.coalesce("_n", F.lit(0)), F.coalesce("_un", F.lit(0))
+    amt, uamt = F.coalesce("_amt", zero), F.coalesce("_uamt", zero)
+    return j.select(F.col("day").alias("statement_date"), n.cast("bigint").alias("ledger_entries"),
+                    (n - un).cast("bigint").alias("matched_entries"), un.cast("bigint").alias("unmatched_entries"),
+                    (amt - uamt).cast("decimal(18,2)").alias("matched_amount"),
+                    uamt.cast("decimal(18,2)").alias("unmatched_amount"),
+                    F.coalesce("_det", F.lit(0)).cast("bigint").alias("statement_details"))
+
+
 # --- single-entry bundle --------------------------------------------------------------------
 
 class StatementRun:
@@ -291,6 +309,11 @@ class StatementRun:
     def file_date(self):
         return self._get("file_date", lambda: file_dates(self.unmatched, self.days))
 
+    @property
+    def summary(self):
+        return self._get("summary", lambda: reconciliation_summary(
+            self.listing, self.unmatched, self.file_rows, self.days))
+
     @property
     def lines(self):
         return self._get("lines", lambda: statement_lines(

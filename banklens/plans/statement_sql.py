@@ -122,3 +122,11 @@ SELECT day AS statement_date, section, line FROM lines"""
 LEDGER_MULTI_DAY_EXCEPTIONS_SQL = _MONTH + """
 SELECT day AS statement_date, * EXCLUDE (day) FROM um"""
 CORE_BANKING_DAY_EXTRACT_SQL = f"SELECT * FROM ledger_entry WHERE trx_date = DATE '{DEFAULT_DAY}'"
+STATEMENT_RECONCILIATION_SUMMARY_SQL = _MONTH + """
+, a AS (SELECT day, count(*) AS n, sum(entryamount) AS amt FROM ls GROUP BY day)
+, u AS (SELECT day, count(*) AS n, sum(entryamount) AS amt FROM um GROUP BY day)
+, dt AS (SELECT day, count(*) AS n FROM fr WHERE head = 'D' GROUP BY day)
+SELECT days.day AS statement_date, coalesce(a.n, 0) AS ledger_entries, coalesce(a.n, 0) - coalesce(u.n, 0) AS matched_entries,
+  coalesce(u.n, 0) AS unmatched_entries, CAST(coalesce(a.amt, 0) - coalesce(u.amt, 0) AS DECIMAL(18,2)) AS matched_amount,
+  CAST(coalesce(u.amt, 0) AS DECIMAL(18,2)) AS unmatched_amount, coalesce(dt.n, 0) AS statement_details
+FROM days LEFT JOIN a USING (day) LEFT JOIN u USING (day) LEFT JOIN dt USING (day)"""

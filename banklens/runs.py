@@ -120,6 +120,10 @@ def customer_monthly_activity(spark, tables_dir):
     return customers.customer_monthly_activity(_txn(spark, tables_dir))
 
 
+def customer_acquisition_cohorts(spark, tables_dir):
+    return customers.customer_acquisition_cohorts(_txn(spark, tables_dir))
+
+
 def customer_segment_clusters(spark, tables_dir):
     return customers.customer_segment_clusters(customers.customer_value_stats(_txn(spark, tables_dir)))
 
@@ -258,6 +262,11 @@ def ledger_multi_day_exceptions(spark, tables_dir):
     return run.unmatched.withColumnRenamed("day", "statement_date")
 
 
+def statement_reconciliation_summary(spark, tables_dir):
+    run = statement_run(spark, tables_dir, first=STATEMENT_FIRST_DAY, last=STATEMENT_LAST_DAY)
+    return run.summary
+
+
 # --- ledger ---------------------------------------------------------------------------------
 
 def ledger_balance_chain_breaks(spark, tables_dir):

@@ -21,8 +21,9 @@ def upsert_by_day(updates: DataFrame, table_dir: str) -> None:
     updates = updates.checkpoint(eager=True)
     # dynamic partition overwrite writes no _SUCCESS marker: look for day folders instead
     if any(n.startswith("trx_date=") for n in fs.list_children(spark, table_dir)):
-        days = updates.select("trx_date").distinct()
-        old = spark.read.parquet(table_dir).join(F.broadcast(days), "trx_date", "left_semi")
+        # the revised days of one micro-batch: a short list, used as a literal partition filter
+        days = [r[0] for r in updates.select("trx_date").distinct().collect()]
+        old = spark.read.parquet(table_dir).where(F.col("trx_date").isin(days))
         kept = old.join(updates.select(*KEY), KEY, "left_anti").select(*updates.columns)
         merged = kept.unionByName(updates).checkpoint(eager=True)
     else:

@@ -32,6 +32,8 @@ CASES = {
     "customer_segmentation_points": customers.CUSTOMER_SEGMENTATION_POINTS_SQL,
     "headline_numbers": customers.HEADLINE_NUMBERS_SQL,
     "customer_monthly_activity": customers.CUSTOMER_MONTHLY_ACTIVITY_SQL,
+    "customer_acquisition_cohorts": customers.CUSTOMER_ACQUISITION_COHORTS_SQL,
+    "statement_reconciliation_summary": statement_sql.STATEMENT_RECONCILIATION_SUMMARY_SQL,
     "approx_top_locations": approx.APPROX_TOP_LOCATIONS_SQL,
     "txn_quality_report": feed.TXN_QUALITY_REPORT_SQL,
     "txn_duplicate_lines": feed.TXN_DUPLICATE_LINES_SQL,
