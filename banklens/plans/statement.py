@@ -42,6 +42,11 @@ LISTING_COLUMNS = ["sn", "trans_ser_num", "unit", "transactiondate", "trx_timest
                    "comments"]
 
 
+def previous_day(as_of: dt.date | None = None) -> dt.date:
+    """The statement day of a run on ``as_of`` (default today): the day before."""
+    return (as_of or dt.date.today()) - dt.timedelta(days=1)
+
+
 def days_between(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
     """One row per calendar day from ``first`` to ``last`` (both included), column ``day``."""
     return spark.range(1).select(
@@ -82,10 +87,15 @@ def account_context(tables: dict[str, DataFrame], days: DataFrame,
 
 
 def collection_entries(tables: dict[str, DataFrame], ctx: DataFrame, days: DataFrame,
-                       agreements: Sequence[int] = tuple(AGREEMENT_NARRATION)) -> DataFrame:
+                       agreements: Sequence[int] = tuple(AGREEMENT_NARRATION),
+                       detail_parameters: DataFrame | None = None) -> DataFrame:
     """Collection credits on the context accounts, each day numbered 1..cnt by
     (fk_deposit_accoacc, trans_ser_num, entry_ser_num); one row per match of context row,
-    ledger entry, recording and channel record (repeated records give repeated rows)."""
+    ledger entry, recording and channel record (repeated records give repeated rows).
+
+    ``detail_parameters`` (optional, off by default) is a pre-filtered parameter table joined to
+    every entry with no key, as some installations configure the statement; it reads no column,
+    but each of its rows repeats the entries."""
     # the day range as literals, so the date predicates reach the Parquet scans
     bounds = _day_bounds(days).first()
     first, last = bounds["_first"], bounds["_last"]
@@ -107,6 +117,8 @@ def collection_entries(tables: dict[str, DataFrame], ctx: DataFrame, days: DataF
         f["reverse_flag"], f["value_date"], narration_code().alias("narration"), f["trx_date"],
         f["debit_credit_flag"], f["entry_amount"], f["entry_comments"], f["cheque_number"],
         F.when(narr != "", narr).alias("transaction_narration"))
+    if detail_parameters is not None:
+        g = g.join(F.broadcast(detail_parameters.select(F.lit(1).alias("_p"))), F.lit(True), "left").drop("_p")
     numbered = row_numbers(g, ["fk_deposit_accoacc", "trans_ser_num", "entry_ser_num"], ["day"], "seq_no")
     counts = numbered.groupBy("day").agg(F.count(F.lit(1)).alias("cnt"))
     return numbered.join(F.broadcast(counts), "day").select("day", *ENTRY_COLUMNS)
