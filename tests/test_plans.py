@@ -60,7 +60,7 @@ def test_statement_ledger_reads_only_the_statement_days(spark, small):
 
 @pytest.mark.parametrize("preset,first,last", [
     ("today", "2024-03-01", "2024-03-01"), ("yesterday", "2024-02-29", "2024-02-29"),
-    ("last_7_days", "2024-02-24", "2024-03-01"), ("last_30_days", "2024-01-31", "2024-03-01"),
+    ("last_7_days", "2024-02-24", "2024-03-01"), ("last_30_days", "2024-02-01", "2024-03-01"),
     ("this_month", "2024-03-01", "2024-03-01"), ("last_month", "2024-02-01", "2024-02-29")])
 def test_date_presets(spark, preset, first, last):
     days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(70)]
