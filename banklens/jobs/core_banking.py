@@ -38,16 +38,17 @@ def _day_folder(out_dir: str, day) -> str:
     return f"{out_dir}/statement_date={day.isoformat()}"
 
 
-def _write_day_files(spark: SparkSession, run: statement.StatementRun, out_dir: str) -> None:
+def _write_day_files(spark: SparkSession, lines: DataFrame, file_dates: DataFrame, out_dir: str) -> None:
     """Write one text file per day (lines in section order) and name it after the day's file
-    date (the earliest exception date text, or the statement day when there is none)."""
-    lines = run.lines.select(F.col("day").alias("statement_date"), "section", "line")
-    (lines.repartition("statement_date").sortWithinPartitions("statement_date", "section")
+    date (the earliest exception date text, or the statement day when there is none).
+    ``lines``: (day, section, line); ``file_dates``: (day, file_date) for the same days."""
+    (lines.select(F.col("day").alias("statement_date"), "section", "line")
+          .repartition("statement_date").sortWithinPartitions("statement_date", "section")
           .select("statement_date", "line")
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("statement_date").text(out_dir))
-    names = run.file_date.select("day", F.coalesce("file_date", F.date_format("day", "ddMMyyyy")).alias("fd"))
-    for row in names.collect():  # one row per day of the run: bounded by the day range
+    names = file_dates.select("day", F.coalesce("file_date", F.date_format("day", "ddMMyyyy")).alias("fd"))
+    for row in names.collect():  # one row per written day: bounded by the day range
         folder = _day_folder(out_dir, row["day"])
         for part in fs.list_children(spark, folder):
             if part.startswith("part-"):
@@ -60,25 +61,32 @@ def write_statement_file(tables: dict[str, DataFrame], account: str, day: dt.dat
     spark = next(iter(tables.values())).sparkSession
     days = statement.days_between(spark, day, day)
     run = statement.StatementRun(tables, account, days)
-    _write_day_files(spark, run, out_dir)
-    return run.lines.select("section", "line")
+    lines = run.lines.checkpoint(eager=True)
+    _write_day_files(spark, lines, run.file_date, out_dir)
+    return lines.select("section", "line")
 
 
 def backfill_statements(tables: dict[str, DataFrame], account: str, first: dt.date, last: dt.date,
                         out_dir: str, days_per_job: int = 7, rerun: bool = False) -> DataFrame:
-    """Statement files for every day from ``first`` to ``last``.  Days are processed in chunks
-    of ``days_per_job`` as single distributed jobs; a day's folder appears only when its job
-    commits, so a restart skips the days already present (``rerun=True`` rebuilds them and
-    replaces their files).  Returns (statement_date, section, line) for the whole range."""
+    """Statement files for every day from ``first`` to ``last``.
+
+    The lines of all days come from one distributed job (each day from its own rows) and are
+    checkpointed; the files are then written ``days_per_job`` days per job.  A day's folder
+    appears only when its write commits, so a restart skips the days already present
+    (``rerun=True`` rewrites them, replacing their files).  Returns (statement_date, section,
+    line) for the whole range."""
     spark = next(iter(tables.values())).sparkSession
     done = set()
     if not rerun:
         done = {n.split("=", 1)[1] for n in fs.list_children(spark, out_dir) if n.startswith("statement_date=")}
     all_days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     todo = [d for d in all_days if d.isoformat() not in done]
-    for i in range(0, len(todo), days_per_job):
-        chunk = todo[i:i + days_per_job]
-        days = spark.createDataFrame([(d,) for d in chunk], "day date")
-        _write_day_files(spark, statement.StatementRun(tables, account, days), out_dir)
-    whole = statement.StatementRun(tables, account, statement.days_between(spark, first, last))
-    return whole.lines.select(F.col("day").alias("statement_date"), "section", "line")
+    run = statement.StatementRun(tables, account, statement.days_between(spark, first, last))
+    lines = run.lines.checkpoint(eager=True)
+    if todo:
+        file_dates = run.file_date.checkpoint(eager=True)
+        for i in range(0, len(todo), days_per_job):
+            chunk = todo[i:i + days_per_job]
+            _write_day_files(spark, lines.where(F.col("day").isin(chunk)),
+                             file_dates.where(F.col("day").isin(chunk)), out_dir)
+    return lines.select(F.col("day").alias("statement_date"), "section", "line")
