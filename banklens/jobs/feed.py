@@ -16,11 +16,16 @@ from banklens.plans import customers, dashboard, feed
 def ingest_feed(txn: DataFrame, out_dir: str) -> DataFrame:
     """Write the cleaned feed (one row per distinct valid line, partitioned by month for
     pruning) to ``<out_dir>/clean`` and the invalid lines with their reason to
-    ``<out_dir>/quarantine``; return the cleaned table as written."""
+    ``<out_dir>/quarantine``; return the cleaned table as written.
+
+    Rows are range-partitioned on (month, customer) before the write: every task writes a
+    similar share into one or two month folders, however large a month is, and a customer's
+    lines sit together in few files."""
     spark = txn.sparkSession
     clean = feed.cleaned_feed(txn)
-    (clean.repartition("transaction_month").write.mode("overwrite")
-          .partitionBy("transaction_month").parquet(f"{out_dir}/clean"))
+    (clean.repartitionByRange("transaction_month", "customer_id")
+          .sortWithinPartitions("transaction_month", "customer_id")
+          .write.mode("overwrite").partitionBy("transaction_month").parquet(f"{out_dir}/clean"))
     feed.quarantined_lines(txn).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/clean").select(*feed.CLEAN_COLUMNS)
 

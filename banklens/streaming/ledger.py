@@ -28,7 +28,9 @@ def upsert_by_day(updates: DataFrame, table_dir: str) -> None:
         merged = kept.unionByName(updates).checkpoint(eager=True)
     else:
         merged = updates
-    (merged.repartition("trx_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # range partitions on (day, account): a day with many accounts is written by several tasks
+    (merged.repartitionByRange("trx_date", "fk_deposit_accoacc")
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("trx_date").parquet(table_dir))
 
 

@@ -87,3 +87,12 @@ def test_query_matches_reference_sql(spark, data_root, cons, name, dataset):
         pytest.skip(f"no {dataset} tables")
     df = getattr(runs, name)(spark, f"{data_root}/{dataset}")
     assert_same_rows(rows_of_spark(df), rows_of_duck(cons[dataset], CASES[name]), df.columns)
+
+
+@pytest.mark.parametrize("grain,trunc", [("day", "day"), ("week", "week"), ("month", "month")])
+def test_counts_by_grain(spark, data_root, cons, grain, trunc):
+    from banklens.plans.feed_sql import FEED_CTE
+    from banklens.sources.tables import read_table
+    df = feed.txn_counts_by_grain(read_table(spark, f"{data_root}/sf0.01", "bank_txn"), grain)
+    sql = FEED_CTE + f" SELECT CAST(date_trunc('{trunc}', d) AS DATE), count(*) FROM t WHERE d IS NOT NULL GROUP BY 1"
+    assert_same_rows(rows_of_spark(df), rows_of_duck(cons["sf0.01"], sql))
