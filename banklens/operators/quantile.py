@@ -45,15 +45,22 @@ def _non_null(values: DataFrame, col: str) -> DataFrame:
     return values.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan(F.col("v")))
 
 
-def _kth(v: DataFrame, t: int, lo: float, hi: float, count: int, buckets: int, local_max: int):
+def _kth(v: DataFrame, t: int, lo: float, hi: float, count: int, buckets: int, local_max: int,
+         stop_at: int = 0):
     """The value at 0-based sorted position ``t`` among the values of ``v`` (all in [lo, hi],
-    ``count`` of them), and the numbers of values below it and up to it."""
+    ``count`` of them), and the numbers of values below it and up to it.
+
+    With ``stop_at`` > 0 the search stops as soon as the range holding position ``t`` has at most
+    ``stop_at`` values and returns the smallest of them: its position is then within
+    ``stop_at - 1`` of ``t`` (an approximate answer with a hard rank bound)."""
     below = 0
     log_scale = True
     for _ in range(_MAX_PASSES):
         in_range = v.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
         if lo == hi:
             return lo, below, below + count
+        if count <= stop_at:
+            return lo, below, None
         if count <= local_max:
             by_value = in_range.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
             run = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -136,3 +143,24 @@ def exact_quantile(values: DataFrame, col: str, q: float, *, buckets: int = DEFA
     # NumPy's two-sided linear interpolation: exact at both ends of the interval
     value = v_hi - diff * (1 - frac) if frac >= 0.5 else v_lo + diff * frac
     return spark.createDataFrame([(n, float(value))], schema)
+
+
+def approx_quantile(values: DataFrame, col: str, q: float, rank_error: float = 0.001, *,
+                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """One-row DataFrame ``(n, value)``: a value of the non-null values of ``col`` whose rank r
+    (1 = smallest) satisfies ``|r - q * n| <= rank_error * n + 1``.
+
+    The histogram narrowing stops once the bucket holding rank ``q * n`` has at most
+    ``rank_error * n`` values, usually after one or two passes; unlike a sketch merged in one
+    task, every pass is a distributed aggregation."""
+    spark = values.sparkSession
+    v = _non_null(values, col)
+    s = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    n = s["n"]
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("value", T.DoubleType())])
+    if n == 0:
+        return spark.createDataFrame([(0, None)], schema)
+    target = min(max(int(round(q * n)), 1), n) - 1
+    stop_at = max(1, int(rank_error * n))
+    value, _, _ = _kth(v, target, s["lo"], s["hi"], n, buckets, local_max=0, stop_at=stop_at)
+    return spark.createDataFrame([(n, float(value))], schema)

@@ -1,7 +1,8 @@
 """Approximate figures for very large feeds: bounded-memory sketches instead of exact state.
 
-* thresholds: Greenwald-Khanna quantile sketch (``percentile_approx``); with accuracy 10 000
-  the returned value's rank is within n / 10 000 of the exact rank;
+* thresholds: histogram narrowing stopped early (``operators.approx_quantile``): the returned
+  value's rank is within 0.001 n + 1 of the wanted rank, found by one or two distributed
+  aggregations instead of sketches merged in a single task;
 * distinct customers per month: HyperLogLog++ (``approx_count_distinct``) at 1 % relative
   standard deviation;
 * frequent locations: per-location line counts.  Counting is exact here because the grouping
@@ -15,17 +16,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from banklens.functions.parsing import real_month
+from banklens.operators.quantile import approx_quantile
+from banklens.session import ensure_checkpoint_dir
 
-SKETCH_ACCURACY = 10_000
+RANK_ERROR = 0.001
 DISTINCT_RSD = 0.01
 
 
 def approx_high_value_threshold(txn: DataFrame, customer_q: float = 0.8, txn_q: float = 0.9,
-                                accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+                                rank_error: float = RANK_ERROR) -> DataFrame:
+    """One row: a customer-total threshold near the ``customer_q`` quantile and a transaction
+    threshold near the ``txn_q`` quantile, each a member of its set with rank error at most
+    ``rank_error * m + 1``.  The per-customer totals are checkpointed once, so the narrowing
+    passes read them instead of the feed."""
+    ensure_checkpoint_dir(txn.sparkSession)
     per_customer = (txn.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-                       .agg(F.coalesce(F.sum("transaction_amount"), F.lit(0.0)).alias("total")))
-    a = per_customer.agg(F.percentile_approx("total", customer_q, accuracy).alias("customer_threshold"))
-    b = txn.agg(F.percentile_approx("transaction_amount", txn_q, accuracy).alias("transaction_threshold"))
+                       .agg(F.coalesce(F.sum("transaction_amount"), F.lit(0.0)).alias("total"))
+                       .checkpoint(eager=True))
+    a = approx_quantile(per_customer, "total", customer_q, rank_error).select(F.col("value").alias("customer_threshold"))
+    b = approx_quantile(txn, "transaction_amount", txn_q, rank_error).select(F.col("value").alias("transaction_threshold"))
     return a.crossJoin(b)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from banklens.operators import exact_quantile, exact_uniform_sample, order_statistic, previous_values, row_numbers
+from banklens.operators import approx_quantile, exact_quantile, exact_uniform_sample, order_statistic, previous_values, row_numbers
 
 
 def _np_quantile(values, q):
@@ -130,3 +130,15 @@ def test_extreme_and_heavy_tailed_values(spark):
     for q in (0.0, 0.1, 0.37, 0.5, 0.8, 0.9, 1.0):
         got = exact_quantile(df, "v", q, buckets=4, local_max=3).first()["value"]
         assert got == pytest.approx(float(np.quantile(np.array(values), q)), rel=1e-12)
+
+
+@pytest.mark.parametrize("q", [0.1, 0.8, 0.9])
+def test_approx_quantile_rank_bound(spark, q):
+    rnd = random.Random(21)
+    values = [round(rnd.lognormvariate(5, 2), 2) for _ in range(30000)] + [42.0] * 5000
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = approx_quantile(df, "v", q, rank_error=0.001, buckets=64).first()["value"]
+    s = sorted(values)
+    m = len(s)
+    ranks = [i + 1 for i, v in enumerate(s) if v == got]
+    assert ranks and min(abs(r - q * m) for r in ranks) <= 0.001 * m + 1
