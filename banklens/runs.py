@@ -7,7 +7,6 @@ fresh folder under the session's shared checkpoint folder and return what they w
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

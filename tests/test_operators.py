@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from banklens.operators import approx_quantile, exact_quantile, exact_uniform_sample, order_statistic, previous_values, row_numbers
