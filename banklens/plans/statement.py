@@ -33,6 +33,11 @@ OTHER_NARRATION = "M"
 FILE_COLUMNS = ["head", "crdb", "bank", "account_number", "surname", "statement_date",
                 "prev_balance", "currency_code", "extra"]
 BANK_PREFIX_LEN = 14
+# default run: the display account of agreement 10084's settlement account, one business day,
+# and one month for the multi-day jobs
+DEFAULT_ACCOUNT = "6100010084"
+DEFAULT_DAY = dt.date(2024, 11, 5)
+DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY = dt.date(2024, 11, 1), dt.date(2024, 11, 30)
 ENTRY_COLUMNS = ["seq_no", "cnt", "bank_transaction_number", "fk_deposit_accoacc", "trans_ser_num",
                  "entry_ser_num", "prev_acc_balance", "reverse_flag", "value_date", "narration",
                  "trx_date", "debit_credit_flag", "entry_amount", "entry_comments", "cheque_number",

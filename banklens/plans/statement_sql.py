@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from banklens.plans.statement import DEFAULT_ACCOUNT, DEFAULT_DAY, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
+
 _CSV_FIELD = ("CASE WHEN {x} IS NULL THEN '' WHEN regexp_matches({x}, '[,\"\\r\\n]') "
               "THEN '\"' || replace({x}, '\"', '\"\"') || '\"' ELSE {x} END")
 _COLS = ["head", "crdb", "bank", "account_number", "surname", "statement_date", "prev_balance",
@@ -89,11 +91,8 @@ lines AS (SELECT day, section, regexp_replace(concat_ws(',', {fields}), ',+$', '
 """
 
 
-DEFAULT_ACCOUNT = "6100010084"
-DEFAULT_DAY = dt.date(2024, 11, 5)
-DEFAULT_FIRST, DEFAULT_LAST = dt.date(2024, 11, 1), dt.date(2024, 11, 30)
 _ONE_DAY = statement_cte(DEFAULT_ACCOUNT, DEFAULT_DAY, DEFAULT_DAY)
-_MONTH = statement_cte(DEFAULT_ACCOUNT, DEFAULT_FIRST, DEFAULT_LAST)
+_MONTH = statement_cte(DEFAULT_ACCOUNT, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY)
 
 STATEMENT_ACCOUNT_CONTEXT_SQL = _ONE_DAY + """
 SELECT account_number, dep_acc_number, surname, currency_code, day AS statement_date FROM ctx"""

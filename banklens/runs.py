@@ -7,20 +7,19 @@ fresh folder under the session's shared checkpoint folder and return what they w
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from banklens.plans import approx, customers, dashboard, feed, ledger, statement, statement_sql, workforce
+from banklens.plans import approx, customers, dashboard, feed, ledger, statement, workforce
 from banklens.session import work_dir
 from banklens.sources.tables import read_table, read_tables
 
 # default parameters of the statement jobs: the display account of the settlement account of
 # collection agreement 10084, one business day, and one month for the multi-day jobs
-STATEMENT_ACCOUNT = statement_sql.DEFAULT_ACCOUNT
-STATEMENT_DAY = statement_sql.DEFAULT_DAY
-STATEMENT_FIRST_DAY = statement_sql.DEFAULT_FIRST
-STATEMENT_LAST_DAY = statement_sql.DEFAULT_LAST
+STATEMENT_ACCOUNT = statement.DEFAULT_ACCOUNT
+STATEMENT_DAY = statement.DEFAULT_DAY
+STATEMENT_FIRST_DAY = statement.DEFAULT_FIRST_DAY
+STATEMENT_LAST_DAY = statement.DEFAULT_LAST_DAY
 STATEMENT_TABLES = ("cp_agreement", "deposit_account", "profits_account", "currency_code",
                     "bank_customer", "ledger_entry", "trx_recording", "ol_collection", "bank_parameters")
 SAMPLE_SEED = 42
