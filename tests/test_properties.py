@@ -107,3 +107,22 @@ def test_headline_matches_customer_flags(spark, sf):
     h = runs.headline_numbers(spark, sf).first()
     stats = customers.customer_value_stats(read_table(spark, sf, "bank_txn"))
     assert h.high_value_customers == stats.where("high_value_customer = 1").count()
+
+
+def test_clusters_recover_separated_groups(spark):
+    """Made-up customers in three clearly separated behaviour groups: k-means with k = 3 must
+    put every group in its own segment."""
+    rows = []
+    groups = {"small": (1, 10.0), "regular": (40, 1_000.0), "large": (5, 200_000.0)}
+    for g, (lines, amount) in groups.items():
+        for c in range(30):
+            for i in range(lines):
+                rows.append((f"T{g}{c}-{i}", f"{g}{c:03d}", amount * (1 + 0.01 * ((c + i) % 5))))
+    txn = spark.createDataFrame(rows, "transaction_id string, customer_id string, transaction_amount double")
+    txn = txn.selectExpr("*", "CAST(NULL AS string) AS transaction_date")
+    got = customers.customer_segment_clusters(customers.customer_value_stats(txn), k=3).collect()
+    seg_of_group = {}
+    for r in got:
+        seg_of_group.setdefault(r.customer_id.rstrip("0123456789"), set()).add(r.segment)
+    assert all(len(s) == 1 for s in seg_of_group.values())
+    assert len(set().union(*seg_of_group.values())) == 3
