@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,7 +161,11 @@ def merge_customer_batches(txn: DataFrame, store_dir: str, batches_per_commit: i
     created: list[int] = []
     for i in range(0, len(pending), step):
         group = pending[i:i + step]
-        batch = _batch_stats(txn.where(batch_day.isin(group)))
+        # the range on the raw column reaches the Parquet scan; the day list is the exact test
+        first, after = group[0], group[-1] + dt.timedelta(days=1)
+        in_range = (F.col("loaded_at") >= F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")) & \
+                   (F.col("loaded_at") < F.lit(f"{after.isoformat()} 00:00:00").cast("timestamp_ntz"))
+        batch = _batch_stats(txn.where(in_range & batch_day.isin(group)))
         new = _merge_stats(stored_customer_stats(spark, store_dir), batch)
         nxt = (seq or 0) + 1
         target = f"{store_dir}/snapshots/{nxt}"

@@ -128,9 +128,10 @@ FROM bank_txn GROUP BY ALL HAVING count(*) >= 2
 def late_txn_lines(txn: DataFrame, min_days: int = 1) -> DataFrame:
     """Lines that arrived ``min_days`` or more whole days after their transaction instant."""
     d = real_date("transaction_date")
+    # parsed only when both parts are valid, as a wall-clock time (no time-zone step)
     at = F.when(d.isNotNull() & valid_time("transaction_time"),
-                F.try_to_timestamp(F.concat(F.col("transaction_date"), F.lit(" "), F.col("transaction_time")),
-                                   F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+                F.to_timestamp_ntz(F.concat(F.col("transaction_date"), F.lit(" "), F.col("transaction_time")),
+                                   F.lit("yyyy-MM-dd HH:mm:ss")))
     micros = F.expr("timestampdiff(MICROSECOND, transaction_at, loaded_at)")
     return (txn.select("transaction_id", "customer_id", at.alias("transaction_at"), "loaded_at")
                .where(F.col("transaction_at").isNotNull())
