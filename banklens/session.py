@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # checkpoint files of intermediate results are removed once their DataFrames are released
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # streaming state (de-duplication keys, running aggregates) kept in RocksDB off the JVM heap
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -22,6 +22,15 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    """The small tables with nulls, repeated rows and repeated keys, when present."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path
+
+
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)

@@ -12,8 +12,8 @@ from banklens.sources.tables import read_table, read_tables
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 
-def test_ingest_splits_valid_and_quarantined(spark, data_root, scratch):
-    txn = read_table(spark, f"{data_root}/odd", "bank_txn")
+def test_ingest_splits_valid_and_quarantined(spark, odd_dir, scratch):
+    txn = read_table(spark, odd_dir, "bank_txn")
     clean = feed_jobs.ingest_feed(txn, scratch)
     bad = spark.read.parquet(f"{scratch}/quarantine")
     distinct_valid = feed.clean_lines(txn.dropDuplicates()).count()
@@ -103,8 +103,8 @@ def test_roster_ingest_quarantines_null_and_repeated_numbers(spark, scratch):
     assert got.columns == cols
 
 
-def test_headcount_refresh_writes_one_dataset_per_dimension(spark, data_root, scratch):
-    roster = read_table(spark, f"{data_root}/odd", "staff_roster")
+def test_headcount_refresh_writes_one_dataset_per_dimension(spark, odd_dir, scratch):
+    roster = read_table(spark, odd_dir, "staff_roster")
     long = staff.refresh_headcounts(roster, scratch)
     dims = sorted(n for n in os.listdir(f"{scratch}/headcount") if n.startswith("dimension="))
     assert dims == ["dimension=designation", "dimension=location", "dimension=rank", "dimension=region"]
