@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_FRACTION = 1e-4
+DEFAULT_HOT_FRACTION = 1e-5
 DEFAULT_MIN_HOT_ROWS = 1_000_000
 
 
