@@ -96,3 +96,19 @@ def test_counts_by_grain(spark, data_root, cons, grain, trunc):
     df = feed.txn_counts_by_grain(read_table(spark, f"{data_root}/sf0.01", "bank_txn"), grain)
     sql = FEED_CTE + f" SELECT CAST(date_trunc('{trunc}', d) AS DATE), count(*) FROM t WHERE d IS NOT NULL GROUP BY 1"
     assert_same_rows(rows_of_spark(df), rows_of_duck(cons["sf0.01"], sql))
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_split_hot_keys_match_reference_sql(spark, data_root, cons, dataset):
+    """Every customer and account with at least one row counts as hot here, so every sequence is
+    cut into chunks and stitched back."""
+    from banklens.plans import dashboard as dash
+    from banklens.sources.tables import read_table
+    if dataset not in cons:
+        pytest.skip(f"no {dataset} tables")
+    d = f"{data_root}/{dataset}"
+    opts = {"min_hot_rows": 1, "hot_fraction": 1e-9}
+    got = dash.txn_balance_change(read_table(spark, d, "bank_txn"), **opts)
+    assert_same_rows(rows_of_spark(got), rows_of_duck(cons[dataset], dashboard.TXN_BALANCE_CHANGE_SQL), got.columns)
+    got = ledger.ledger_balance_chain_breaks(read_table(spark, d, "ledger_entry"), **opts)
+    assert_same_rows(rows_of_spark(got), rows_of_duck(cons[dataset], ledger.LEDGER_BALANCE_CHAIN_BREAKS_SQL), got.columns)
