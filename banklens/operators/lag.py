@@ -35,8 +35,10 @@ def previous_values(df: DataFrame, key: str, order_cols: Sequence[str], value_co
     ``order_cols`` (rows of one chunk are contiguous in the sequence).
     """
     order = [*order_cols, *[c for c in value_cols if c not in order_cols]]
-    n = df.agg(F.count(F.lit(1)).alias("_n"))
-    hot = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_kc"))
+    # one aggregation gives both the per-key counts and (summed) the number of rows
+    key_counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_kc"))
+    n = key_counts.agg(F.sum("_kc").alias("_n"))
+    hot = (key_counts.where(F.col(key).isNotNull())
              .crossJoin(F.broadcast(n))
              .where((F.col("_kc") >= F.lit(min_hot_rows)) & (F.col("_kc") > F.col("_n") * F.lit(hot_fraction)))
              .select(key, F.lit(True).alias("_hot")))
