@@ -37,10 +37,9 @@ def previous_values(df: DataFrame, key: str, order_cols: Sequence[str], value_co
     order = [*order_cols, *[c for c in value_cols if c not in order_cols]]
     # one aggregation gives both the per-key counts and (summed) the number of rows
     key_counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_kc"))
-    n = key_counts.agg(F.sum("_kc").alias("_n"))
+    n = key_counts.agg(F.sum("_kc")).scalar()
     hot = (key_counts.where(F.col(key).isNotNull())
-             .crossJoin(F.broadcast(n))
-             .where((F.col("_kc") >= F.lit(min_hot_rows)) & (F.col("_kc") > F.col("_n") * F.lit(hot_fraction)))
+             .where((F.col("_kc") >= F.lit(min_hot_rows)) & (F.col("_kc") > n * F.lit(hot_fraction)))
              .select(key, F.lit(True).alias("_hot")))
     # at most 1 / hot_fraction keys can exceed hot_fraction of all rows: a bounded broadcast
     base = df.join(F.broadcast(hot), on=key, how="left")

@@ -29,11 +29,10 @@ def exact_uniform_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42)
     def k_of(n: int) -> int:
         return n - math.floor((1.0 - fraction) * n)
 
-    kth = F.broadcast(order_statistic(keyed, "_u", k_of)
-                      .select(F.col("value").alias("_kv"), (F.col("k") - F.col("below")).alias("_need")))
-    tagged = keyed.crossJoin(kth)
-    below = tagged.where(F.col("_u") < F.col("_kv")).select(*cols)
-    ties = tagged.where(F.col("_u") == F.col("_kv"))
+    kth = order_statistic(keyed, "_u", k_of)
+    kv, need = kth.select("value").scalar(), kth.select(F.col("k") - F.col("below")).scalar()
+    below = keyed.where(F.col("_u") < kv).select(*cols)
+    ties = keyed.where(F.col("_u") == kv)
     ties = (ties.withColumn("_tr", F.row_number().over(Window.orderBy("_rid")))
-                .where(F.col("_tr") <= F.col("_need")).select(*cols))
+                .where(F.col("_tr") <= need).select(*cols))
     return below.unionByName(ties)

@@ -33,9 +33,10 @@ def approx_high_value_threshold(txn: DataFrame, customer_q: float = 0.8, txn_q:
     per_customer = (txn.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
                        .agg(F.coalesce(F.sum("transaction_amount"), F.lit(0.0)).alias("total"))
                        .checkpoint(eager=True))
-    a = approx_quantile(per_customer, "total", customer_q, rank_error).select(F.col("value").alias("customer_threshold"))
-    b = approx_quantile(txn, "transaction_amount", txn_q, rank_error).select(F.col("value").alias("transaction_threshold"))
-    return a.crossJoin(b)
+    a = approx_quantile(per_customer, "total", customer_q, rank_error)
+    b = approx_quantile(txn, "transaction_amount", txn_q, rank_error)
+    return a.select(F.col("value").alias("customer_threshold"),
+                    b.select("value").scalar().alias("transaction_threshold"))
 
 
 def approx_distinct_customers_by_month(txn: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -54,11 +55,10 @@ WHERE d IS NOT NULL GROUP BY 1
 
 def approx_top_locations(txn: DataFrame, support: float = 0.01) -> DataFrame:
     """Locations holding at least ``support`` of all lines, with their line counts."""
-    n = txn.agg(F.count(F.lit(1)).alias("_n"))
+    n = txn.agg(F.count(F.lit(1))).scalar()
     counts = (txn.where(F.col("cust_location").isNotNull()).groupBy("cust_location")
                  .agg(F.count(F.lit(1)).alias("lines")))
-    return (counts.crossJoin(F.broadcast(n)).where(F.col("lines") >= F.lit(support) * F.col("_n"))
-                  .select("cust_location", "lines"))
+    return counts.where(F.col("lines") >= F.lit(support) * n)
 
 
 APPROX_TOP_LOCATIONS_SQL = """

@@ -45,9 +45,9 @@ def with_high_value_flag(totals: DataFrame, amount_col: str = "total_amount",
     if materialize:
         ensure_checkpoint_dir(totals.sparkSession)
         totals = totals.checkpoint(eager=True)
-    thr = exact_quantile(totals, amount_col, q).select(F.col("value").alias("_thr"))
-    flag = F.coalesce(F.col(amount_col) >= F.col("_thr"), F.lit(False)).cast("int")
-    return totals.crossJoin(F.broadcast(thr)).withColumn("high_value_customer", flag).drop("_thr")
+    thr = exact_quantile(totals, amount_col, q).select("value").scalar()
+    flag = F.coalesce(F.col(amount_col) >= thr, F.lit(False)).cast("int")
+    return totals.withColumn("high_value_customer", flag)
 
 
 def customer_value_stats(txn: DataFrame) -> DataFrame:
@@ -79,10 +79,8 @@ FROM cs ORDER BY clv DESC, customer_id ASC LIMIT 20
 
 def high_value_segment_share(stats: DataFrame) -> DataFrame:
     counts = stats.groupBy("high_value_customer").agg(F.count(F.lit(1)).alias("customers"))
-    total = stats.agg(F.count(F.lit(1)).alias("_all"))
-    return (counts.crossJoin(F.broadcast(total))
-                  .select("high_value_customer", "customers",
-                          (F.col("customers") / F.col("_all")).alias("share")))
+    total = stats.agg(F.count(F.lit(1))).scalar()
+    return counts.select("high_value_customer", "customers", (F.col("customers") / total).alias("share"))
 
 
 HIGH_VALUE_SEGMENT_SHARE_SQL = CUSTOMER_CTE + """
@@ -106,10 +104,10 @@ SELECT customer_id, total_transactions, avg_amount AS average_transaction_amount
 def high_value_txn_monthly(txn: DataFrame, q: float = HIGH_VALUE_TXN_Q) -> DataFrame:
     """Monthly number of lines whose amount is at or above the exact q-quantile of all amounts
     (lines without a month still count for the threshold)."""
-    thr = exact_quantile(txn, "transaction_amount", q).select(F.col("value").alias("_thr"))
+    thr = exact_quantile(txn, "transaction_amount", q).select("value").scalar()
     month = real_month("transaction_date")
-    flagged = (txn.select(month.alias("month"), "transaction_amount").crossJoin(F.broadcast(thr))
-                  .where(F.col("month").isNotNull() & (F.col("transaction_amount") >= F.col("_thr"))))
+    flagged = (txn.select(month.alias("month"), "transaction_amount")
+                  .where(F.col("month").isNotNull() & (F.col("transaction_amount") >= thr)))
     return flagged.groupBy("month").agg(F.count(F.lit(1)).alias("high_value_transactions"))
 
 
@@ -125,9 +123,9 @@ def headline_numbers(txn: DataFrame, stats: DataFrame) -> DataFrame:
     totals = txn.agg(F.count("transaction_id").alias("total_transactions"),
                      F.coalesce(F.sum("transaction_amount"), F.lit(0.0)).alias("total_revenue"),
                      F.avg("transaction_amount").alias("average_transaction_amount"))
-    hv = stats.agg(F.coalesce(F.sum("high_value_customer"), F.lit(0)).cast("bigint").alias("high_value_customers"))
-    return totals.crossJoin(hv).select("total_transactions", "total_revenue", "high_value_customers",
-                                       "average_transaction_amount")
+    hv = stats.agg(F.coalesce(F.sum("high_value_customer"), F.lit(0)).cast("bigint")).scalar()
+    return totals.select("total_transactions", "total_revenue", hv.alias("high_value_customers"),
+                         "average_transaction_amount")
 
 
 HEADLINE_NUMBERS_SQL = CUSTOMER_CTE + """

@@ -213,10 +213,8 @@ def txn_in_date_range(txn: DataFrame, preset: str, as_of: dt.date | None = None)
         lo, hi = _python_range(preset, as_of)
         return (txn.where(date_text_prefilter("transaction_date", lo, hi))
                    .where(d.between(F.lit(lo), F.lit(hi))).select(*TXN_COLUMNS))
-    latest = txn.agg(F.max(d).alias("_a"))
-    lo, hi = preset_range(preset, F.col("_a"))
-    bounds = F.broadcast(latest.select(lo.alias("_lo"), hi.alias("_hi")))
-    return (txn.crossJoin(bounds).where(d.between(F.col("_lo"), F.col("_hi"))).select(*TXN_COLUMNS))
+    lo, hi = preset_range(preset, txn.agg(F.max(d)).scalar())
+    return txn.where(d.between(lo, hi)).select(*TXN_COLUMNS)
 
 
 TXN_IN_DATE_RANGE_SQL = FEED_CTE + """

@@ -88,6 +88,8 @@ def account_context(tables: dict[str, DataFrame], days: DataFrame,
             .select(p["account_number"], p["dep_acc_number"], cu["surname"],
                     c["short_descr"].alias("currency_code"))
             .distinct())
+    # every settlement account on every requested day: a product of two small dimensions (the
+    # agreements' accounts and the day range), broadcast
     return ctx.crossJoin(F.broadcast(days.select("day")))
 
 
@@ -138,11 +140,12 @@ def _text_row(*cols) -> list:
 def statement_file_rows(ctx: DataFrame, entries: DataFrame, bank_parameters: DataFrame) -> DataFrame:
     """Header (per context row), distinct detail (per entry) and trailer (per context row) rows
     of every day, as nine text columns plus ``day``."""
-    label = F.broadcast(bank_parameters.select(F.col("bank_name").alias("_label")))
+    # the institution label: the one row of the parameter table
+    label = bank_parameters.agg(F.max("bank_name")).scalar()
     null = F.lit(None).cast("string")
     first = entries.where(F.col("seq_no") == 1).select("day", F.col("prev_acc_balance").alias("_first_prev"))
-    header = (ctx.join(first, "day", "left").crossJoin(label)
-                 .select("day", *_text_row(F.lit("H"), F.lit("CRDB"), F.col("_label"), F.col("account_number"),
+    header = (ctx.join(first, "day", "left")
+                 .select("day", *_text_row(F.lit("H"), F.lit("CRDB"), label, F.col("account_number"),
                                            F.col("surname"), compact_date("day"),
                                            two_decimals_text("_first_prev"), F.col("currency_code"), null))
                  .distinct())
