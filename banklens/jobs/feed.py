@@ -66,29 +66,41 @@ def dashboard_datasets(txn: DataFrame, changes: DataFrame) -> dict[str, DataFram
 PER_CUSTOMER_DATASETS = {"customer_segmentation_points"}
 
 
-def refresh_dashboard(txn: DataFrame, out_dir: str) -> DataFrame:
+def refresh_dashboard(txn: DataFrame, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Recompute all dashboard datasets from the whole feed and write each to
-    ``<out_dir>/<name>``.  Returns (dataset, rows, path).
+    ``<out_dir>/<name>``.  Returns (dataset, rows, path), counted from the written tables.
 
     The balance-change sequence (the costliest step, shared by three datasets) is persisted
-    once with spill to disk; the other datasets scan only the columns they need."""
+    once with spill to disk; the other datasets scan only the columns they need.  The writes
+    are independent Spark jobs submitted from ``parallel_jobs`` threads, so small datasets do
+    not leave the cluster idle while a large one runs."""
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = txn.sparkSession
     changes = dashboard.with_balance_change(txn).select(
         "txn_hour", "txn_weekday", "account_balance_change").persist(StorageLevel.MEMORY_AND_DISK)
-    written = []
+
+    def write(item):
+        name, df = item
+        path = f"{out_dir}/{name}"
+        if name not in PER_CUSTOMER_DATASETS:
+            # calendar-, label- or top-k-sized: one file each
+            df = df.coalesce(1)
+        df.write.mode("overwrite").parquet(path)
+        return name, path
+
     try:
-        for name, df in dashboard_datasets(txn, changes).items():
-            path = f"{out_dir}/{name}"
-            if name not in PER_CUSTOMER_DATASETS:
-                # calendar-, label- or top-k-sized: one file each
-                df = df.coalesce(1)
-            df.write.mode("overwrite").parquet(path)
-            written.append((name, spark.read.parquet(path).count(), path))
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            written = list(pool.map(write, dashboard_datasets(txn, changes).items()))
     finally:
         changes.unpersist()
-    schema = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("rows", T.LongType()),
-                           T.StructField("path", T.StringType())])
-    return spark.createDataFrame(written, schema)
+    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+                   .select(F.lit(name).alias("dataset"), "rows", F.lit(path).alias("path"))
+              for name, path in written]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
 
 
 # --- per-customer statistics merge ----------------------------------------------------------
