@@ -80,7 +80,9 @@ def collection_channel_daily_summary(collections: DataFrame, recordings: DataFra
                                      agreements: DataFrame) -> DataFrame:
     """Per day and agreement: channel collections credited to the agreement's settlement
     account (number and amount)."""
-    a = F.broadcast(agreements.select("cp_agreement_no", "tp_dep_account_no"))  # fixed, tiny table
+    # no broadcast hint: adaptive execution broadcasts the agreement table when its runtime
+    # size allows and falls back to a shuffled join otherwise
+    a = agreements.select("cp_agreement_no", "tp_dep_account_no")
     c = collections.join(a, "cp_agreement_no")
     m = _channel_matches(c, recordings, ledger).where(F.col("fk_deposit_accoacc") == F.col("tp_dep_account_no"))
     return (m.groupBy(c["trx_date"].alias("trx_date"), c["cp_agreement_no"].alias("cp_agreement_no"))
