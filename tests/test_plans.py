@@ -77,3 +77,12 @@ def test_date_presets(spark, preset, first, last):
         want = sorted(d.isoformat() for d in days if first <= d.isoformat() <= last)
         assert got == want, (preset, as_of)
         assert feed.txn_in_date_range(src, preset, as_of).columns == cols
+
+
+@pytest.mark.parametrize("name", ["customer_value_stats", "high_value_txn_monthly", "headline_numbers",
+                                  "high_value_segment_share", "approx_top_locations", "txn_balance_change",
+                                  "txn_in_date_range", "txn_uniform_sample"])
+def test_scalars_join_no_rows(spark, small, name):
+    """Thresholds, totals and bounds reach the rows as scalar subqueries, not as joins."""
+    plan = _plan(getattr(runs, name)(spark, small))
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
