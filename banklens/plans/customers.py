@@ -160,6 +160,7 @@ def customer_segment_clusters(stats: DataFrame, k: int = 4, seed: int = 7, max_i
     Output: customer_id, the three inputs, segment (0..k-1) and the customer's squared distance
     to its segment centre in standardised units.
     """
+    from pyspark import StorageLevel
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
@@ -176,7 +177,12 @@ def customer_segment_clusters(stats: DataFrame, k: int = 4, seed: int = 7, max_i
                         signed_log("clv").alias("_f3"))
     vec = VectorAssembler(inputCols=["_f1", "_f2", "_f3"], outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(vec).transform(vec)
-    model = KMeans(featuresCol="_x", predictionCol="segment", k=k, seed=seed, maxIter=max_iter).fit(scaled)
+    # the Lloyd iterations read the features once per iteration: keep them for the fit only
+    features = scaled.select("_x").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(featuresCol="_x", predictionCol="segment", k=k, seed=seed, maxIter=max_iter).fit(features)
+    finally:
+        features.unpersist()
     centres = model.clusterCenters()
     out = model.transform(scaled)
     centre_arr = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
