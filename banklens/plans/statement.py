@@ -58,8 +58,11 @@ def days_between(spark: SparkSession, first: dt.date, last: dt.date) -> DataFram
         F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("day"))
 
 
-def _day_bounds(days: DataFrame):
-    return days.agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+def day_bounds(days: DataFrame) -> tuple[dt.date, dt.date]:
+    """First and last day of a set of days (a one-row aggregate), used as literal range
+    predicates so that date filters reach the Parquet scans."""
+    r = days.agg(F.min("day").alias("_first"), F.max("day").alias("_last")).first()
+    return r["_first"], r["_last"]
 
 
 def narration_code(agreement_col: str = "cp_agreement_no"):
@@ -95,7 +98,8 @@ def account_context(tables: dict[str, DataFrame], days: DataFrame,
 
 def collection_entries(tables: dict[str, DataFrame], ctx: DataFrame, days: DataFrame,
                        agreements: Sequence[int] = tuple(AGREEMENT_NARRATION),
-                       detail_parameters: DataFrame | None = None) -> DataFrame:
+                       detail_parameters: DataFrame | None = None,
+                       bounds: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Collection credits on the context accounts, each day numbered 1..cnt by
     (fk_deposit_accoacc, trans_ser_num, entry_ser_num); one row per match of context row,
     ledger entry, recording and channel record (repeated records give repeated rows).
@@ -104,8 +108,7 @@ def collection_entries(tables: dict[str, DataFrame], ctx: DataFrame, days: DataF
     every entry with no key, as some installations configure the statement; it reads no column,
     but each of its rows repeats the entries."""
     # the day range as literals, so the date predicates reach the Parquet scans
-    bounds = _day_bounds(days).first()
-    first, last = bounds["_first"], bounds["_last"]
+    first, last = bounds or day_bounds(days)
     f = tables["ledger_entry"].where(F.col("trx_date").between(F.lit(first), F.lit(last)))
     r = tables["trx_recording"].where(F.col("trx_date").between(F.lit(first), F.lit(last)))
     c = (tables["ol_collection"].where(F.col("trx_date").between(F.lit(first), F.lit(last)))
@@ -167,12 +170,13 @@ def statement_file_rows(ctx: DataFrame, entries: DataFrame, bank_parameters: Dat
 
 # --- ledger listing and reconciliation ------------------------------------------------------
 
-def account_ledger(tables: dict[str, DataFrame], account: str, days: DataFrame) -> DataFrame:
+def account_ledger(tables: dict[str, DataFrame], account: str, days: DataFrame,
+                   bounds: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Ledger listing of the display account for every day: running balance, D/C code and
     joined comments; ordered by posting time within a day."""
-    bounds = _day_bounds(days).first()
+    first, last = bounds or day_bounds(days)
     p = tables["profits_account"].where(F.col("account_number") == account).select("dep_acc_number")
-    f = tables["ledger_entry"].where(F.col("trx_date").between(F.lit(bounds["_first"]), F.lit(bounds["_last"])))
+    f = tables["ledger_entry"].where(F.col("trx_date").between(F.lit(first), F.lit(last)))
     f = (f.join(F.broadcast(p), f["fk_deposit_accoacc"] == p["dep_acc_number"])
           .join(F.broadcast(days.select("day")), f["trx_date"] == F.col("day")))
     return f.select(
@@ -291,6 +295,12 @@ class StatementRun:
             self._cache[name] = df
         return self._cache[name]
 
+    @property
+    def bounds(self):
+        if "bounds" not in self._cache:
+            self._cache["bounds"] = day_bounds(self.days)
+        return self._cache["bounds"]
+
     @property
     def context(self):
         return self._get("context", lambda: account_context(self.tables, self.days, self.agreements))
@@ -298,7 +308,7 @@ class StatementRun:
     @property
     def entries(self):
         return self._get("entries", lambda: collection_entries(self.tables, self.context, self.days,
-                                                                         self.agreements))
+                                                                         self.agreements, bounds=self.bounds))
 
     @property
     def file_rows(self):
@@ -307,7 +317,8 @@ class StatementRun:
 
     @property
     def listing(self):
-        return self._get("listing", lambda: account_ledger(self.tables, self.account, self.days))
+        return self._get("listing", lambda: account_ledger(self.tables, self.account, self.days,
+                                                                     bounds=self.bounds))
 
     @property
     def unmatched(self):
