@@ -82,3 +82,18 @@ def test_parsing_stays_in_the_jvm(spark):
     df = spark.range(3).select(F.lit("2024-01-05").alias("s")).select(real_date("s"), time_hour("s"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_quarantine_reasons(spark):
+    from banklens.plans.feed import clean_lines, quarantined_lines
+    from banklens.sources.tables import SCHEMAS
+    # made-up feed lines for the test
+    rows = [("A", None, None, None, "2024-01-05", "09:00:00", None, None, dt.datetime(2024, 1, 5, 10)),
+            ("B", "C1", "X", 1.0, "2024-02-30", "09:00:00", 1.0, 20, dt.datetime(2024, 1, 5, 10)),
+            ("C", "C1", "X", 1.0, "2024-01-05", "9h30", 1.0, 20, dt.datetime(2024, 1, 5, 10)),
+            ("D", "C1", "X", 1.0, None, None, 1.0, 20, dt.datetime(2024, 1, 5, 10))]
+    df = spark.createDataFrame(rows, SCHEMAS["bank_txn"])
+    got = {r.transaction_id: r.reason for r in quarantined_lines(df).collect()}
+    assert got == {"B": "bad_date", "C": "bad_time", "D": "bad_date,bad_time"}
+    clean = clean_lines(df).collect()
+    assert [(r.transaction_id, r.transaction_hour, r.day_of_week) for r in clean] == [("A", 9, 4)]
