@@ -119,3 +119,14 @@ def test_dashboard_refresh_writes_every_dataset(spark, data_root, scratch):
     summary = {r.dataset: r.rows for r in feed_jobs.refresh_dashboard(txn, scratch).collect()}
     assert len(summary) == 18 and summary["weekday_counts_top_locations"] == 7
     assert summary["age_band_summary"] == 4 and summary["headline_numbers"] == 1
+
+
+def test_refreshed_tables_equal_the_jobs(spark, data_root, scratch):
+    d = f"{data_root}/sf0.001"
+    txn = read_table(spark, d, "bank_txn")
+    written = {r.dataset: r.path for r in feed_jobs.refresh_dashboard(txn, scratch).collect()}
+    for name in ["top_locations_by_amount", "weekday_counts_top_locations", "hour_weekday_balance_change",
+                 "high_value_segment_share", "monthly_revenue_long", "amount_by_tenure", "headline_numbers"]:
+        want = rows_of_spark(getattr(runs, name)(spark, d))
+        got = rows_of_spark(spark.read.parquet(written[name]))
+        assert_same_rows(got, want)
