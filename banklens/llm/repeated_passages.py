@@ -30,12 +30,23 @@ PERIOD = 21
 #: Every difference modulo 21 is a difference of two of these positions.
 COVER = (3, 6, 7, 12, 14)
 
-_PLACES = "hash long, key long, pos int"
-
-
-def _places(hashes: np.ndarray, keys: np.ndarray, pos: np.ndarray) -> pa.RecordBatch:
+_PLACES = "hash long, key long, pos int, others array<int>"
+
+
+def _places(hashes: np.ndarray, doc: np.ndarray, pos: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """One row per text and distinct hash: its first position and, if any, the others.  A line that
+    a text repeats a thousand times thus stays one row."""
+    order = np.lexsort((pos, hashes, doc))
+    hashes, doc, pos = hashes[order], doc[order], pos[order].astype(np.int32)
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])
+    first = np.flatnonzero(new)
+    ends = np.append(first, len(order))
+    offsets = (ends - np.arange(len(ends))).astype(np.int32)
+    others = pa.ListArray.from_arrays(pa.array(offsets), pa.array(pos[~new]), mask=pa.array(np.diff(offsets) == 0))
     return pa.RecordBatch.from_arrays(
-        [pa.array(hashes.view(np.int64)), pa.array(keys), pa.array(pos.astype(np.int32))], ["hash", "key", "pos"])
+        [pa.array(hashes[first].view(np.int64)), pa.array(keys[doc[first]]), pa.array(pos[first]), others],
+        ["hash", "key", "pos", "others"])
 
 
 def _anchors(length: int):
@@ -49,7 +60,7 @@ def _anchors(length: int):
             pos = at - words.first[doc]
             long_enough = words.counts()[doc] >= length
             chosen = np.isin(pos % PERIOD, COVER) & long_enough
-            yield _places(hashes[chosen], block.column("key").to_numpy()[doc[chosen]], pos[chosen])
+            yield _places(hashes[chosen], doc[chosen], pos[chosen], block.column("key").to_numpy())
     return emit
 
 
@@ -67,7 +78,7 @@ def _windows(length: int):
             held = anchored[at + PERIOD] > anchored[at]
             at, hashes = at[held], hashes[held]
             doc = words.doc()[at]
-            yield _places(hashes, block.column("key").to_numpy()[doc], at - words.first[doc])
+            yield _places(hashes, doc, at - words.first[doc], block.column("key").to_numpy())
     return emit
 
 
@@ -97,8 +108,9 @@ def _cut(length: int):
 
 def _repeated(places: DataFrame) -> DataFrame:
     """The places whose hash occurs more than once, gathered by text."""
-    return (places.withColumn("n", F.count("*").over(Window.partitionBy("hash"))).where("n > 1")
-            .groupBy("key").agg(F.collect_set("pos").alias("places")))
+    occurrences = F.sum(F.lit(1) + F.coalesce(F.size("others"), F.lit(0))).over(Window.partitionBy("hash"))
+    return places.withColumn("n", occurrences).where("n > 1").groupBy("key").agg(
+        F.concat(F.collect_list("pos"), F.flatten(F.collect_list("others"))).alias("places"))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
@@ -111,8 +123,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
         raise ValueError(f"length must be {PERIOD} at least")
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
     texts = rows.groupBy("key").agg(F.min("text").alias("text"), F.count("*").alias("copies"))
-    anchors = _repeated(texts.select("key", "text").mapInArrow(_anchors(length), _PLACES))
-    windows = texts.join(anchors, "key").select("key", "text", "places").mapInArrow(_windows(length), _PLACES)
+    # all three passes read the same columns of the texts, so that Spark shuffles these once
+    anchors = _repeated(texts.mapInArrow(_anchors(length), _PLACES))
+    windows = texts.join(anchors, "key").mapInArrow(_windows(length), _PLACES)
     cut = texts.join(_repeated(windows), "key", "left").mapInArrow(
         _cut(length), "key long, n_words long, n_removed long, kept_sha256 string, kept_text string")
     return rows.select("doc_id", "key").join(cut, "key").drop("key")
