@@ -8,8 +8,10 @@ threshold shares a key with probability above 0.997, and every candidate is conf
 full sets.
 
 Documents with equal sets are one node.  Within a table bucket each node is compared with one
-centre first, so a large group of copies costs one comparison per member; what is left in
-separate components is then compared pair by pair, so no link is lost to the shortcut."""
+centre first: the node that meets most others, as the original of many edited copies does.  A
+large group of copies then costs one comparison per member.  What is left in separate components
+may still hold links, so it is compared pair by pair, but for nodes that provably have none: a
+link across components needs enough shingles that occur in another component."""
 
 from __future__ import annotations
 
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -97,15 +99,74 @@ def _confirm(percent: int):
     return emit
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        hashes, doc = _shingles(find_words(block.column("text"), WHITE, lower=True))
+        yield pa.RecordBatch.from_arrays([block.column("node").take(pa.array(doc)), pa.array(hashes.view(np.int64))], ["node", "shingle"])
+
+
+def _texts(wanted: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text for each of the wanted nodes."""
+    rows = materialize(nodes.select("node", "row").join(wanted.select("node").distinct(), "node"), "near-duplicates")
+    return docs.join(broadcast_if_small(rows), "row").dropDuplicates(["node"]).select("node", "text")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Those of the candidate pairs (a, b) whose full sets are similar enough."""
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-                         .join(nodes.select("node", "row"), "node"), "near-duplicates")
-    sets = docs.join(broadcast_if_small(wanted), "row").dropDuplicates(["node"]).select("node", "text").mapInArrow(_sets, "node long, shingles binary")
-    sets = materialize(sets, "near-duplicates")
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set")), "b")
-            .select("a", "b", "a_set", "b_set").mapInArrow(_confirm(percent), "a long, b long"))
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, nodes)
+    sets = materialize(texts.mapInArrow(_sets, "node long, shingles binary"), "near-duplicates")
+    return materialize(
+        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set")), "b")
+        .select("a", "b", "a_set", "b_set").mapInArrow(_confirm(percent), "a long, b long"), "near-duplicates")
+
+
+def _apart(placed: DataFrame) -> DataFrame:
+    """The rows of buckets that hold more than one component."""
+    bucket = Window.partitionBy("bucket")
+    return placed.withColumn("low", F.min("component").over(bucket)).withColumn(
+        "high", F.max("component").over(bucket)).where("low < high").drop("low", "high")
+
+
+def _place(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return rows.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _enough(shared: Column, a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of a and b shingles that share so many are linked."""
+    return shared * (100 + percent) >= (a + b) * percent
+
+
+def _unsettled(placed: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``placed`` (bucket, node, n, component) that may have a link to another component
+    of their bucket, with ``common``: the number of shingles that some other component holds too.
+    No pair across components shares more."""
+    mixed = materialize(_apart(placed), "near-duplicates")
+    shingles = _texts(mixed, docs, nodes).mapInArrow(_shingle_rows, "node long, shingle long").join(
+        mixed.select("node", "component").distinct(), "node")
+    holders = Window.partitionBy("shingle")
+    common = shingles.withColumn("spread", F.min("component").over(holders) < F.max("component").over(holders)).groupBy(
+        "node").agg(F.count_if("spread").alias("common"))
+    # a partner has at least this many shingles
+    least = F.greatest(F.min("n").over(Window.partitionBy("bucket")), F.ceil(F.col("n") * percent / 100))
+    able = mixed.join(common, "node").withColumn("least", least).where(_enough(F.col("common"), F.col("n"), F.col("least"), percent))
+    return materialize(_apart(able.drop("least")), "near-duplicates")
+
+
+def _star(buckets: DataFrame, rank: Column, percent: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's highest ranked node with the others of fitting size."""
+    centre = F.max(F.struct(rank.alias("rank"), "node", "n")).over(Window.partitionBy("bucket"))
+    close = F.least("n", "centre.n") * 100 >= F.greatest("n", "centre.n") * percent
+    return materialize(buckets.withColumn("centre", centre).where((F.col("node") != F.col("centre.node")) & close).select(
+        F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct(), "near-duplicates")
+
+
+def _across(able: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) across the components of each bucket that ``common`` allows to be links."""
+    other = able.select("bucket", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"), F.col("common").alias("held"))
+    return able.join(other, "bucket").where(
+        (F.col("component") < F.col("with")) & _enough(F.least("common", "held", "n", "m"), F.col("n"), F.col("m"), percent)).select(
+        F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -125,25 +186,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     tables = nodes.select("node", "n", F.posexplode("left").alias("i", "a"), "right").select(
         "node", "n", "i", "a", F.posexplode("right").alias("j", "b")).select("node", "n", F.xxhash64("i", "j", "a", "b").alias("bucket"))
-    shared = Window.partitionBy("bucket")
-    # a copy of the buckets with two nodes or more; most nodes are alone in all of theirs
-    buckets = materialize(tables.withColumn("centre", F.min(F.struct("node", "n")).over(shared)).withColumn(
-        "last", F.max("node").over(shared)).where("last != centre.node").select("bucket", "node", "n", "centre"), "near-duplicates")
-    close = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
-    first = materialize(buckets.where((F.col("node") != F.col("centre.node")) & close(F.col("n"), F.col("centre.n")))
-                        .select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), "near-duplicates")
-    links = materialize(_confirmed(first, docs, nodes, percent), "near-duplicates")
-    groups = connected_components(links)
-
-    # buckets that still hold separate components: compare across them
-    placed = buckets.join(groups, "node", "left").select("bucket", "node", "n", F.coalesce("component", "node").alias("component"))
-    mixed = placed.withColumn("low", F.min("component").over(shared)).withColumn("high", F.max("component").over(shared)).where("low < high")
-    mixed = materialize(mixed.select("bucket", "node", "n", "component"), "near-duplicates")
-    other = mixed.select("bucket", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"))
-    rest = mixed.join(other, "bucket").where((F.col("component") < F.col("with")) & close(F.col("n"), F.col("m"))).select(
-        F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-    rest = materialize(rest.join(first, ["a", "b"], "left_anti"), "near-duplicates")
-    groups = connected_components(links.union(materialize(_confirmed(rest, docs, nodes, percent), "near-duplicates")))
+    # only the buckets with two nodes or more; most nodes are alone in all of theirs
+    buckets = materialize(tables.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1"), "near-duplicates")
+    met = buckets.groupBy("node").agg(F.sum("size").alias("met"))
+    first = _star(buckets.join(met, "node"), F.col("met"), percent)
+    links = _confirmed(first, docs, nodes, percent)
+    able = _unsettled(_place(buckets.select("bucket", "node", "n"), connected_components(links)), docs, nodes, percent)
+    # once more around the least edited node of each bucket, then all that is left
+    second = _star(able, F.col("common") / F.col("n"), percent).join(first, ["a", "b"], "left_anti")
+    links = links.union(_confirmed(second, docs, nodes, percent))
+    able = materialize(_apart(_place(able, connected_components(links))), "near-duplicates")
+    rest = materialize(_across(able, percent).join(first.union(second), ["a", "b"], "left_anti"), "near-duplicates")
+    groups = connected_components(links.union(_confirmed(rest, docs, nodes, percent)))
 
     members = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     ids = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
