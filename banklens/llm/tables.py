@@ -32,3 +32,17 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def fold(modulus: int) -> Column:
+    """Remainder of the CRC-32 of the id's text; null for a null id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(modulus))
+
+
+def bounded_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of each label value (all, if fewer), chosen by a hash of the id, so
+    that the same rows give the same sample."""
+    sizes = rows.groupBy(label).agg(F.count("*").alias("label_size"))
+    share = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) / 1e6
+    return rows.join(F.broadcast(sizes.orderBy(F.desc("label_size"), label).limit(1000)), label).where(
+        share * F.col("label_size") < per_label).drop("label_size")

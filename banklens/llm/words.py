@@ -118,3 +118,9 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + target, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+
+
+def prefixes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words longer than ``size`` bytes and the hash of their first ``size`` bytes."""
+    long = np.flatnonzero(words.end - words.start > size)
+    return long, _ranges(_BYTE_VALUES[words.data], _BYTE_BASE, words.start[long], words.start[long] + size)
