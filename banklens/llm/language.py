@@ -7,7 +7,7 @@ and is trained in NumPy by backpropagation through time on a bounded sample of w
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from banklens.llm.tables import bounded_sample, documents, fold
+from banklens.llm.tables import bounded_sample, documents, fold, map_texts
 from banklens.llm.words import WHITE, blocks, find_words
 
 UNDETERMINED = "und"
@@ -163,7 +163,7 @@ def train_languages(docs: DataFrame) -> Network:
     return network
 
 
-def _predict(network: Network):
+def _predict(network: Network, keep: list[str]):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, totals = np.zeros(0, np.uint64), np.zeros((0, len(network.languages)), np.float32)
         names = np.array([*network.languages, UNDETERMINED], dtype=object)
@@ -193,18 +193,18 @@ def _predict(network: Network):
             best = np.where(sure, share.argmax(axis=1) if share.shape[1] else 0, len(network.languages))
             score = np.where(sure, share.max(axis=1, initial=0), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [*(block.column(c) for c in block.schema.names if c != "text"), pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0))],
-                [*(c for c in block.schema.names if c != "text"), "lang_pred", "score"])
+                [*(block.column(c) for c in keep), pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0))],
+                [*keep, "lang_pred", "score"])
     return emit
 
 
-def identify_languages(docs: DataFrame, network: Network) -> DataFrame:
+def identify_languages(docs: DataFrame, network: Network, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Predict the language of each whole text.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row per input
-    row: doc_id, lang_pred (`und` for null texts and texts without a letter, or if the network
+    ``docs`` needs ``text`` and the columns named in ``keep``, which are passed on; others are
+    ignored.  Returns one row per input row: these columns, lang_pred (`und` for null texts and texts without a letter, or if the network
     knows no language) and score (mean probability over all positions; 0 for `und`)."""
-    return docs.select("doc_id", "text").mapInArrow(_predict(network), "doc_id long, lang_pred string, score double")
+    return map_texts(docs, _predict(network, list(keep)), keep, "lang_pred string, score double")
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -173,8 +173,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group near-duplicate documents.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row per input
-    row: doc_id, n_shingles, component_id (smallest doc_id reachable over links) and kept (the
-    document stands for its group).  Texts without words are empty sets and linked with nothing.
+    row: doc_id, n_shingles, component_id (smallest doc_id reachable over links), row and group
+    (hashes that identify the row and its group; null for an empty text) and kept (the document
+    stands for its group).  Texts without words are empty sets and linked with nothing.
     Rows with equal sets are linked, also rows that repeat an id.  A null doc_id never stands for
     a group that holds an id; in a group without any id, component_id is null and kept is true."""
     docs = docs.select("doc_id", "text", row_key().alias("row"))
@@ -199,15 +200,30 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     rest = materialize(_across(able, percent).join(first.union(second), ["a", "b"], "left_anti"), "near-duplicates")
     groups = connected_components(links.union(_confirmed(rest, docs, nodes, percent)))
 
-    members = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
-    ids = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = members.join(ids, "component").select("node", "component_id")
+    members = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("group"))
+    ids = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    found = members.join(ids, "group").select("node", "group", "component_id")
     empty = F.col("n_shingles") == 0
-    return signed.select("doc_id", "n_shingles", F.when(~empty, F.col("node")).alias("node")).join(found, "node", "left").select(
-        "doc_id", "n_shingles", F.when(empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")).withColumn(
+    return signed.select("doc_id", "row", "n_shingles", F.when(~empty, F.col("node")).alias("node")).join(found, "node", "left").select(
+        "doc_id", "n_shingles", F.when(empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "row", "group").withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def keep_one_of_each_group(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """The rows of ``docs``, with all their columns, but one row only of each near-duplicate group:
+    the one with the smallest doc_id (a null id counts as largest).  Texts without words all stay."""
+    found = materialize(near_duplicate_groups(docs, percent).groupBy("row").agg(
+        F.first("group").alias("group"), F.first("doc_id").alias("doc_id"), F.count("*").alias("copies")), "near-duplicates")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    best = found.where(F.col("group").isNotNull()).groupBy("group").agg(F.min_by("row", order).alias("best"))
+    marked = found.join(best, "group").withColumn("stays", F.col("row") == F.col("best"))
+    # rows that go, and rows that are there several times
+    special = broadcast_if_small(materialize(marked.where("not stays or copies > 1").select("row", "stays"), "near-duplicates"))
+    keyed = docs.withColumn("row", row_key())
+    repeated = keyed.join(special.where("stays"), "row", "left_semi").dropDuplicates(["row"])
+    return keyed.join(special, "row", "left_anti").unionByName(repeated).select(*docs.columns)
+
+
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
-    return near_duplicate_groups(documents(spark, folder))
+    return near_duplicate_groups(documents(spark, folder)).drop("row", "group")

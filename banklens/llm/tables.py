@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from banklens.session import work_dir
 
@@ -30,6 +33,13 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def map_texts(docs: DataFrame, function, keep: Sequence[str], result: str) -> DataFrame:
+    """Run an Arrow function over ``text`` and the ``keep`` columns; it passes these on and adds the
+    columns of the schema text ``result``."""
+    schema = StructType([*docs.select(*keep).schema.fields, *StructType.fromDDL(result).fields])
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(function, schema)
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 

@@ -42,7 +42,7 @@ def test_equals_brute_force(docs_of):
     rows += [(500, rows[3][1].upper()), (2, rows[3][1]), rows[4], (None, "a text without an id"), (None, rows[9][1])]
     rows += [(600 + i, t) for i, t in enumerate(ODD_TEXTS)]
     pick.shuffle(rows)
-    assert sorted((tuple(r) for r in near_duplicate_groups(docs_of(rows)).collect()), key=str) == expected(rows)
+    assert sorted((tuple(r) for r in near_duplicate_groups(docs_of(rows)).drop("row", "group").collect()), key=str) == expected(rows)
 
 
 def test_empty_table(docs_of):
