@@ -152,10 +152,10 @@ def train_languages(docs: DataFrame) -> Network:
     """Fit the network on documents with a language: at most about SAMPLE_DOCS documents and
     SAMPLE_WORDS words for each language, chosen by hash."""
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    word = bounded_sample(labelled, "lang", SAMPLE_DOCS).select("lang", F.posexplode(F.split("text", r"[\x20\x09-\x0D]+")).alias("pos", "word"))
-    word = word.where(F.length("word").between(1, LONGEST // 4)).withColumn("order", F.xxhash64("word", "pos", "lang"))
+    word = bounded_sample(labelled, "lang", SAMPLE_DOCS).select("doc_id", "lang", F.posexplode(F.split("text", r"[\x20\x09-\x0D]+")).alias("pos", "word"))
+    word = word.where(F.length("word").between(1, LONGEST // 4)).withColumn("doc_id", F.xxhash64("doc_id", "pos"))
     languages = [r.lang for r in word.select("lang").distinct().orderBy("lang").limit(1000).collect()]
-    rows = word.orderBy("order", "word", "lang").limit(SAMPLE_WORDS * max(1, len(languages))).select("word", "lang").collect()
+    rows = sorted(bounded_sample(word, "lang", SAMPLE_WORDS).select("doc_id", "word", "lang").collect())
     network = Network(languages)
     if rows:
         at = {name: i for i, name in enumerate(languages)}

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from banklens.llm.tables import bounded_sample, documents, fold
+from banklens.llm.tables import bounded_sample, documents, fold, materialize
 from banklens.llm.words import NOT_ALNUM, Words, blocks, find_words, prefixes
 
 #: Bytes of a word's beginning that a pattern voter may test.
@@ -116,12 +116,13 @@ def _linear(votes: np.ndarray, posterior: np.ndarray, ridge: float = 0.03, round
     return beta[:-1], float(beta[-1])
 
 
-def train_toxicity(labelled: DataFrame) -> Model:
-    """Fit on labelled documents (doc_id, text, toxic 0/1): at most about SAMPLE_DOCS of each label,
-    chosen by hash.  Voters mark at least a hundredth of the toxic documents and
-    almost none of the others.  Without toxic documents, every score is low."""
-    rows = labelled.where("toxic in (0, 1) and text is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    sample = bounded_sample(rows, "toxic", SAMPLE_DOCS)
+def train_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
+    """Fit on documents (doc_id, text) with labels (doc_id, toxic 0/1): at most about SAMPLE_DOCS of
+    each label, chosen by hash before any text is read.  Voters mark at least a hundredth of the toxic
+    documents and almost none of the others.  Without toxic documents, every score is low."""
+    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    chosen = materialize(bounded_sample(known, "toxic", SAMPLE_DOCS), "toxicity")
+    sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic:
@@ -130,7 +131,7 @@ def train_toxicity(labelled: DataFrame) -> Model:
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     rate = (F.col("other") + 0.5) / (other + 1)
     gain = (F.col("toxic") - toxic * rate * 20).alias("gain")
-    best = counts.select("mark", gain).where(F.col("gain") >= max(3.5, 0.01 * toxic)).orderBy(F.desc("gain"), "mark").limit(VOTERS).collect()
+    best = counts.select("mark", gain).where(F.col("gain") >= max(5, 0.01 * toxic)).orderBy(F.desc("gain"), "mark").limit(VOTERS).collect()
     voters = np.sort(np.array([r.mark for r in best], dtype=np.int64).view(np.uint64))
     if not len(voters):
         return Model(voters, np.zeros(0), -5.0)
@@ -170,6 +171,6 @@ def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document, learned from four fifths of the labelled documents; held_out
     marks the others.  A null id is neither learned from nor held out."""
     docs = documents(spark, folder)
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").distinct()
-    model = train_toxicity(docs.select("doc_id", "text").where(fold(5) != 0).join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    model = train_toxicity(docs, labels.where(fold(5) != 0))
     return score_toxicity(docs, model).select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
