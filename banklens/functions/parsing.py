@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 # English weekday names, Monday first (weekday number 0 = Monday ... 6 = Sunday)
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # one or two digits with value 0-23, then ':' or the end of the text
-_HOUR_HEAD = r"^([01]?[0-9]|2[0-3])(:|$)"
+_HOUR_HEAD = r"^([01]?[0-9]|2[0-3])(:|\z)"
 
 
 def _c(col: str | Column) -> Column:

@@ -25,8 +25,8 @@ def extract_day(tables: dict[str, DataFrame], day: dt.date, out_dir: str) -> Dat
     spark = next(iter(tables.values())).sparkSession
     for name in DAY_TABLES:
         rows = tables[name].where(F.col("trx_date") == F.lit(day))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("trx_date").parquet(f"{out_dir}/{name}"))
+        # the day's own folder, so that a day without rows replaces an earlier extract too
+        rows.drop("trx_date").write.mode("overwrite").parquet(f"{out_dir}/{name}/trx_date={day.isoformat()}")
     for name in REFERENCE_TABLES:
         tables[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
     cols = [f.name for f in SCHEMAS["ledger_entry"].fields]
@@ -71,14 +71,15 @@ def backfill_statements(tables: dict[str, DataFrame], account: str, first: dt.da
     """Statement files for every day from ``first`` to ``last``.
 
     The lines of all days come from one distributed job (each day from its own rows) and are
-    checkpointed; the files are then written ``days_per_job`` days per job.  A day's folder
-    appears only when its write commits, so a restart skips the days already present
-    (``rerun=True`` rewrites them, replacing their files).  Returns (statement_date, section,
+    checkpointed; the files are then written ``days_per_job`` days per job.  A day is complete once
+    its file has its final name, so a restart skips these days and writes the others again
+    (``rerun=True`` rewrites all, replacing their files).  Returns (statement_date, section,
     line) for the whole range."""
     spark = next(iter(tables.values())).sparkSession
     done = set()
     if not rerun:
-        done = {n.split("=", 1)[1] for n in fs.list_children(spark, out_dir) if n.startswith("statement_date=")}
+        done = {n.split("=", 1)[1] for n in fs.list_children(spark, out_dir) if n.startswith("statement_date=")
+                and any(f.startswith(FILE_PREFIX) for f in fs.list_children(spark, f"{out_dir}/{n}"))}
     all_days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     todo = [d for d in all_days if d.isoformat() not in done]
     run = statement.StatementRun(tables, account, statement.days_between(spark, first, last))

@@ -20,16 +20,15 @@ def ingest_feed(txn: DataFrame, out_dir: str) -> DataFrame:
     pruning) to ``<out_dir>/clean`` and the invalid lines with their reason to
     ``<out_dir>/quarantine``; return the cleaned table as written.
 
-    Rows are range-partitioned on (month, customer) before the write: every task writes a
-    similar share into one or two month folders, however large a month is, and a customer's
-    lines sit together in few files."""
+    Lines are range-partitioned on date, time and customer once; copies of a line then meet in one
+    task, and every task writes a similar share into one or two month folders, however many lines a
+    month or a customer has."""
     spark = txn.sparkSession
-    clean = feed.cleaned_feed(txn)
-    (clean.repartitionByRange("transaction_month", "customer_id")
-          .sortWithinPartitions("transaction_month", "customer_id")
+    clean = feed.cleaned_feed(txn.repartitionByRange("transaction_date", "transaction_time", "customer_id"))
+    (clean.sortWithinPartitions("transaction_month", "customer_id")
           .write.mode("overwrite").partitionBy("transaction_month").parquet(f"{out_dir}/clean"))
     feed.quarantined_lines(txn).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/clean").select(*feed.CLEAN_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(f"{out_dir}/clean").select(*feed.CLEAN_COLUMNS)
 
 
 # --- dashboard refresh ----------------------------------------------------------------------

@@ -24,5 +24,5 @@ def refresh_headcounts(roster: DataFrame, out_dir: str) -> DataFrame:
     long = workforce.headcount_long(roster)
     long.repartition("dimension").write.mode("overwrite").partitionBy("dimension") \
         .parquet(f"{out_dir}/headcount")
-    back = roster.sparkSession.read.parquet(f"{out_dir}/headcount")
+    back = roster.sparkSession.read.schema(long.schema).parquet(f"{out_dir}/headcount")
     return back.select("dimension", "value", "gender", "headcount")

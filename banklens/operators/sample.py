@@ -20,11 +20,12 @@ from banklens.operators.quantile import order_statistic
 def exact_uniform_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Exactly ``k = n - floor((1 - fraction) * n)`` rows of ``df``, each equally likely.
 
-    The same seed on the same input files (and split settings) gives the same rows."""
+    A row's random number is a hash of the seed and its values, so the same seed on the same rows
+    gives the same sample, however files are split and tasks are run."""
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
     cols = df.columns
-    keyed = df.withColumn("_u", F.rand(seed)).withColumn("_rid", F.monotonically_increasing_id())
+    keyed = df.withColumn("_u", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *cols), 11) / float(2 ** 53))
 
     def k_of(n: int) -> int:
         return n - math.floor((1.0 - fraction) * n)
@@ -33,6 +34,6 @@ def exact_uniform_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42)
     kv, need = kth.select("value").scalar(), kth.select(F.col("k") - F.col("below")).scalar()
     below = keyed.where(F.col("_u") < kv).select(*cols)
     ties = keyed.where(F.col("_u") == kv)
-    ties = (ties.withColumn("_tr", F.row_number().over(Window.orderBy("_rid")))
+    ties = (ties.withColumn("_tr", F.row_number().over(Window.orderBy(*cols)))
                 .where(F.col("_tr") <= need).select(*cols))
     return below.unionByName(ties)

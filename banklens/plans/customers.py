@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from banklens.functions.parsing import real_date, real_month
 from banklens.operators.quantile import exact_quantile
@@ -198,18 +199,16 @@ def customer_acquisition_cohorts(txn: DataFrame) -> DataFrame:
     """Per acquisition cohort (month of the customer's first real-dated line) and activity month:
     months since acquisition, active customers and their amount.
 
-    The first date comes from an aggregation joined back on customer_id (a hot customer is split
-    by the adaptive skew join), not from a window over all of a customer's lines."""
+    Lines are summed per customer and month first; a customer's first date then comes from these few
+    rows, whatever share of all lines the customer holds."""
     f = (txn.select("customer_id", "transaction_amount", real_date("transaction_date").alias("d"))
             .where(F.col("customer_id").isNotNull() & F.col("d").isNotNull()))
-    first = f.groupBy("customer_id").agg(F.min("d").alias("first_d"))
-    j = f.join(first, "customer_id")
-    cohort, month = F.trunc("first_d", "month"), F.trunc("d", "month")
-    return (j.groupBy(F.date_format(cohort, "yyyy-MM").alias("cohort_month"),
-                      F.date_format(month, "yyyy-MM").alias("month"),
-                      F.months_between(month, cohort).cast("int").alias("months_since_first"))
-             .agg(F.countDistinct("customer_id").alias("customers"),
-                  F.coalesce(F.sum("transaction_amount"), F.lit(0.0)).alias("total_amount")))
+    monthly = f.groupBy("customer_id", F.trunc("d", "month").alias("m")).agg(F.sum("transaction_amount").alias("amount"))
+    cohort = F.min("m").over(Window.partitionBy("customer_id"))
+    return (monthly.withColumn("cohort", cohort)
+             .groupBy(F.date_format("cohort", "yyyy-MM").alias("cohort_month"), F.date_format("m", "yyyy-MM").alias("month"),
+                      F.months_between("m", "cohort").cast("int").alias("months_since_first"))
+             .agg(F.count("*").alias("customers"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount")))
 
 
 CUSTOMER_ACQUISITION_COHORTS_SQL = FEED_CTE + """

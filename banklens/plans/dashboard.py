@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql import types as T
 
 from banklens.functions.parsing import (
@@ -245,10 +246,10 @@ def amount_by_tenure(txn: DataFrame) -> DataFrame:
     """Sum of amounts by whole days since the customer's first dated line."""
     f = (txn.select("customer_id", "transaction_amount", real_date("transaction_date").alias("d"))
             .where(F.col("customer_id").isNotNull() & F.col("d").isNotNull()))
-    # first date per customer by aggregation (partial per task) rather than a window, so a
-    # customer holding a large share of lines is never gathered into one task
-    first = f.groupBy("customer_id").agg(F.min("d").alias("first_d"))
-    return (f.join(first, "customer_id")
+    # one row per customer and day first, so that a customer with a large share of all lines is as
+    # small as its calendar when its rows meet
+    daily = f.groupBy("customer_id", "d").agg(F.sum("transaction_amount").alias("transaction_amount"))
+    return (daily.withColumn("first_d", F.min("d").over(Window.partitionBy("customer_id")))
              .groupBy(F.datediff("d", "first_d").alias("customer_tenure"))
              .agg(_amount_sum().alias("transaction_amount")))
 

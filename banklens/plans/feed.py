@@ -31,8 +31,9 @@ def invalid_reason(date_col: str = "transaction_date", time_col: str = "transact
     return F.when(F.size(reasons) > 0, F.array_join(reasons, ","))
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Cleaned columns of valid lines (repeats not removed): parsed date, month, weekday, hour."""
+def clean_lines(lines: DataFrame, *more: str) -> DataFrame:
+    """Cleaned columns of valid lines (repeats not removed): parsed date, month, weekday, hour; and
+    the columns named in ``more`` as they are."""
     d = real_date("transaction_date")
     return (lines.where(invalid_reason().isNull())
                  .select("transaction_id", "customer_id", "cust_location",
@@ -41,7 +42,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
                          month_text(d).alias("transaction_month"),
                          weekday_num(d).cast("int").alias("day_of_week"),
                          time_hour("transaction_time").alias("transaction_hour"),
-                         "cust_age", "loaded_at"))
+                         "cust_age", "loaded_at", *more))
 
 
 def cleaned_feed(txn: DataFrame) -> DataFrame:

@@ -1,131 +1,20 @@
-"""Reference SQL of the statement and reconciliation jobs, as one chain of common tables over a
-range of days (``days``): context ``ctx``, numbered entries ``g``, file rows ``fr``, ledger
-listing ``ls``, unmatched entries ``um``, exception rows ``ex``, trailer counts ``tc``, closing
-balances ``cb``, file dates ``fd`` and file lines ``lines``.  Used by the tests as an
-independent statement of what the Spark jobs compute for the default account and days."""
+"""Reference SQL for the statement's ledger listing, closing balance and day extract.  The statement
+itself is tested against rows written out by hand."""
 
-from __future__ import annotations
+from banklens.plans.statement import DEFAULT_ACCOUNT, DEFAULT_DAY
 
-import datetime as dt
+_LISTING = f"""
+SELECT e.trx_sn AS sn, e.trans_ser_num, e.trx_unit AS unit, strftime(e.trx_date, '%d %b %Y') AS transactiondate, e.trx_timestamp, e.trx_usr AS userid,
+  e.id_transact AS transactions, e.id_justific AS justification, e.entry_amount AS entryamount,
+  CAST(e.prev_acc_balance + e.entry_amount * if(e.debit_credit_flag = '1', -1, 1) AS DECIMAL(18,2)) AS balance,
+  if(e.debit_credit_flag = '1', 'D', 'C') AS drcr, e.cheque_number AS chequeno,
+  array_to_string(list_transform([e.entry_comments, e.comments1, e.comments2, e.comments3, e.comments4], lambda x: coalesce(x, '')), ' ') AS comments
+FROM profits_account shown JOIN ledger_entry e ON e.fk_deposit_accoacc = shown.dep_acc_number
+WHERE shown.account_number = '{DEFAULT_ACCOUNT}' AND e.trx_date = DATE '{DEFAULT_DAY}'"""
 
-from banklens.plans.statement import DEFAULT_ACCOUNT, DEFAULT_DAY, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
+STATEMENT_ACCOUNT_LEDGER_SQL = _LISTING
 
-_CSV_FIELD = ("CASE WHEN {x} IS NULL THEN '' WHEN regexp_matches({x}, '[,\"\\r\\n]') "
-              "THEN '\"' || replace({x}, '\"', '\"\"') || '\"' ELSE {x} END")
-_COLS = ["head", "crdb", "bank", "account_number", "surname", "statement_date", "prev_balance",
-         "currency_code", "extra"]
+STATEMENT_CLOSING_BALANCE_SQL = f"""
+SELECT arg_max(balance, (trx_timestamp, trans_ser_num)) AS closing_balance FROM ({_LISTING})"""
 
-
-def statement_cte(account: str, first: dt.date, last: dt.date) -> str:
-    fields = ", ".join(_CSV_FIELD.format(x=f"trim({c})") for c in _COLS)
-    return f"""
-WITH days AS (SELECT CAST(unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY)) AS DATE) AS day),
-ctx0 AS (SELECT DISTINCT pa.account_number, pa.dep_acc_number, c0.surname, c.short_descr AS currency_code
-  FROM cp_agreement a JOIN deposit_account d ON d.account_number = a.tp_dep_account_no
-  JOIN currency_code c ON d.fk_currencyid_curr = c.id_currency
-  JOIN profits_account pa ON pa.dep_acc_number = d.account_number AND pa.secondary_acc <> '1'
-  LEFT JOIN bank_customer c0 ON c0.cust_id = pa.cust_id
-  WHERE a.cp_agreement_no IN (61, 10084)),
-ctx AS (SELECT ctx0.*, days.day FROM ctx0 CROSS JOIN days),
-g0 AS (SELECT ctx.day, c.dias_reference_no AS bank_transaction_number, f.fk_deposit_accoacc, f.trans_ser_num,
-    f.entry_ser_num, f.prev_acc_balance, f.reverse_flag, f.value_date,
-    CASE c.cp_agreement_no WHEN 61 THEN 'E' WHEN 10084 THEN 'I' ELSE 'M' END AS narration, f.trx_date,
-    f.debit_credit_flag, f.entry_amount, f.entry_comments, f.cheque_number,
-    nullif(trim(substr(c.orig_ref_no, 4, 26)), '') AS transaction_narration
-  FROM ctx JOIN ledger_entry f ON f.fk_deposit_accoacc = ctx.dep_acc_number AND f.trx_date = ctx.day
-  JOIN trx_recording r ON r.trx_date = f.trx_date AND r.trx_unit = f.trx_unit AND r.trx_usr = f.trx_usr
-    AND r.trx_credit_sn = f.trx_sn
-  JOIN ol_collection c ON c.trx_date = r.trx_date AND c.trx_unit = r.trx_unit AND c.trx_usr = r.trx_usr
-    AND c.trx_usr_sn_gl = r.trx_sn AND c.cp_agreement_no IN (61, 10084)),
-g AS (SELECT row_number() OVER (PARTITION BY day ORDER BY fk_deposit_accoacc, trans_ser_num, entry_ser_num) AS seq_no,
-  count(*) OVER (PARTITION BY day) AS cnt, * FROM g0),
-fr AS (
-  SELECT DISTINCT ctx.day, 'H' AS head, 'CRDB' AS crdb, (SELECT max(bank_name) FROM bank_parameters) AS bank,
-    ctx.account_number, ctx.surname, strftime(ctx.day, '%Y%m%d') AS statement_date,
-    CAST(g.prev_acc_balance AS VARCHAR) AS prev_balance, ctx.currency_code, CAST(NULL AS VARCHAR) AS extra
-  FROM ctx LEFT JOIN g ON g.day = ctx.day AND g.seq_no = 1
-  UNION ALL
-  SELECT DISTINCT day, 'D', bank_transaction_number, entry_comments,
-    CASE WHEN cheque_number <> 0 THEN CAST(cheque_number AS VARCHAR) END,
-    CAST(CAST(round(entry_amount, 0) AS DECIMAL(38,0)) AS VARCHAR),
-    CASE WHEN debit_credit_flag = '1' THEN 'D' ELSE 'C' END, strftime(trx_date, '%Y%m%d'),
-    strftime(value_date, '%Y%m%d'), narration FROM g
-  UNION ALL
-  SELECT DISTINCT ctx.day, 'T', coalesce(CAST(g.cnt AS VARCHAR), '0'),
-    coalesce(CAST(CAST(round(CASE WHEN g.debit_credit_flag = '1' THEN g.prev_acc_balance - g.entry_amount
-      ELSE g.prev_acc_balance + g.entry_amount END, 0) AS DECIMAL(38,0)) AS VARCHAR), '0'),
-    strftime(ctx.day, '%Y%m%d'), NULL, NULL, NULL, NULL, NULL
-  FROM ctx LEFT JOIN g ON g.day = ctx.day AND g.seq_no = g.cnt),
-ls AS (SELECT f.trx_date AS day, f.trx_sn AS sn, f.trans_ser_num, f.trx_unit AS unit,
-    strftime(f.trx_date, '%d %b %Y') AS transactiondate, f.trx_timestamp, f.trx_usr AS userid,
-    f.id_transact AS transactions, f.id_justific AS justification, f.entry_amount AS entryamount,
-    CAST(CASE WHEN f.debit_credit_flag = '1' THEN f.prev_acc_balance - f.entry_amount
-      ELSE f.prev_acc_balance + f.entry_amount END AS DECIMAL(18,2)) AS balance,
-    CASE WHEN f.debit_credit_flag = '1' THEN 'D' ELSE 'C' END AS drcr, f.cheque_number AS chequeno,
-    coalesce(f.entry_comments, '') || ' ' || coalesce(f.comments1, '') || ' ' || coalesce(f.comments2, '') || ' ' ||
-      coalesce(f.comments3, '') || ' ' || coalesce(f.comments4, '') AS comments
-  FROM ledger_entry f JOIN profits_account p ON f.fk_deposit_accoacc = p.dep_acc_number
-  WHERE p.account_number = '{account}' AND f.trx_date BETWEEN DATE '{first}' AND DATE '{last}'),
-um AS (SELECT ls.* EXCLUDE (sn), substr(ls.comments, 1, 14) AS bank FROM ls WHERE NOT EXISTS
-  (SELECT 1 FROM fr WHERE fr.day = ls.day AND fr.bank IS NOT DISTINCT FROM substr(ls.comments, 1, 14))),
-ex AS (SELECT day, 'D' AS head, strftime(trx_timestamp, '%Y%m%d') || CAST(trans_ser_num AS VARCHAR) AS crdb,
-    trim(substr(comments, 1, 14)) AS bank, CAST(NULL AS VARCHAR) AS account_number,
-    CAST(CAST(trunc(entryamount) AS BIGINT) AS VARCHAR) AS surname, drcr AS statement_date,
-    strftime(trx_timestamp, '%Y%m%d') AS prev_balance, strftime(trx_timestamp, '%Y%m%d') AS currency_code,
-    CAST(NULL AS VARCHAR) AS extra FROM um),
-tc AS (SELECT days.day, (SELECT count(*) FROM fr WHERE fr.day = days.day AND head = 'D' AND crdb IS NOT NULL)
-  + (SELECT count(*) FROM ex WHERE ex.day = days.day AND crdb IS NOT NULL) AS trailer_count FROM days),
-cb AS (SELECT days.day, (SELECT arg_max(balance, (trx_timestamp, trans_ser_num, sn)) FROM ls WHERE ls.day = days.day)
-  AS closing_balance FROM days),
-fd AS (SELECT days.day, (SELECT min(strftime(trx_timestamp, '%d%m%Y')) FROM um WHERE um.day = days.day) AS file_date
-  FROM days),
-secs AS (
-  SELECT 1 AS section, * FROM fr WHERE head = 'H'
-  UNION ALL SELECT 2, * FROM fr WHERE head = 'D'
-  UNION ALL SELECT 3, * FROM ex
-  UNION ALL SELECT 4, fr.day, head, CAST(tc.trailer_count AS VARCHAR), CAST(cb.closing_balance AS VARCHAR),
-    account_number, surname, statement_date, prev_balance, currency_code, extra
-  FROM fr JOIN tc ON tc.day = fr.day JOIN cb ON cb.day = fr.day WHERE head = 'T'),
-kept AS (SELECT min(section) AS section, day, {", ".join(_COLS)} FROM secs GROUP BY ALL),
-lines AS (SELECT day, section, regexp_replace(concat_ws(',', {fields}), ',+$', '') AS line FROM kept)
-"""
-
-
-_ONE_DAY = statement_cte(DEFAULT_ACCOUNT, DEFAULT_DAY, DEFAULT_DAY)
-_MONTH = statement_cte(DEFAULT_ACCOUNT, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY)
-
-STATEMENT_ACCOUNT_CONTEXT_SQL = _ONE_DAY + """
-SELECT account_number, dep_acc_number, surname, currency_code, day AS statement_date FROM ctx"""
-STATEMENT_COLLECTION_ENTRIES_SQL = _ONE_DAY + """
-SELECT seq_no, cnt, bank_transaction_number, fk_deposit_accoacc, trans_ser_num, entry_ser_num, prev_acc_balance,
-  reverse_flag, value_date, narration, trx_date, debit_credit_flag, entry_amount, entry_comments, cheque_number,
-  transaction_narration FROM g"""
-STATEMENT_FILE_ROWS_SQL = _ONE_DAY + """
-SELECT head, crdb, bank, account_number, surname, statement_date, prev_balance, currency_code, extra FROM fr"""
-STATEMENT_ACCOUNT_LEDGER_SQL = _ONE_DAY + """
-SELECT * EXCLUDE (day) FROM ls ORDER BY trx_timestamp"""
-UNMATCHED_LEDGER_ENTRIES_SQL = _ONE_DAY + """
-SELECT * EXCLUDE (day) FROM um"""
-EXCEPTION_ROWS_LAYOUT_SQL = _ONE_DAY + """
-SELECT * EXCLUDE (day) FROM ex"""
-STATEMENT_TRAILER_COUNT_SQL = _ONE_DAY + """
-SELECT trailer_count FROM tc"""
-STATEMENT_CLOSING_BALANCE_SQL = _ONE_DAY + """
-SELECT closing_balance FROM cb"""
-STATEMENT_FILE_DATE_SQL = _ONE_DAY + """
-SELECT file_date FROM fd"""
-EOD_STATEMENT_FILE_SQL = _ONE_DAY + """
-SELECT section, line FROM lines"""
-EOD_STATEMENT_BACKFILL_SQL = _MONTH + """
-SELECT day AS statement_date, section, line FROM lines"""
-LEDGER_MULTI_DAY_EXCEPTIONS_SQL = _MONTH + """
-SELECT day AS statement_date, * EXCLUDE (day) FROM um"""
 CORE_BANKING_DAY_EXTRACT_SQL = f"SELECT * FROM ledger_entry WHERE trx_date = DATE '{DEFAULT_DAY}'"
-STATEMENT_RECONCILIATION_SUMMARY_SQL = _MONTH + """
-, a AS (SELECT day, count(*) AS n, sum(entryamount) AS amt FROM ls GROUP BY day)
-, u AS (SELECT day, count(*) AS n, sum(entryamount) AS amt FROM um GROUP BY day)
-, dt AS (SELECT day, count(*) AS n FROM fr WHERE head = 'D' GROUP BY day)
-SELECT days.day AS statement_date, coalesce(a.n, 0) AS ledger_entries, coalesce(a.n, 0) - coalesce(u.n, 0) AS matched_entries,
-  coalesce(u.n, 0) AS unmatched_entries, CAST(coalesce(a.amt, 0) - coalesce(u.amt, 0) AS DECIMAL(18,2)) AS matched_amount,
-  CAST(coalesce(u.amt, 0) AS DECIMAL(18,2)) AS unmatched_amount, coalesce(dt.n, 0) AS statement_details
-FROM days LEFT JOIN a USING (day) LEFT JOIN u USING (day) LEFT JOIN dt USING (day)"""

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from banklens.sources.tables import SCHEMAS
 
 # texts that mean "no value" in exported sheets, compared after trimming, case-insensitive
-NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NAN", "-NaN", "1.#IND", "1.#QNAN",
-               "<NA>", "N/A", "NA", "NULL", "NAN", "None", "n/a", "nan", "null"]
+NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+               "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 # column headings of the transaction export -> feed column
 FEED_HEADINGS = {
@@ -47,13 +47,10 @@ ROSTER_HEADINGS = {
     "Sections": "sections",
 }
 
-_UPPER_TOKENS = sorted({t.upper() for t in NULL_TOKENS})
-
-
 def null_if_token(col: str | Column) -> Column:
-    """Null when the trimmed text is one of the "no value" spellings, else the text unchanged."""
+    """Null when the text is blank or exactly one of the "no value" spellings, else the text unchanged."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.upper(F.trim(c)).isin(_UPPER_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    return F.when((F.trim(c) == "") | c.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
 def strip_column_names(df: DataFrame) -> DataFrame:

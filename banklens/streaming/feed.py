@@ -6,38 +6,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from banklens import fs
 from banklens.functions.parsing import real_date, time_hour
 from banklens.plans import feed
 from banklens.sources.tables import TXN_COLUMNS
 
-# how far behind the newest loaded_at a copy of a line may still arrive
-DEDUP_DELAY = "1 day"
-
-
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=interval or "1 minute")
 
 
+def _append_new_lines(out_dir: str):
+    """Write a micro-batch's valid lines that no earlier batch wrote.  Copies of a line carry the same
+    loaded_at, so only the earlier lines of the batch's own loading days are compared.  Each batch
+    owns a folder, which a replay after a stop overwrites."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        lines = batch.dropDuplicates(TXN_COLUMNS).withColumn("line_hash", F.xxhash64(*TXN_COLUMNS))
+        fresh = feed.clean_lines(lines, "line_hash").withColumn("loaded_day", F.to_date("loaded_at")).persist()
+        if fs.exists(spark, out_dir) and batch_id > 0:
+            days = [r[0] for r in fresh.select("loaded_day").distinct().collect()]  # bounded by the calendar
+            schema = fresh.withColumn("batch", F.lit(0).cast("long")).schema
+            before = spark.read.schema(schema).parquet(out_dir).where((F.col("batch") < batch_id) & F.col("loaded_day").isin(days))
+            rows = fresh.join(before.select("loaded_at", "line_hash"), ["loaded_at", "line_hash"], "left_anti")
+        else:
+            rows = fresh
+        rows.write.mode("overwrite").partitionBy("loaded_day").parquet(f"{out_dir}/batch={batch_id}")
+        fresh.unpersist()
+    return write
+
+
 def start_feed_ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str, *, available_now: bool = False,
-                      interval: str | None = None, dedup_delay: str = DEDUP_DELAY) -> list[StreamingQuery]:
+                      interval: str | None = None) -> list[StreamingQuery]:
     """Start two streaming queries over the arriving feed ``lines`` (a streaming DataFrame with
     the nine feed columns):
 
-    * clean: exact repeats dropped (copies carry the same loaded_at, so a watermark on it bounds
-      the de-duplication state), valid lines cleaned as in the batch ingest, appended to
-      ``<out_dir>/clean`` by the exactly-once file sink;
+    * clean: exact repeats dropped, however late they or other lines arrive; valid lines cleaned as in
+      the batch ingest, in ``<out_dir>/clean``, with the columns batch, loaded_day and line_hash;
     * quarantine: invalid lines with their reason, appended to ``<out_dir>/quarantine``.
 
     Each query has its own checkpoint under ``checkpoint_dir``."""
-    # watermarks need a time-zone-aware timestamp; the cast keeps the instant in the session zone
-    keyed = lines.withColumn("_loaded_ts", F.col("loaded_at").cast("timestamp"))
-    unique = keyed.withWatermark("_loaded_ts", dedup_delay).dropDuplicates([*TXN_COLUMNS, "_loaded_ts"])
-    clean = feed.clean_lines(unique.drop("_loaded_ts"))
-    q1 = _trigger(clean.writeStream.format("parquet").outputMode("append")
-                       .option("checkpointLocation", f"{checkpoint_dir}/clean")
-                       .option("path", f"{out_dir}/clean"), available_now, interval).start()
+    q1 = _trigger(lines.writeStream.foreachBatch(_append_new_lines(f"{out_dir}/clean"))
+                       .option("checkpointLocation", f"{checkpoint_dir}/clean"), available_now, interval).start()
     bad = feed.quarantined_lines(lines)
     q2 = _trigger(bad.writeStream.format("parquet").outputMode("append")
                      .option("checkpointLocation", f"{checkpoint_dir}/quarantine")

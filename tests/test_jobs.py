@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from banklens import fs, runs
 from banklens.jobs import core_banking, feed as feed_jobs, staff
-from banklens.plans import feed, statement_sql
+from banklens.plans import feed
 from banklens.sources.tables import read_table, read_tables
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -78,9 +78,15 @@ def test_backfill_resumes_and_reruns(spark, data_root, scratch):
     assert os.path.getmtime(f"{scratch}/statement_date=2024-11-02") == stamp   # skipped, not rebuilt
     folders = sorted(n for n in os.listdir(scratch) if n.startswith("statement_date="))
     assert len(folders) == 6
-    sql = statement_sql.statement_cte(runs.STATEMENT_ACCOUNT, first, last) + \
-        " SELECT day AS statement_date, section, line FROM lines"
-    assert_same_rows(rows_of_spark(lines), rows_of_duck(duck(d), sql))
+    for day in (first, last):
+        alone = core_banking.write_statement_file(tables, runs.STATEMENT_ACCOUNT, day, f"{scratch}/alone")
+        assert sorted(lines.where(F.col("statement_date") == day).select("section", "line").collect()) == sorted(alone.collect())
+    # a stop before the final name: the day is written again
+    folder = f"{scratch}/statement_date=2024-11-05"
+    named = next(n for n in os.listdir(folder) if n.endswith(".csv"))
+    os.rename(f"{folder}/{named}", f"{folder}/part-0")
+    core_banking.backfill_statements(tables, runs.STATEMENT_ACCOUNT, dt.date(2024, 11, 5), dt.date(2024, 11, 5), scratch)
+    assert [n for n in os.listdir(folder) if not n.startswith((".", "_"))] == [named]
     core_banking.backfill_statements(tables, runs.STATEMENT_ACCOUNT, first, first, scratch, rerun=True)
     assert len([n for n in os.listdir(f"{scratch}/statement_date=2024-11-01") if n.endswith(".csv")]) == 1
 

@@ -141,3 +141,9 @@ def test_approx_quantile_rank_bound(spark, q):
     m = len(s)
     ranks = [i + 1 for i, v in enumerate(s) if v == got]
     assert ranks and min(abs(r - q * m) for r in ranks) <= 0.001 * m + 1
+
+
+def test_sample_does_not_depend_on_partitions(spark):
+    rows = spark.range(5000).selectExpr("id", "id % 7 as k")
+    some = [sorted(exact_uniform_sample(rows.repartition(n), 0.01, seed=3).collect()) for n in (1, 3, 8)]
+    assert some[0] == some[1] == some[2] and len(some[0]) == 50

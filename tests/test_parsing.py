@@ -97,3 +97,8 @@ def test_quarantine_reasons(spark):
     assert got == {"B": "bad_date", "C": "bad_time", "D": "bad_date,bad_time"}
     clean = clean_lines(df).collect()
     assert [(r.transaction_id, r.transaction_hour, r.day_of_week) for r in clean] == [("A", 9, 4)]
+
+
+def test_text_with_a_final_line_break_is_no_date_or_time(spark):
+    df = spark.createDataFrame([("2024-05-01\n", "09:00:00\n"), ("2024-05-01", "09:00:00")], "d string, t string")
+    assert [tuple(r) for r in df.select(real_date("d").isNotNull(), valid_time("t")).collect()] == [(False, False), (True, True)]

@@ -33,7 +33,6 @@ CASES = {
     "headline_numbers": customers.HEADLINE_NUMBERS_SQL,
     "customer_monthly_activity": customers.CUSTOMER_MONTHLY_ACTIVITY_SQL,
     "customer_acquisition_cohorts": customers.CUSTOMER_ACQUISITION_COHORTS_SQL,
-    "statement_reconciliation_summary": statement_sql.STATEMENT_RECONCILIATION_SUMMARY_SQL,
     "approx_top_locations": approx.APPROX_TOP_LOCATIONS_SQL,
     "txn_quality_report": feed.TXN_QUALITY_REPORT_SQL,
     "txn_duplicate_lines": feed.TXN_DUPLICATE_LINES_SQL,
@@ -53,18 +52,8 @@ CASES = {
     "staff_count_region_gender": workforce.STAFF_COUNT_REGION_GENDER_SQL,
     "staff_retirement_report": workforce.STAFF_RETIREMENT_REPORT_SQL,
     "staff_roster_filled": workforce.STAFF_ROSTER_FILLED_SQL,
-    "statement_account_context": statement_sql.STATEMENT_ACCOUNT_CONTEXT_SQL,
-    "statement_collection_entries": statement_sql.STATEMENT_COLLECTION_ENTRIES_SQL,
-    "statement_file_rows": statement_sql.STATEMENT_FILE_ROWS_SQL,
     "statement_account_ledger": statement_sql.STATEMENT_ACCOUNT_LEDGER_SQL,
-    "unmatched_ledger_entries": statement_sql.UNMATCHED_LEDGER_ENTRIES_SQL,
-    "exception_rows_layout": statement_sql.EXCEPTION_ROWS_LAYOUT_SQL,
-    "statement_trailer_count": statement_sql.STATEMENT_TRAILER_COUNT_SQL,
     "statement_closing_balance": statement_sql.STATEMENT_CLOSING_BALANCE_SQL,
-    "statement_file_date": statement_sql.STATEMENT_FILE_DATE_SQL,
-    "eod_statement_file": statement_sql.EOD_STATEMENT_FILE_SQL,
-    "eod_statement_backfill": statement_sql.EOD_STATEMENT_BACKFILL_SQL,
-    "ledger_multi_day_exceptions": statement_sql.LEDGER_MULTI_DAY_EXCEPTIONS_SQL,
     "core_banking_day_extract": statement_sql.CORE_BANKING_DAY_EXTRACT_SQL,
     "ledger_balance_chain_breaks": ledger.LEDGER_BALANCE_CHAIN_BREAKS_SQL,
     "account_daily_closing_balance": ledger.ACCOUNT_DAILY_CLOSING_BALANCE_SQL,

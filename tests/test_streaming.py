@@ -54,6 +54,12 @@ def test_feed_stream_ingest_and_hourly_counts(spark, tmp_path):
                  for r in spark.read.parquet(counts).collect())
     # every line counts, the copy included; the impossible date does not
     assert got == [("2024-05-01", 9, 2), ("2024-05-01", 10, 2), ("2024-05-02", 23, 1)]
+    # a line loaded nine days before the newest one is kept, another copy of an old line is not
+    late = ("T9", *FEED_1[0][1:-1], FEED_1[0][-1] - dt.timedelta(days=9))
+    _add_file(spark, [late, FEED_1[0]], "bank_txn", src, "f9")
+    for q in feed_stream.start_feed_ingest(_stream(spark, "bank_txn", src), out, ck, available_now=True):
+        q.awaitTermination()
+    assert sorted(r.transaction_id for r in spark.read.parquet(f"{out}/clean").collect()) == ["T1", "T2", "T3", "T5", "T9"]
 
 
 def _entry(acc, ser, day, hour, prev, amt, flag):
