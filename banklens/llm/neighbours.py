@@ -26,7 +26,10 @@ from banklens.llm.tables import materialize
 
 #: Vectors that the trees are fitted on; a larger table has its leaves split into blocks.
 SAMPLE = 100_000
-TREES, LEAF, VISITS = 8, 128, 60
+TREES, VISITS = 8, 90
+#: Leaves hold this share of the sample at most, so that the visits reach the same share of all
+#: vectors, and with it about the same recall, at every size.
+LEAF_SHARE, LEAF_LEAST = 1 / 48, 64
 
 
 @dataclass
@@ -47,7 +50,7 @@ class Tree:
         return -at - 1
 
 
-def grow_tree(vectors: np.ndarray, rng: np.random.Generator, leaf: int = LEAF) -> Tree:
+def grow_tree(vectors: np.ndarray, rng: np.random.Generator, leaf: int) -> Tree:
     """Split at the median of the projection on the difference of two random members."""
     directions, thresholds, children, leaves = [], [], [], 0
     stack = [(np.arange(len(vectors)), -1, 0)]
@@ -159,7 +162,7 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, count: int = 20, vis
     sample = nodes.orderBy("node").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks() if total else None
     fitted = _level(_matrix(sample), longest) if total else np.zeros((0, 2))
     rng = np.random.default_rng(seed)
-    forest = [grow_tree(fitted, rng) for _ in range(TREES)]
+    forest = [grow_tree(fitted, rng, max(LEAF_LEAST, int(len(fitted) * LEAF_SHARE))) for _ in range(TREES)]
 
     kind = "leaf long, part long, node long, vector array<double>"
     asked = usable.where(F.pmod("vec_id", F.lit(every)) == 0).select("vec_id", "node")
