@@ -96,8 +96,8 @@ UNION ALL SELECT 'TOTAL', CAST(coalesce(sum(no_of_employees), 0) AS BIGINT), avg
 
 def roster_ingest_split(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, quarantined): rows whose emp_number is present and unique, and the others with
-    a reason.  Key counts come from an aggregation joined back (AQE splits a hot key in the
-    join), never from a window that would put all copies of one number into one task."""
+    a reason.  Key counts come from an aggregation joined back; all copies of one number meet in
+    one task, which the small roster allows."""
     counts = (roster.where(F.col("emp_number").isNotNull()).groupBy("emp_number")
                     .agg(F.count(F.lit(1)).alias("_copies")))
     tagged = roster.join(counts, "emp_number", "left")
