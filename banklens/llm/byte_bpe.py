@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import sys
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +26,7 @@ from banklens.llm.words import blocks
 #: Splits a text into the pieces that are encoded on their own.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces encoded by one query, and encoded pieces that a task remembers.
+#: Pieces encoded by one query, and encoded pieces that a worker process remembers.
 BATCH_PIECES, KNOWN_PIECES = 50_000, 1_000_000
 
 # state: the tokens of all pieces; pos is unique over the batch, next is the pos of the following
@@ -63,7 +66,7 @@ class Codec:
         a, b, merged = (pa.array(x, pa.int32()) for x in zip(*merges)) if merges else [pa.array([], pa.int32())] * 3
         self._table("merges", {"a": a, "b": b, "merged": merged.cast(pa.int64())})
         self._table("vocabulary", {"id": pa.array(self.ranks.values(), pa.int32()), "hex": pa.array([t.hex() for t in self.ranks])})
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit integers
 
     def _table(self, name: str, columns: dict) -> None:
         given = pa.table(columns)  # DuckDB reads it by this name
@@ -76,7 +79,7 @@ class Codec:
         for piece in pieces:
             raw = piece.encode()
             if (rank := self.ranks.get(raw)) is not None:
-                self.known[piece] = [rank]
+                self.known[piece] = rank.to_bytes(4, sys.byteorder)
             else:
                 rest.append((piece, raw))
         for at in range(0, len(rest), BATCH_PIECES):
@@ -89,8 +92,11 @@ class Codec:
                 "piece": pa.array(np.repeat(np.arange(len(part), dtype=np.int32), sizes)),
                 "pos": pa.array(np.arange(ends[-1])), "next": pa.array(following),
                 "token": pa.array(self.single[np.frombuffer(b"".join(raw for _, raw in part), np.uint8)].astype(np.int64))})
-            found = self.db.sql(_ENCODE).to_arrow_table().to_pydict()
-            self.known.update((part[i][0], ids) for i, ids in zip(found["piece"], found["ids"]))
+            found = self.db.sql(_ENCODE).to_arrow_table()
+            ids = found["ids"].combine_chunks()
+            raw = ids.flatten().cast(pa.int32()).to_numpy().tobytes()
+            cuts = (np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())]) * 4).tolist()
+            self.known.update((part[i][0], raw[a:b]) for i, a, b in zip(found["piece"].to_pylist(), cuts, cuts[1:]))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [regex.findall(PIECES, text) for text in texts]
@@ -98,7 +104,7 @@ class Codec:
         if len(self.known) + len(distinct) > KNOWN_PIECES:
             self.known.clear()
         self._learn([p for p in distinct if p not in self.known])
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), np.int32) for pieces in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in split]
 
     def decode(self, encoded: list[np.ndarray]) -> list[bytes]:
         sizes = np.array([len(ids) for ids in encoded], dtype=np.int64)
@@ -112,17 +118,24 @@ class Codec:
         return out
 
 
+@lru_cache(maxsize=1)
+def _codec(ranks: bytes) -> Codec:
+    """One codec for all tasks of a worker process, so that common pieces are encoded once."""
+    return Codec(ranks)
+
+
 def _round_trip(ranks: bytes):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(ranks)
+        codec = _codec(ranks)
         for block in blocks(batches, target=1 << 22):
             encoded = codec.encode([t or "" for t in block.column("text").to_pylist()])
             decoded = codec.decode(encoded)
             digest = lambda x: hashlib.sha256(x).hexdigest()
+            ids = pa.array(encoded, pa.list_(pa.int32()))
+            listed = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, ids.values.cast(pa.string())), ",")
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array([len(x) for x in encoded], pa.int64()),
-                 pa.array([digest(",".join(map(str, x.tolist())).encode()) for x in encoded]),
-                 pa.array([digest(x) for x in decoded]), pa.array(encoded, pa.list_(pa.int32()))],
+                 pa.array([digest(x.as_buffer()) for x in listed]), pa.array([digest(x) for x in decoded]), ids],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
     return emit
 
