@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +32,9 @@ def ingest_feed(txn: DataFrame, out_dir: str) -> DataFrame:
 
 # --- dashboard refresh ----------------------------------------------------------------------
 
-def dashboard_datasets(txn: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
-    """Every chart-ready dataset of the transaction dashboard, by name."""
+def dashboard_datasets(txn: DataFrame, cells: DataFrame) -> dict[str, DataFrame]:
+    """Every chart-ready dataset of the transaction dashboard, by name; ``cells`` from
+    ``dashboard.balance_change_cells``."""
     stats = customers.customer_value_stats(txn)
     wide = dashboard.monthly_revenue_wide(txn)
     out = {
@@ -44,9 +44,9 @@ def dashboard_datasets(txn: DataFrame, changes: DataFrame) -> dict[str, DataFram
         "weekday_counts_top_locations": dashboard.weekday_counts_top_locations(txn),
         "hourly_counts_top_locations": dashboard.hourly_counts_top_locations(txn),
         "hourly_counts_all": dashboard.hourly_counts_all(txn),
-        "peak_hour_balance_change": dashboard.peak_hour_balance_change(changes),
-        "weekday_balance_change": dashboard.weekday_balance_change(changes),
-        "hour_weekday_balance_change": dashboard.hour_weekday_balance_change(changes),
+        "peak_hour_balance_change": dashboard.peak_hour_balance_change(cells),
+        "weekday_balance_change": dashboard.weekday_balance_change(cells),
+        "hour_weekday_balance_change": dashboard.hour_weekday_balance_change(cells),
         "top_customers_by_clv": customers.top_customers_by_clv(stats),
         "high_value_txn_monthly": customers.high_value_txn_monthly(txn),
         "high_value_segment_share": customers.high_value_segment_share(stats),
@@ -69,15 +69,15 @@ def refresh_dashboard(txn: DataFrame, out_dir: str, parallel_jobs: int = 4) -> D
     """Recompute all dashboard datasets from the whole feed and write each to
     ``<out_dir>/<name>``.  Returns (dataset, rows, path), counted from the written tables.
 
-    The balance-change sequence (the costliest step, shared by three datasets) is persisted
-    once with spill to disk; the other datasets scan only the columns they need.  The writes
+    The balance changes (the costliest step, shared by three datasets) are summed per hour and
+    weekday once, and only these few sums are stored; the other datasets scan only the columns they
+    need.  The writes
     are independent Spark jobs submitted from ``parallel_jobs`` threads, so small datasets do
     not leave the cluster idle while a large one runs."""
     from concurrent.futures import ThreadPoolExecutor
 
     spark = txn.sparkSession
-    changes = dashboard.with_balance_change(txn).select(
-        "txn_hour", "txn_weekday", "account_balance_change").persist(StorageLevel.MEMORY_AND_DISK)
+    cells = dashboard.balance_change_cells(txn).checkpoint(eager=True)
 
     def write(item):
         name, df = item
@@ -88,11 +88,8 @@ def refresh_dashboard(txn: DataFrame, out_dir: str, parallel_jobs: int = 4) -> D
         df.write.mode("overwrite").parquet(path)
         return name, path
 
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-            written = list(pool.map(write, dashboard_datasets(txn, changes).items()))
-    finally:
-        changes.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        written = list(pool.map(write, dashboard_datasets(txn, cells).items()))
     counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(name).alias("dataset"), "rows", F.lit(path).alias("path"))
               for name, path in written]

@@ -171,11 +171,21 @@ SELECT transaction_id, customer_id, transaction_date, transaction_time, cust_acc
 """
 
 
-def peak_hour_balance_change(changes: DataFrame, hours: tuple[int, int] = PEAK_HOURS) -> DataFrame:
-    """Mean change per hour within the peak hours; ``changes`` from ``with_balance_change``."""
-    return (changes.where(F.col("txn_hour").between(*hours))
-                   .groupBy(F.col("txn_hour").alias("hour"))
-                   .agg(F.avg("account_balance_change").alias("account_balance_change")))
+def balance_change_cells(txn: DataFrame) -> DataFrame:
+    """Lines and summed balance change per hour and weekday (null where a line has none): a few
+    hundred rows that the three means below share."""
+    return (with_balance_change(txn).groupBy("txn_hour", "txn_weekday")
+            .agg(F.sum("account_balance_change").alias("total_change"), F.count(F.lit(1)).alias("lines")))
+
+
+def _mean_change():
+    return (F.sum("total_change") / F.sum("lines")).alias("account_balance_change")
+
+
+def peak_hour_balance_change(cells: DataFrame, hours: tuple[int, int] = PEAK_HOURS) -> DataFrame:
+    """Mean change per hour within the peak hours; ``cells`` from ``balance_change_cells``."""
+    return (cells.where(F.col("txn_hour").between(*hours))
+                 .groupBy(F.col("txn_hour").alias("hour")).agg(_mean_change()))
 
 
 PEAK_HOUR_BALANCE_CHANGE_SQL = BALANCE_CTE + """
@@ -183,12 +193,11 @@ SELECT h AS hour, avg(chg) AS account_balance_change FROM b WHERE h BETWEEN 9 AN
 """
 
 
-def weekday_balance_change(changes: DataFrame) -> DataFrame:
-    return (changes.where(F.col("txn_weekday").isNotNull())
-                   .groupBy(F.col("txn_weekday").cast("int").alias("day_of_week_num"))
-                   .agg(F.avg("account_balance_change").alias("account_balance_change"))
-                   .select("day_of_week_num", day_name("day_of_week_num").alias("day_of_week"),
-                           "account_balance_change"))
+def weekday_balance_change(cells: DataFrame) -> DataFrame:
+    return (cells.where(F.col("txn_weekday").isNotNull())
+                 .groupBy(F.col("txn_weekday").cast("int").alias("day_of_week_num")).agg(_mean_change())
+                 .select("day_of_week_num", day_name("day_of_week_num").alias("day_of_week"),
+                         "account_balance_change"))
 
 
 WEEKDAY_BALANCE_CHANGE_SQL = BALANCE_CTE + """
@@ -197,13 +206,11 @@ FROM b WHERE wd IS NOT NULL GROUP BY wd
 """
 
 
-def hour_weekday_balance_change(changes: DataFrame) -> DataFrame:
-    return (changes.where(F.col("txn_hour").isNotNull() & F.col("txn_weekday").isNotNull())
-                   .groupBy(F.col("txn_hour").alias("hour"),
-                            F.col("txn_weekday").cast("int").alias("day_of_week_num"))
-                   .agg(F.avg("account_balance_change").alias("account_balance_change"))
-                   .select("hour", "day_of_week_num", day_name("day_of_week_num").alias("day_of_week"),
-                           "account_balance_change"))
+def hour_weekday_balance_change(cells: DataFrame) -> DataFrame:
+    return (cells.where(F.col("txn_hour").isNotNull() & F.col("txn_weekday").isNotNull())
+                 .select(F.col("txn_hour").alias("hour"), F.col("txn_weekday").cast("int").alias("day_of_week_num"),
+                         day_name(F.col("txn_weekday").cast("int")).alias("day_of_week"),
+                         (F.col("total_change") / F.col("lines")).alias("account_balance_change")))
 
 
 HOUR_WEEKDAY_BALANCE_CHANGE_SQL = BALANCE_CTE + """

@@ -60,15 +60,15 @@ def txn_balance_change(spark, tables_dir):
 
 
 def peak_hour_balance_change(spark, tables_dir):
-    return dashboard.peak_hour_balance_change(dashboard.with_balance_change(_txn(spark, tables_dir)))
+    return dashboard.peak_hour_balance_change(dashboard.balance_change_cells(_txn(spark, tables_dir)))
 
 
 def weekday_balance_change(spark, tables_dir):
-    return dashboard.weekday_balance_change(dashboard.with_balance_change(_txn(spark, tables_dir)))
+    return dashboard.weekday_balance_change(dashboard.balance_change_cells(_txn(spark, tables_dir)))
 
 
 def hour_weekday_balance_change(spark, tables_dir):
-    return dashboard.hour_weekday_balance_change(dashboard.with_balance_change(_txn(spark, tables_dir)))
+    return dashboard.hour_weekday_balance_change(dashboard.balance_change_cells(_txn(spark, tables_dir)))
 
 
 def monthly_revenue_wide(spark, tables_dir):

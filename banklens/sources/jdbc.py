@@ -7,6 +7,8 @@ map: the URL, user and password come from the caller (never from code).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from banklens.sources.tables import SCHEMAS
@@ -16,18 +18,29 @@ def jdbc_options(url: str, table: str, *, user: str | None = None, password: str
                  partition_column: str | None = None, lower_bound: int | None = None,
                  upper_bound: int | None = None, num_partitions: int | None = None,
                  fetch_size: int = 10_000, driver: str | None = None,
-                 query: str | None = None) -> dict[str, str]:
+                 query: str | None = None, day_column: str | None = None,
+                 day: dt.date | None = None) -> dict[str, str]:
     """Options for ``spark.read.format('jdbc')``.
 
     A ``partition_column`` with bounds splits the read into ``num_partitions`` parallel range
     queries; without it the whole table comes through one connection, which does not scale.
     ``query`` reads a sub-select instead of a table (it cannot be combined with partitioning).
+    ``day_column`` and ``day`` leave the choice of one day's rows to the database, so that a day's
+    extract does not pull the whole table; this works with a partitioned read too.
     """
     opts: dict[str, str] = {"url": url, "fetchsize": str(fetch_size)}
     if query is not None:
         if partition_column:
             raise ValueError("a query source cannot be range-partitioned; use a table")
+        if day is not None:
+            raise ValueError("a query source names its own day; use a table")
         opts["query"] = query
+    elif day is not None:
+        if day_column is None:
+            raise ValueError("a day needs its day_column")
+        following = day + dt.timedelta(days=1)
+        opts["dbtable"] = (f"(SELECT * FROM {table} WHERE {day_column} >= DATE '{day:%Y-%m-%d}' "
+                           f"AND {day_column} < DATE '{following:%Y-%m-%d}') day_rows")
     else:
         opts["dbtable"] = table
     if user is not None:

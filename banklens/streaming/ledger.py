@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,26 +12,27 @@ from banklens.functions.text import balance_after
 KEY = ["fk_deposit_accoacc", "trx_date"]
 
 
-def upsert_by_day(updates: DataFrame, table_dir: str) -> None:
-    """Replace the rows of ``updates`` (by account and day) in the day-partitioned table.
-
-    Only the touched day partitions are read and rewritten (dynamic partition overwrite); the
-    merged rows are checkpointed first so that the write does not read what it overwrites."""
-    spark = updates.sparkSession
-    updates = updates.checkpoint(eager=True)
-    # dynamic partition overwrite writes no _SUCCESS marker: look for day folders instead
-    if any(n.startswith("trx_date=") for n in fs.list_children(spark, table_dir)):
-        # the revised days of one micro-batch: a short list, used as a literal partition filter
-        days = [r[0] for r in updates.select("trx_date").distinct().collect()]
-        old = spark.read.parquet(table_dir).where(F.col("trx_date").isin(days))
-        kept = old.join(updates.select(*KEY), KEY, "left_anti").select(*updates.columns)
-        merged = kept.unionByName(updates).checkpoint(eager=True)
-    else:
-        merged = updates
+REVISIONS = "fk_deposit_accoacc bigint, entries bigint, closing_balance decimal(18,2), batch bigint, trx_date date"
+
+
+def write_revisions(revised: DataFrame, table_dir: str, batch: int) -> None:
+    """Write the revised rows of one micro-batch to a folder of its own.
+
+    No other batch's files are touched, so a stop at any point loses nothing: the restarted query
+    replays the batch and replaces just this folder."""
     # range partitions on (day, account): a day with many accounts is written by several tasks
-    (merged.repartitionByRange("trx_date", "fk_deposit_accoacc")
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("trx_date").parquet(table_dir))
+    (revised.repartitionByRange("trx_date", "fk_deposit_accoacc")
+            .write.mode("overwrite").partitionBy("trx_date").parquet(f"{table_dir}/batch={batch}"))
+
+
+def daily_balances(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current row of every account and day: the revision that has seen most entries.  Filters on
+    ``trx_date`` prune folders.  A table that no batch has reached yet is empty."""
+    if not any(n.startswith("batch=") for n in fs.list_children(spark, table_dir)):
+        return spark.createDataFrame([], REVISIONS).select(*KEY, "entries", "closing_balance")
+    return (spark.read.schema(REVISIONS).parquet(table_dir).groupBy(*KEY)
+                 .agg(F.max_by("closing_balance", "entries").alias("closing_balance"), F.max("entries").alias("entries"))
+                 .select(*KEY, "entries", "closing_balance"))
 
 
 def start_daily_balances(entries: DataFrame, out_dir: str, checkpoint_dir: str, *,
@@ -39,8 +40,8 @@ def start_daily_balances(entries: DataFrame, out_dir: str, checkpoint_dir: str,
     """Stream of ledger entries -> (account, day, entries, closing balance), where the closing
     balance is the balance after posting of the day's last entry by (trx_timestamp,
     trans_ser_num, entry_ser_num).  Entries may arrive in any order: the aggregation state keeps
-    the running last entry per account and day, and every micro-batch upserts the revised days
-    with their absolute values (idempotent when a batch is replayed after a restart)."""
+    the running last entry per account and day, and every micro-batch adds the revised rows with
+    their absolute values.  Read the table with ``daily_balances``."""
     after = balance_after("prev_acc_balance", "entry_amount", "debit_credit_flag")
     agg = (entries.groupBy(*KEY)
                   .agg(F.count(F.lit(1)).alias("entries"),
@@ -48,8 +49,8 @@ def start_daily_balances(entries: DataFrame, out_dir: str, checkpoint_dir: str,
                                       after.alias("b"))).alias("_last"))
                   .select(*KEY, "entries", F.col("_last.b").alias("closing_balance")))
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        upsert_by_day(batch, out_dir)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_revisions(batch, out_dir, batch_id)
 
     return (agg.writeStream.outputMode("update").foreachBatch(write)
                .option("checkpointLocation", checkpoint_dir)

@@ -57,3 +57,11 @@ def test_jdbc_options_partitioned_read():
     o = jdbc_options("jdbc:example://db", "LEDGER", partition_column="TRX_SN", lower_bound=1,
                      upper_bound=1000, num_partitions=8)
     assert o["dbtable"] == "LEDGER" and o["numPartitions"] == "8" and o["partitionColumn"] == "TRX_SN"
+
+
+def test_jdbc_options_of_one_day():
+    o = jdbc_options("jdbc:example://db", "LEDGER", day_column="TRX_DATE", day=dt.date(2024, 11, 30),
+                     partition_column="TRX_SN", lower_bound=1, upper_bound=1000, num_partitions=8)
+    assert o["dbtable"] == ("(SELECT * FROM LEDGER WHERE TRX_DATE >= DATE '2024-11-30' "
+                            "AND TRX_DATE < DATE '2024-12-01') day_rows")
+    assert o["numPartitions"] == "8"

@@ -76,7 +76,20 @@ def test_daily_balances_revise_a_day_when_a_late_entry_arrives(spark, tmp_path):
         _add_file(spark, rows, "ledger_entry", src, f"f{i}")
         ledger_stream.start_daily_balances(_stream(spark, "ledger_entry", src), out, ck,
                                            available_now=True).awaitTermination()
-    got = sorted((r.fk_deposit_accoacc, r.trx_date.isoformat(), r.entries, r.closing_balance)
-                 for r in spark.read.parquet(out).collect())
-    assert got == [(7, "2024-05-01", 2, Decimal("109.00")), (7, "2024-05-02", 1, Decimal("105.00")),
-                   (8, "2024-05-02", 1, Decimal("3.00"))]
+
+    def stored():
+        return sorted((r.fk_deposit_accoacc, r.trx_date.isoformat(), r.entries, r.closing_balance)
+                      for r in ledger_stream.daily_balances(spark, out).collect())
+    want = [(7, "2024-05-01", 2, Decimal("109.00")), (7, "2024-05-02", 1, Decimal("105.00")),
+            (8, "2024-05-02", 1, Decimal("3.00"))]
+    assert stored() == want
+    # a stop while the last batch was written: its folder is incomplete and it was not committed
+    last = max(int(n.split("=")[1]) for n in os.listdir(out) if n.startswith("batch="))
+    os.rename(os.path.join(out, f"batch={last}"), str(tmp_path / "lost"))
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(ck, "commits", name)):
+            os.rename(os.path.join(ck, "commits", name), str(tmp_path / name))
+    assert (7, "2024-05-02", 1, Decimal("105.00")) in stored()
+    ledger_stream.start_daily_balances(_stream(spark, "ledger_entry", src), out, ck,
+                                       available_now=True).awaitTermination()
+    assert stored() == want
