@@ -9,26 +9,21 @@ from banklens.llm.tables import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Smallest reachable node of every node in ``links`` (columns a, b: long).
+    """Smallest reachable node of every node in ``links`` (columns a, b: long), a written table.
 
     Returns node and component.  Every round links each node's neighbours to the smallest of
     them (large-star), then each node's smaller neighbours to their smallest (small-star), until
-    the links no longer change; the number of rounds grows with the logarithm of the graph.
-    No links give no rows."""
-    pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    pairs = materialize(pairs, "components")
-    before = None
+    each node has only its component's smallest node as neighbour; the number of rounds grows with
+    the logarithm of the graph.  No links give no rows."""
+    pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
     while True:
-        state = pairs.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.lit(0))).first()
-        if state == before:
-            return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                pairs.select("b", "b").distinct())
-        before = state
         both = pairs.union(pairs.select("b", "a"))
-        # written out, so that the join can split a node with very many neighbours
-        low = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "components")
-        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        large = materialize(large, "components")
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(low).where("a != b").distinct()
-        pairs = materialize(small, "components")
+        # the smallest of each node are written out, so that the joins can split a node with very many neighbours
+        low = materialize(both.groupBy("a").agg(
+            F.least(F.min("b"), F.col("a")).alias("low"), F.max("b").alias("high")), "components")
+        if not low.agg(F.count_if((F.col("low") < F.col("a")) & (F.col("low") < F.col("high")))).first()[0]:
+            return low.select(F.col("a").alias("node"), F.col("low").alias("component"))
+        large = materialize(both.where("b > a").join(low.select("a", "low"), "a").select(
+            F.col("b").alias("a"), F.col("low").alias("b")), "components")
+        low = materialize(large.groupBy("a").agg(F.min("b").alias("low")), "components")
+        pairs = materialize(large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").union(low), "components")

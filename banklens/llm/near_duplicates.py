@@ -79,17 +79,21 @@ def mix_light(hashes: np.ndarray, seed: np.uint64) -> np.ndarray:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         hashes, doc = _shingles(find_words(block.column("text"), WHITE, lower=True))
-        cuts = np.searchsorted(doc, np.arange(block.num_rows + 1))
+        cuts = np.searchsorted(doc, np.arange(block.num_rows + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [block.column("node"), pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["node", "shingles"])
+            [block.column("node"), pa.ListArray.from_arrays(pa.array(cuts), pa.array(hashes.view(np.int64)))], ["node", "shingles"])
+
+
+def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
+    values, cuts = column.values.to_numpy(), column.offsets.to_numpy()
+    return (values[a:b] for a, b in zip(cuts, cuts[1:]))
 
 
 def _confirm(percent: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for a, b in zip(batch.column("a_set"), batch.column("b_set")):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            for a, b in zip(_lists(batch.column("a_set")), _lists(batch.column("b_set"))):
                 both = np.concatenate([a, b])
                 both.sort(kind="stable")
                 shared = int(np.count_nonzero(both[1:] == both[:-1]))
@@ -99,22 +103,15 @@ def _confirm(percent: int):
     return emit
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        hashes, doc = _shingles(find_words(block.column("text"), WHITE, lower=True))
-        yield pa.RecordBatch.from_arrays([block.column("node").take(pa.array(doc)), pa.array(hashes.view(np.int64))], ["node", "shingle"])
-
-
-def _texts(wanted: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One text for each of the wanted nodes."""
+def _shingle_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The set of each of the wanted nodes, from one text of each."""
     rows = materialize(nodes.select("node", "row").join(wanted.select("node").distinct(), "node"), "near-duplicates")
-    return docs.join(broadcast_if_small(rows), "row").dropDuplicates(["node"]).select("node", "text")
+    texts = docs.join(broadcast_if_small(rows), "row").dropDuplicates(["node"]).select("node", "text")
+    return materialize(texts.mapInArrow(_sets, "node long, shingles array<long>"), "near-duplicates")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the candidate pairs (a, b) whose full sets are similar enough."""
-    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, nodes)
-    sets = materialize(texts.mapInArrow(_sets, "node long, shingles binary"), "near-duplicates")
     return materialize(
         pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set")), "b")
@@ -137,13 +134,13 @@ def _enough(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return shared * (100 + percent) >= (a + b) * percent
 
 
-def _unsettled(placed: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _unsettled(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rows of ``placed`` (bucket, node, n, component) that may have a link to another component
     of their bucket, with ``common``: the number of shingles that some other component holds too.
     No pair across components shares more."""
     mixed = materialize(_apart(placed), "near-duplicates")
-    shingles = _texts(mixed, docs, nodes).mapInArrow(_shingle_rows, "node long, shingle long").join(
-        mixed.select("node", "component").distinct(), "node")
+    shingles = sets.join(mixed.select("node", "component").distinct(), "node").select(
+        "node", "component", F.explode("shingles").alias("shingle"))
     holders = Window.partitionBy("shingle")
     common = shingles.withColumn("spread", F.min("component").over(holders) < F.max("component").over(holders)).groupBy(
         "node").agg(F.count_if("spread").alias("common"))
@@ -189,16 +186,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         "node", "n", "i", "a", F.posexplode("right").alias("j", "b")).select("node", "n", F.xxhash64("i", "j", "a", "b").alias("bucket"))
     # only the buckets with two nodes or more; most nodes are alone in all of theirs
     buckets = materialize(tables.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1"), "near-duplicates")
+    sets = _shingle_sets(buckets, docs, nodes)
     met = buckets.groupBy("node").agg(F.sum("size").alias("met"))
     first = _star(buckets.join(met, "node"), F.col("met"), percent)
-    links = _confirmed(first, docs, nodes, percent)
-    able = _unsettled(_place(buckets.select("bucket", "node", "n"), connected_components(links)), docs, nodes, percent)
+    links = _confirmed(first, sets, percent)
+    able = _unsettled(_place(buckets.select("bucket", "node", "n"), connected_components(links)), sets, percent)
     # once more around the least edited node of each bucket, then all that is left
     second = _star(able, F.col("common") / F.col("n"), percent).join(first, ["a", "b"], "left_anti")
-    links = links.union(_confirmed(second, docs, nodes, percent))
+    links = links.union(_confirmed(second, sets, percent))
     able = materialize(_apart(_place(able, connected_components(links))), "near-duplicates")
     rest = materialize(_across(able, percent).join(first.union(second), ["a", "b"], "left_anti"), "near-duplicates")
-    groups = connected_components(links.union(_confirmed(rest, docs, nodes, percent)))
+    groups = connected_components(links.union(_confirmed(rest, sets, percent)))
 
     members = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("group"))
     ids = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
