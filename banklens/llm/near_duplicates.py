@@ -194,7 +194,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     # once more around the least edited node of each bucket, then all that is left
     second = _star(able, F.col("common") / F.col("n"), percent).join(first, ["a", "b"], "left_anti")
     links = links.union(_confirmed(second, sets, percent))
-    able = materialize(_apart(_place(able, connected_components(links))), "near-duplicates")
+    able = _unsettled(_place(able.drop("common"), connected_components(links)), sets, percent)
     rest = materialize(_across(able, percent).join(first.union(second), ["a", "b"], "left_anti"), "near-duplicates")
     groups = connected_components(links.union(_confirmed(rest, sets, percent)))
 
