@@ -55,9 +55,10 @@ def _write_day_files(spark: SparkSession, lines: DataFrame, file_dates: DataFram
                 fs.rename(spark, f"{folder}/{part}", f"{folder}/{FILE_PREFIX}{row['fd']}.csv")
 
 
-def write_statement_file(tables: dict[str, DataFrame], account: str, day: dt.date, out_dir: str) -> DataFrame:
-    """Build, reconcile and write the statement file of ``account`` for ``day`` into
-    ``<out_dir>/statement_date=<day>/``.  Returns (section, line)."""
+def write_statement_file(tables: dict[str, DataFrame], account: str, day: dt.date | None, out_dir: str) -> DataFrame:
+    """Build, reconcile and write the statement file of ``account`` for ``day`` (None: yesterday)
+    into ``<out_dir>/statement_date=<day>/``.  Returns (section, line)."""
+    day = day or statement.previous_day()
     spark = next(iter(tables.values())).sparkSession
     days = statement.days_between(spark, day, day)
     run = statement.StatementRun(tables, account, days)

@@ -168,26 +168,8 @@ def txn_uniform_sample(txn: DataFrame, seed: int = 42, fraction: float = 0.01) -
 DATE_PRESETS = ["today", "yesterday", "last_7_days", "last_30_days", "this_month", "last_month"]
 
 
-def preset_range(preset: str, as_of: Column) -> tuple[Column, Column]:
-    """First and last day (both included) of a preset range relative to the date ``as_of``."""
-    if preset == "today":
-        return as_of, as_of
-    if preset == "yesterday":
-        y = F.date_sub(as_of, 1)
-        return y, y
-    if preset == "last_7_days":
-        return F.date_sub(as_of, 6), as_of
-    if preset == "last_30_days":
-        return F.date_sub(as_of, 29), as_of
-    if preset == "this_month":
-        return F.trunc(as_of, "month"), as_of
-    if preset == "last_month":
-        first_this = F.trunc(as_of, "month")
-        return F.add_months(first_this, -1), F.date_sub(first_this, 1)
-    raise ValueError(f"unknown preset {preset!r}; one of {DATE_PRESETS}")
-
-
-def _python_range(preset: str, a: dt.date) -> tuple[dt.date, dt.date]:
+def preset_range(preset: str, a: dt.date) -> tuple[dt.date, dt.date]:
+    """First and last day (both included) of a preset range relative to the day ``a``."""
     if preset == "today":
         return a, a
     if preset == "yesterday":
@@ -206,16 +188,13 @@ def _python_range(preset: str, a: dt.date) -> tuple[dt.date, dt.date]:
 
 
 def txn_in_date_range(txn: DataFrame, preset: str, as_of: dt.date | None = None) -> DataFrame:
-    """Lines whose real date lies in the preset range.  With an explicit ``as_of`` the range is a
-    literal and a text-range predicate is pushed into the Parquet scan; without one the range is
-    taken relative to the latest real date in the feed (computed lazily, no driver round trip)."""
+    """Lines whose real date lies in the preset range relative to ``as_of`` (default: the latest real
+    date in the feed, looked up first).  The range is a literal, so that a text-range predicate
+    reaches the Parquet scan.  A feed without a real date gives no lines."""
     d = real_date("transaction_date")
-    if as_of is not None:
-        lo, hi = _python_range(preset, as_of)
-        return (txn.where(date_text_prefilter("transaction_date", lo, hi))
-                   .where(d.between(F.lit(lo), F.lit(hi))).select(*TXN_COLUMNS))
-    lo, hi = preset_range(preset, txn.agg(F.max(d)).scalar())
-    return txn.where(d.between(lo, hi)).select(*TXN_COLUMNS)
+    lo, hi = preset_range(preset, as_of or txn.agg(F.max(d)).first()[0] or dt.date.today())
+    return (txn.where(date_text_prefilter("transaction_date", lo, hi))
+               .where(d.between(F.lit(lo), F.lit(hi))).select(*TXN_COLUMNS))
 
 
 TXN_IN_DATE_RANGE_SQL = FEED_CTE + """

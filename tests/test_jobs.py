@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from banklens import fs, runs
 from banklens.jobs import core_banking, feed as feed_jobs, staff
-from banklens.plans import feed
+from banklens.plans import dashboard, feed
 from banklens.sources.tables import read_table, read_tables
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -136,3 +136,11 @@ def test_refreshed_tables_equal_the_jobs(spark, data_root, scratch):
         want = rows_of_spark(getattr(runs, name)(spark, d))
         got = rows_of_spark(spark.read.parquet(written[name]))
         assert_same_rows(got, want)
+
+
+def test_feed_without_ages_has_every_other_dataset(spark, odd_dir):
+    txn = read_table(spark, odd_dir, "bank_txn")
+    cells = dashboard.balance_change_cells(txn)
+    without = feed_jobs.dashboard_datasets(txn.drop("cust_age"), cells)
+    assert set(feed_jobs.dashboard_datasets(txn, cells)) - set(without) == {"age_band_summary"}
+    assert without["headline_numbers"].count() == 1

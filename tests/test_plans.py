@@ -49,6 +49,7 @@ def test_explicit_date_range_is_pushed_as_text_range(spark, small):
     plan = _plan(df)
     assert "GreaterThanOrEqual(transaction_date,2024-06-24)" in plan
     assert "LessThanOrEqual(transaction_date,2024-06-30)" in plan
+    assert "GreaterThanOrEqual(transaction_date,20" in _plan(runs.txn_in_date_range(spark, small))
 
 
 def test_statement_ledger_reads_only_the_statement_days(spark, small):
@@ -77,6 +78,7 @@ def test_date_presets(spark, preset, first, last):
         want = sorted(d.isoformat() for d in days if first <= d.isoformat() <= last)
         assert got == want, (preset, as_of)
         assert feed.txn_in_date_range(src, preset, as_of).columns == cols
+    assert feed.txn_in_date_range(df.where("transaction_date is null"), preset).count() == 0
 
 
 @pytest.mark.parametrize("name", ["customer_value_stats", "high_value_txn_monthly", "headline_numbers",

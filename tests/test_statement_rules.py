@@ -98,3 +98,17 @@ def test_day_without_postings_still_has_header_and_trailer(spark, tables):
     assert got == [(1, "H,CRDB,ACME SAVINGS C,P100,ALPHA,20240306,,KES"),
                    (1, "H,CRDB,ACME SAVINGS C,P200,,20240306,,KES"),
                    (4, "T,0,,20240306")]
+
+
+@pytest.mark.parametrize("parameters, entries", [(0, 3), (1, 3), (2, 6)])
+def test_each_detail_parameter_repeats_the_entries(spark, tables, run, parameters, entries):
+    table = spark.createDataFrame([("DETAIL", str(i)) for i in range(parameters)], "parameter_type string, short_description string")
+    got = statement.collection_entries(tables, run.context, statement.days_between(spark, D, D), detail_parameters=table).collect()
+    assert sorted(r.seq_no for r in got) == list(range(1, entries + 1))
+    assert {r.cnt for r in got} == {entries}
+
+
+def test_statement_day_is_the_day_before():
+    assert statement.previous_day(dt.date(2024, 3, 1)) == dt.date(2024, 2, 29)
+    assert statement.previous_day(dt.date(2025, 1, 1)) == dt.date(2024, 12, 31)
+    assert statement.previous_day() < dt.date.today()
