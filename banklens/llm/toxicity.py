@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banklens.llm.tables import bounded_sample, documents, fold, materialize
@@ -23,6 +23,11 @@ from banklens.llm.words import NOT_ALNUM, Words, blocks, find_words, prefixes
 PATTERNS = (4, 5, 6)
 #: Bounds: labelled documents of each label in the sample, and voters.
 SAMPLE_DOCS, VOTERS = 6_000, 400
+#: A voter marks at least so many toxic documents, so many times the share of the others, and with a
+#: likelihood ratio statistic that chance gives once in 10,000 marks.
+SUPPORT, RATIO, EVIDENCE = 3, 20, 15
+#: Voters wanted for each toxic document.
+EACH = 5
 
 
 def _marks(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -54,17 +59,44 @@ def _count_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.bincount(which, 1 - toxic, len(marks)).astype(np.int64))], ["mark", "toxic", "other"])
 
 
-def _votes(voters: np.ndarray):
+def _votes(voters: np.ndarray, keep: tuple[str, ...] = ()):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             hashes, doc = _marks(find_words(block.column("text"), NOT_ALNUM, lower=True))
             known = np.isin(hashes, voters)
             hashes, doc = _distinct(hashes[known], doc[known])
             cuts = np.searchsorted(doc, np.arange(block.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.searchsorted(voters, hashes).astype(np.int32)))], ["votes"])
+            marked = pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.searchsorted(voters, hashes).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*(block.column(c) for c in keep), marked], [*keep, "votes"])
     return emit
 
 
+def _evidence(toxic: int, other: int) -> Column:
+    """Likelihood ratio statistic of a mark against the label, from the documents with the mark
+    (columns toxic and other) and the sizes of the sample."""
+    def part(seen: Column, of: int, marked: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * (toxic + other) / (marked * of))).otherwise(0.0)
+    t, o = F.col("toxic"), F.col("other")
+    return 2 * (part(t, toxic, t + o) + part(o, other, t + o)
+                + part(toxic - t, toxic, toxic + other - t - o) + part(other - o, other, toxic + other - t - o))
+
+
+def _choose(docs: np.ndarray, marks: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Choose voters for the toxic documents, given the marks of each (pairs of docs and marks).
+
+    Every document gets its first voter before any gets a second, so the words of a rare language
+    or source have their place beside those of a common one."""
+    order = np.argsort(marks, kind="stable")
+    holders = np.split(docs[order], np.searchsorted(marks[order], np.arange(1, len(evidence))))
+    have, chosen = np.zeros(docs.max(initial=-1) + 1, dtype=int), {}
+    for least in range(1, EACH + 1):
+        for mark in np.argsort(-evidence, kind="stable").tolist():
+            if mark not in chosen and len(chosen) < VOTERS and (have[holders[mark]] < least).any():
+                chosen[mark] = True
+                have[holders[mark]] += 1
+    return np.sort(np.fromiter(chosen, int, len(chosen)))
+
+
 @dataclass
 class Model:
     """Linear classifier over the voters' marks (sorted hashes)."""
@@ -108,18 +140,25 @@ def _linear(votes: np.ndarray, posterior: np.ndarray, ridge: float = 0.03, round
     weight = posterior / max(toxic, 1e-9) + (1 - posterior) / max(len(x) - toxic, 1e-9)
     weight *= len(x) / 2
     beta, penalty = np.zeros(x.shape[1]), np.append(np.full(votes.shape[1], ridge), 1e-3)
+
+    def loss(b: np.ndarray) -> float:
+        return weight @ (np.logaddexp(0, x @ b) - posterior * (x @ b)) + penalty @ (b * b) / 2
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         slope = x.T @ (weight * (posterior - p)) - penalty * beta
         curve = (x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(penalty + 1e-6)
-        beta += np.linalg.solve(curve, slope)
+        step = np.linalg.solve(curve, slope)
+        # a full step may overshoot where the curve is flat
+        while loss(beta + step) > loss(beta) and np.abs(step).max() > 1e-6:
+            step /= 2
+        beta += step
     return beta[:-1], float(beta[-1])
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit on documents (doc_id, text) with labels (doc_id, toxic 0/1): at most about SAMPLE_DOCS of
-    each label, chosen by hash before any text is read.  Voters mark at least a hundredth of the toxic
-    documents and almost none of the others.  Without toxic documents, every score is low."""
+    each label, chosen by hash before any text is read.  Voters mark significantly more of the toxic
+    documents than of the others, however few these are.  Without toxic documents, every score is low."""
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     chosen = materialize(bounded_sample(known, "toxic", SAMPLE_DOCS), "toxicity")
     sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
@@ -129,16 +168,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
         return Model(np.zeros(0, np.uint64), np.zeros(0), -5.0)
     counts = sample.mapInArrow(_count_marks, "mark long, toxic long, other long").groupBy("mark").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    rate = (F.col("other") + 0.5) / (other + 1)
-    gain = (F.col("toxic") - toxic * rate * 20).alias("gain")
-    best = counts.select("mark", gain).where(F.col("gain") >= max(5, 0.01 * toxic)).orderBy(F.desc("gain"), "mark").limit(VOTERS).collect()
-    voters = np.sort(np.array([r.mark for r in best], dtype=np.int64).view(np.uint64))
+    best = counts.where((F.col("toxic") >= SUPPORT) & (F.col("toxic") * other > RATIO * F.col("other") * toxic)).select(
+        "mark", _evidence(toxic, other).alias("evidence")).where(F.col("evidence") >= EVIDENCE).toArrow()
+    voters, evidence = best["mark"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
     if not len(voters):
         return Model(voters, np.zeros(0), -5.0)
-    found = sample.mapInArrow(_votes(voters), "votes array<int>").collect()
-    votes = np.zeros((len(found), len(voters)))
-    for i, r in enumerate(found):
-        votes[i, r.votes] = 1
+    order = np.argsort(voters)
+    voters, evidence = voters[order], evidence[order]
+    found = sample.select("toxic", "text").mapInArrow(_votes(voters, ("toxic",)), "toxic int, votes array<int>").toArrow()
+    marks = found["votes"].combine_chunks()
+    owner = np.repeat(np.arange(len(marks)), marks.value_lengths().to_numpy(zero_copy_only=False))
+    marks, harmful = marks.flatten().to_numpy(), found["toxic"].to_numpy()[owner] == 1
+    chosen = _choose(owner[harmful], marks[harmful], evidence)
+    voters, known = voters[chosen], np.isin(marks, chosen)
+    votes = np.zeros((found.num_rows, len(voters)))
+    votes[owner[known], np.searchsorted(chosen, marks[known])] = 1
     # each document once more with few of its marks, as short texts have
     votes = np.vstack([votes, votes * (np.random.default_rng(1).random(votes.shape) < 0.3)])
     posterior = label_model(votes, toxic / (toxic + other) if other else 0.5)

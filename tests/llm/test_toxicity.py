@@ -9,9 +9,18 @@ def test_held_out_quality(spark, data_root):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     rows = toxicity_report(spark, folder).join(labels, "doc_id").where("held_out").collect()
     hit = sum(r.predicted == 1 == r.toxic for r in rows)
-    # a few hundred toxic training texts don't hold every rare word
-    assert hit >= 0.85 * sum(r.toxic for r in rows)
-    assert hit >= 0.85 * sum(r.predicted for r in rows)
+    assert hit >= 0.9 * sum(r.toxic for r in rows)
+    assert hit >= 0.9 * sum(r.predicted for r in rows)
+
+
+def test_rare_language_has_voters_of_its_own(spark, docs_of):
+    # made-up insults: 20 of 3,020 toxic texts are German
+    rows = [(i, f"you utter blockhead number {i}") for i in range(3000)] + [(i, f"du elender Dummkopf Nummer {i}") for i in range(3000, 3020)]
+    rows += [(i, f"a calm note number {i}" if i % 9 else f"ein ruhiger Zettel Nummer {i}") for i in range(4000, 7100)]
+    labels = docs_of(rows).selectExpr("doc_id", "case when doc_id < 4000 then 1 else 0 end as toxic")
+    asked = docs_of(["So ein Dummkopf.", "Noch ein Zettel.", "What a blockhead."])
+    got = {r.doc_id: r.predicted for r in score_toxicity(asked, train_toxicity(docs_of(rows), labels)).collect()}
+    assert got == {0: 1, 1: 0, 2: 1}
 
 
 def test_label_model_recovers_hidden_labels():
