@@ -3,7 +3,8 @@
 The automaton accepts every run of words of every template.  Streaming a text through it gives the
 matching statistics: at each word, the longest run ending there that some template holds.  Long
 matches of one template that follow each other, in the text and in the template, are chained; a
-chain that covers enough of the template labels the text."""
+chain that covers enough of the template labels the text, if the words that tell the licence from
+those with a similar notice stand there too."""
 
 from __future__ import annotations
 
@@ -27,11 +28,34 @@ TEMPLATES = {
     "gpl-3": "this work is licensed under the gnu general public license version 3",
     "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+    "lgpl": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license",
+    "agpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license",
+    "cc-by": "licensed under a creative commons attribution 4 0 international license",
     "cc-by-nc": "licensed under a creative commons attribution noncommercial 4 0 international license",
     "cc-by-sa": "licensed under a creative commons attribution sharealike 4 0 international license",
+    "cc-by-nd": "licensed under a creative commons attribution noderivatives 4 0 international license",
+    "cc-by-nc-sa": "licensed under a creative commons attribution noncommercial sharealike 4 0 international license",
+    "cc-by-nc-nd": "licensed under a creative commons attribution noncommercial noderivatives 4 0 international license",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
 
+#: Words that tell a licence from others with a similar notice: one of these runs must begin within the notice.
+NAMES = {
+    "mit": ["deal in the software"],
+    "apache-2": ["apache license"],
+    "gpl-3": ["gnu general public license version 3", "gnu general public license v3", "gnu general public license v 3", "gnu general public license 3"],
+    "gpl": ["gnu general public license"],
+    "lgpl": ["gnu lesser general public license", "gnu library general public license"],
+    "agpl": ["gnu affero general public license"],
+    "mpl-2": ["mozilla public license"],
+    "cc-by": ["attribution 4"],
+    "cc-by-nc": ["attribution noncommercial 4", "attribution non commercial 4"],
+    "cc-by-sa": ["attribution sharealike 4", "attribution share alike 4"],
+    "cc-by-nd": ["attribution noderivatives 4", "attribution no derivatives 4"],
+    "cc-by-nc-sa": ["attribution noncommercial sharealike 4", "attribution non commercial share alike 4"],
+    "cc-by-nc-nd": ["attribution noncommercial noderivatives 4", "attribution non commercial no derivatives 4"],
+}
+
 #: Words of the shortest match that is chained, most words between chained matches, and the
 #: share of a template that a chain must cover.
 MATCH, GAP, COVERED = 4, 6, 0.6
@@ -101,11 +125,16 @@ class Automaton:
 
 
 class Scanner:
-    def __init__(self, phrases: dict[str, str], templates: dict[str, str]):
-        texts = [*phrases, *templates.values()]
+    def __init__(self, phrases: dict[str, str], templates: dict[str, str], names: dict[str, list[str]]):
+        owners = [label for label, runs in names.items() for _ in runs]
+        texts = [*phrases, *templates.values(), *(run for runs in names.values() for run in runs)]
         words = find_words(pa.array(texts), NOT_ALNUM, lower=True)
         self.vocabulary, ids = np.unique(words.hashes, return_inverse=True)
         sequences = [ids[a:b].tolist() for a, b in zip(words.first, words.first[1:])]
+        self.names: dict[str, list[list[int]]] = {}
+        for label, run in zip(owners, sequences[len(phrases) + len(templates):]):
+            self.names.setdefault(label, []).append(run)
+        sequences = sequences[:len(phrases) + len(templates)]
         self.labels = [*phrases.values(), *templates]
         self.sizes, self.phrases = [len(s) for s in sequences], len(phrases)
         self.automaton = Automaton(sequences)
@@ -148,14 +177,19 @@ class Scanner:
                 own.append([start, end, to, end - start])
         return [(self.labels[i], a, b, min(1.0, n / self.sizes[i])) for i, own in chains.items() for a, b, _, n in own]
 
+    def named(self, label: str, words: list[int], start: int, end: int) -> bool:
+        """Whether a run that tells this licence from others begins in the words start to end."""
+        runs = self.names.get(label)
+        return not runs or any(words[at:at + len(run)] == run for run in runs for at in range(start, end))
+
 
 _RESULT = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
            "score double, spans array<struct<label:string,first:int,end:int,covered:double>>")
 
 
-def _scan(phrases: dict[str, str], templates: dict[str, str]):
+def _scan(phrases: dict[str, str], templates: dict[str, str], names: dict[str, list[str]]):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = Scanner(phrases, templates)
+        scanner = Scanner(phrases, templates, names)
         for block in blocks(batches):
             words = find_words(block.column("text"), NOT_ALNUM, lower=True)
             ids = np.searchsorted(scanner.vocabulary, words.hashes).clip(max=len(scanner.vocabulary) - 1)
@@ -172,16 +206,21 @@ def _scan(phrases: dict[str, str], templates: dict[str, str]):
             for doc, a, b in zip(owner.tolist(), starts.tolist(), ends.tolist()):
                 scanner.scan(ids[a:b].tolist(), a - int(words.first[doc]), *found[doc])
             rows = []
-            for doc_id, n, (places, matches) in zip(block.column("doc_id").to_pylist(), words.counts().tolist(), found):
+            ids[~known] = -1
+            for doc_id, first, n, (places, matches) in zip(block.column("doc_id").to_pylist(), words.first.tolist(), words.counts().tolist(), found):
                 at = [p for p, _ in places]
                 base = {scanner.labels[i] for _, i in places}
                 spans = scanner.spans(matches)
-                more = {label for label, _, _, covered in spans if covered >= COVERED}
+                whole = [s for s in spans if s[3] >= COVERED]
+                if whole:
+                    text = ids[first:first + n].tolist()
+                    whole = [s for s in whole if scanner.named(s[0], text, s[1], s[2])]
+                more = {s[0] for s in whole}
                 rows.append({
                     "doc_id": doc_id, "n_words": n, "n_base": len(at), "first_word": min(at, default=None), "last_word": max(at, default=None),
                     "base_labels": ",".join(sorted(base)), "labels": ",".join(sorted(base | more)),
                     "score": 1.0 if base else max((s[3] for s in spans), default=0.0),
-                    "spans": [dict(zip(("label", "first", "end", "covered"), s)) for s in spans if s[3] >= COVERED]})
+                    "spans": [dict(zip(("label", "first", "end", "covered"), s)) for s in whole]})
             yield pa.RecordBatch.from_pylist(rows, schema=_ARROW)
     return emit
 
@@ -192,15 +231,17 @@ _ARROW = pa.schema([
     ("spans", pa.list_(pa.struct([("label", pa.string()), ("first", pa.int32()), ("end", pa.int32()), ("covered", pa.float64())])))])
 
 
-def find_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def find_licences(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
+                  names: dict[str, list[str]] = NAMES) -> DataFrame:
     """Label the licences that each whole text names.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  ``phrases`` maps phrases to
-    labels, ``templates`` labels to notices.  Returns one row per input row: doc_id, n_words, n_base
+    labels, ``templates`` labels to notices and ``names`` labels to the runs of words
+    of which a notice must hold one (a label without any needs none).  Returns one row per input row: doc_id, n_words, n_base
     (places of phrases), first_word and last_word (their smallest and largest start, or null),
     base_labels (of phrases), labels (with those of covered templates), score (1 with a phrase, else
     the best coverage) and spans (label, first word, end, covered share).  A null text is empty."""
-    return docs.select("doc_id", "text").mapInArrow(_scan(phrases, templates), _RESULT)
+    return docs.select("doc_id", "text").mapInArrow(_scan(phrases, templates, names), _RESULT)
 
 
 def licence_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,3 +37,23 @@ def test_covered_templates(docs_of):
     assert (rows[0].spans[0].first, rows[0].spans[0].end) == (3, 3 + len(notice))
     assert rows[0].score > 0.9 and 0 < rows[1].score < 0.6
     assert find_licences(docs_of(texts).limit(0)).collect() == []
+
+
+def test_similar_notices_are_told_apart(docs_of):
+    creative = "This work is licensed under a Creative Commons {} 4.0 International License."
+    free = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published"
+    texts = {
+        creative.format("Attribution"): "cc-by",
+        creative.format("Attribution-NonCommercial"): "cc-by-nc",
+        creative.format("Attribution-Non-Commercial"): "cc-by-nc",
+        creative.format("Attribution-ShareAlike"): "cc-by-sa",
+        creative.format("Attribution-NonCommercial-ShareAlike"): "cc-by-nc-sa",
+        free.format("program", "General Public License"): "gpl",
+        free.format("library", "Lesser General Public License"): "lgpl",
+        free.format("program", "Lesser General Public License"): "lgpl",
+        free.format("program", "Affero General Public License"): "agpl",
+        "This work is licensed under the GNU General Public License v3.": "gpl-3",
+        "This work is licensed under the GNU General Public License version 2.": "",
+    }
+    assert [r.labels for r in sorted(find_licences(docs_of(list(texts))).collect())] == list(texts.values())
+    assert {r.labels for r in find_licences(docs_of(list(TEMPLATES.values()))).collect()} >= set(TEMPLATES)
