@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from banklens.llm.fixity import FILE_RECORDS, damaged_records, manifest, merkle_tree
 
@@ -29,6 +30,16 @@ def test_finds_exactly_the_damage(pages):
     assert damaged_records(ours, manifest(pages)).collect() == []
 
 
+def test_lost_added_and_shortened_records_leave_the_others_alone(pages):
+    # deliberate damage: one record lost, one shortened, one of two copies lost, one added
+    broken = pages.where("page_id is null or page_id not in (5, 9000)").selectExpr(
+        "page_id", "url", "case when page_id = 1017 then substr(html, 2) else html end html")
+    more = pages.where("page_id = 9000").limit(1).union(pages.where("page_id = 1500").withColumn("url", F.lit("v"))).select("page_id", "url", "html")
+    ours = manifest(pages)
+    found = damaged_records(ours, manifest(broken.union(more), ours)).collect()
+    assert sorted((r.page_id, r.status) for r in found) == [(5, "missing"), (1017, "damaged"), (1500, "added"), (9000, "missing")]
+
+
 def test_lost_tail_and_empty(pages):
     found = damaged_records(manifest(pages), manifest(pages.where("page_id < 2340 or page_id is null"))).collect()
     assert {r.status for r in found} == {"missing"} and len(found) == 7
