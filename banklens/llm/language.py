@@ -153,13 +153,16 @@ def train_languages(docs: DataFrame) -> Network:
     SAMPLE_WORDS words for each language, chosen by hash."""
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     word = bounded_sample(labelled, "lang", SAMPLE_DOCS).select("doc_id", "lang", F.posexplode(F.split("text", r"[\x20\x09-\x0D]+")).alias("pos", "word"))
-    word = word.where(F.length("word").between(1, LONGEST // 4)).withColumn("doc_id", F.xxhash64("doc_id", "pos"))
+    # long words in the pieces that prediction reads
+    pieces = F.expr(f"transform(sequence(0, (octet_length(word) - 1) div {LONGEST}), i -> substring(encode(word, 'utf-8'), int(i * {LONGEST} + 1), {LONGEST}))")
+    word = word.where("word != ''").select("doc_id", "lang", "pos", F.posexplode(pieces).alias("part", "word")).select(
+        F.xxhash64("doc_id", "pos", "part").alias("doc_id"), "lang", "word")
     languages = [r.lang for r in word.select("lang").distinct().orderBy("lang").limit(1000).collect()]
     rows = sorted(bounded_sample(word, "lang", SAMPLE_WORDS).select("doc_id", "word", "lang").collect())
     network = Network(languages)
     if rows:
         at = {name: i for i, name in enumerate(languages)}
-        network.train([r.word.encode() for r in rows], np.array([at[r.lang] for r in rows]))
+        network.train([bytes(r.word) for r in rows], np.array([at[r.lang] for r in rows]))
     return network
 
 

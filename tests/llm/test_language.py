@@ -42,3 +42,13 @@ def test_odd_texts_and_no_training_rows(docs_of):
     nothing = train_languages(docs)
     assert {r.lang_pred for r in identify_languages(docs, nothing).collect()} == {"und"}
     assert identify_languages(docs.limit(0), nothing).collect() == []
+
+
+def test_learns_a_language_without_spaces(spark):
+    # made-up texts: runs of Chinese characters, and English words
+    rng = np.random.default_rng(2)
+    rows = [(i, "zh", "".join(map(chr, rng.integers(0x4E00, 0x5000, 200)))) for i in range(40)]
+    rows += [(i, "en", " ".join(rng.choice(["the", "quiet", "river", "runs", "north"], 60))) for i in range(40, 80)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = identify_languages(docs, train_languages(docs), ["doc_id", "lang"]).collect()
+    assert all(r.lang_pred == r.lang for r in found)
