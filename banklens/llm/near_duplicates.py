@@ -2,16 +2,17 @@
 
 A document is its set of distinct five-word shingles; two documents are linked when they share
 at least three quarters of the union.  Candidates come from table keys that pair one entry of a
-first small collection of MinHash bands with one entry of a second: 8 + 8 bands (of two MinHashes
-each) give 64 tables of four MinHashes, at the hashing cost of 32 instead of 256.  A pair at the
-threshold shares a key with probability above 0.997, and every candidate is confirmed on the
-full sets.
+first small collection of MinHash bands with one entry of a second: 16 + 16 bands (of two MinHashes
+each) give 256 tables of four MinHashes, at the hashing cost of 64 instead of 1024.  Only bands that
+another document has too are paired.  A pair at the threshold shares no key in about 4 of a million
+cases, a closer pair far less often; every candidate is confirmed on the full sets.
 
 Documents with equal sets are one node.  Within a table bucket each node is compared with one
 centre first: the node that meets most others, as the original of many edited copies does.  A
 large group of copies then costs one comparison per member.  What is left in separate components
-may still hold links, so it is compared pair by pair, but for nodes that provably have none: a
-link across components needs enough shingles that occur in another component."""
+may still hold links, so it is compared pair by pair, but for nodes and pairs that provably have
+none: a link across components needs enough shingles that occur in another component, and
+sketches that are near enough."""
 
 from __future__ import annotations
 
@@ -21,37 +22,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from banklens.llm.components import connected_components
-from banklens.llm.tables import broadcast_if_small, documents, materialize, row_key
-from banklens.llm.words import WHITE, Words, blocks, find_words, mix
+from banklens.llm.set_links import confirmed, distinct_shingles, enough, place, repeated, shingle_sets, sketches_fit, unsettled
+from banklens.llm.tables import broadcast_if_small, documents, free_name, materialize, row_key
+from banklens.llm.words import WHITE, blocks, find_words, mix
 
 SHINGLE = 5
-BANDS = 8
+BANDS = 16
+JOB = "near-duplicates"
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, (2, BANDS, 2), dtype=np.uint64) | np.uint64(1)
 
 
-def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes, sorted within each document, and the document of each."""
-    at, hashes = words.runs(SHINGLE)
-    doc = words.doc()[at]
-    counts = words.counts()
-    short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
-    hashes = np.concatenate([hashes, words.sequences(words.first[short], words.first[short + 1])])
-    doc = np.concatenate([doc, short])
-    order = np.lexsort((hashes, doc))
-    hashes, doc = hashes[order], doc[order]
-    new = np.ones(len(doc), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])
-    return hashes[new], doc[new]
-
-
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: size and hash of its set, and the bands of both collections."""
     for block in blocks(batches):
         words = find_words(block.column("text"), WHITE, lower=True)
-        hashes, doc = _shingles(words)
+        hashes, doc = distinct_shingles(words, SHINGLE)
         size = np.bincount(doc, minlength=block.num_rows)
         full = np.flatnonzero(size)
         node = np.zeros(block.num_rows, dtype=np.uint64)
@@ -76,93 +63,28 @@ def mix_light(hashes: np.ndarray, seed: np.uint64) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))) * seed
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        hashes, doc = _shingles(find_words(block.column("text"), WHITE, lower=True))
-        cuts = np.searchsorted(doc, np.arange(block.num_rows + 1)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [block.column("node"), pa.ListArray.from_arrays(pa.array(cuts), pa.array(hashes.view(np.int64)))], ["node", "shingles"])
-
-
-def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
-    values, cuts = column.values.to_numpy(), column.offsets.to_numpy()
-    return (values[a:b] for a, b in zip(cuts, cuts[1:]))
-
-
-def _confirm(percent: int):
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for a, b in zip(_lists(batch.column("a_set")), _lists(batch.column("b_set"))):
-                both = np.concatenate([a, b])
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                linked.append(100 * shared >= percent * (len(both) - shared))
-            keep = pa.array(linked, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
-    return emit
-
-
-def _shingle_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The set of each of the wanted nodes, from one text of each."""
-    rows = materialize(nodes.select("node", "row").join(wanted.select("node").distinct(), "node"), "near-duplicates")
-    texts = docs.join(broadcast_if_small(rows), "row").dropDuplicates(["node"]).select("node", "text")
-    return materialize(texts.mapInArrow(_sets, "node long, shingles array<long>"), "near-duplicates")
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the candidate pairs (a, b) whose full sets are similar enough."""
-    return materialize(
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set")), "b")
-        .select("a", "b", "a_set", "b_set").mapInArrow(_confirm(percent), "a long, b long"), "near-duplicates")
-
-
-def _apart(placed: DataFrame) -> DataFrame:
-    """The rows of buckets that hold more than one component."""
-    bucket = Window.partitionBy("bucket")
-    return placed.withColumn("low", F.min("component").over(bucket)).withColumn(
-        "high", F.max("component").over(bucket)).where("low < high").drop("low", "high")
-
-
-def _place(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    return rows.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-
-def _enough(shared: Column, a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of a and b shingles that share so many are linked."""
-    return shared * (100 + percent) >= (a + b) * percent
-
-
-def _unsettled(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``placed`` (bucket, node, n, component) that may have a link to another component
-    of their bucket, with ``common``: the number of shingles that some other component holds too.
-    No pair across components shares more."""
-    mixed = materialize(_apart(placed), "near-duplicates")
-    shingles = sets.join(mixed.select("node", "component").distinct(), "node").select(
-        "node", "component", F.explode("shingles").alias("shingle"))
-    holders = Window.partitionBy("shingle")
-    common = shingles.withColumn("spread", F.min("component").over(holders) < F.max("component").over(holders)).groupBy(
-        "node").agg(F.count_if("spread").alias("common"))
-    # a partner has at least this many shingles
-    least = F.greatest(F.min("n").over(Window.partitionBy("bucket")), F.ceil(F.col("n") * percent / 100))
-    able = mixed.join(common, "node").withColumn("least", least).where(_enough(F.col("common"), F.col("n"), F.col("least"), percent))
-    return materialize(_apart(able.drop("least")), "near-duplicates")
+def _bands(nodes: DataFrame, side: str) -> DataFrame:
+    """The bands of one collection that two nodes or more have: node, n and the band's hash."""
+    bands = nodes.select("node", "n", F.posexplode(side).alias("i", "value")).select("node", "n", F.xxhash64("i", "value").alias(side))
+    return repeated(bands, side).drop("size")
 
 
 def _star(buckets: DataFrame, rank: Column, percent: int) -> DataFrame:
     """Pairs (a, b) of each bucket's highest ranked node with the others of fitting size."""
-    centre = F.max(F.struct(rank.alias("rank"), "node", "n")).over(Window.partitionBy("bucket"))
+    centres = buckets.groupBy("bucket").agg(F.max(F.struct(rank.alias("rank"), "node", "n")).alias("centre"))
     close = F.least("n", "centre.n") * 100 >= F.greatest("n", "centre.n") * percent
-    return materialize(buckets.withColumn("centre", centre).where((F.col("node") != F.col("centre.node")) & close).select(
-        F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct(), "near-duplicates")
+    return materialize(buckets.join(centres, "bucket").where((F.col("node") != F.col("centre.node")) & close).select(
+        F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct(), JOB)
 
 
-def _across(able: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) across the components of each bucket that ``common`` allows to be links."""
-    other = able.select("bucket", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"), F.col("common").alias("held"))
+def _across(able: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) across the components of each bucket that ``common`` and the sketches allow to be links."""
+    able = able.join(sets.select("node", "sketch"), "node")
+    other = able.select("bucket", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"),
+                        F.col("common").alias("held"), F.col("sketch").alias("drawn"))
     return able.join(other, "bucket").where(
-        (F.col("component") < F.col("with")) & _enough(F.least("common", "held", "n", "m"), F.col("n"), F.col("m"), percent)).select(
+        (F.col("component") < F.col("with")) & enough(F.least("common", "held", "n", "m"), F.col("n"), F.col("m"), percent)
+        & sketches_fit("sketch", "drawn", F.col("n") + F.col("m"), percent)).select(
         F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
 
 
@@ -177,26 +99,26 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     a group that holds an id; in a group without any id, component_id is null and kept is true."""
     docs = docs.select("doc_id", "text", row_key().alias("row"))
     signed = materialize(docs.mapInArrow(
-        _signatures, "doc_id long, row long, n_shingles long, node long, left array<long>, right array<long>"), "near-duplicates")
+        _signatures, "doc_id long, row long, n_shingles long, node long, left array<long>, right array<long>"), JOB)
     nodes = materialize(signed.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("n_shingles").alias("n"),
-        F.first("left").alias("left"), F.first("right").alias("right")), "near-duplicates")
+        F.first("left").alias("left"), F.first("right").alias("right")), JOB)
 
-    tables = nodes.select("node", "n", F.posexplode("left").alias("i", "a"), "right").select(
-        "node", "n", "i", "a", F.posexplode("right").alias("j", "b")).select("node", "n", F.xxhash64("i", "j", "a", "b").alias("bucket"))
-    # only the buckets with two nodes or more; most nodes are alone in all of theirs
-    buckets = materialize(tables.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1"), "near-duplicates")
-    sets = _shingle_sets(buckets, docs, nodes)
+    # a shared table key takes a shared band of either collection; most nodes have none
+    tables = _bands(nodes, "left").join(_bands(nodes, "right").drop("n"), "node").select(
+        "node", "n", F.xxhash64("left", "right").alias("bucket"))
+    buckets = materialize(repeated(tables, "bucket"), JOB)
+    sets = shingle_sets(buckets.select("node").distinct().join(nodes, "node"), docs, SHINGLE, JOB)
     met = buckets.groupBy("node").agg(F.sum("size").alias("met"))
     first = _star(buckets.join(met, "node"), F.col("met"), percent)
-    links = _confirmed(first, sets, percent)
-    able = _unsettled(_place(buckets.select("bucket", "node", "n"), connected_components(links)), sets, percent)
+    links = confirmed(first, sets, percent, JOB)
+    able = unsettled(place(buckets.select("bucket", "node", "n"), connected_components(links)), sets, percent, JOB)
     # once more around the least edited node of each bucket, then all that is left
     second = _star(able, F.col("common") / F.col("n"), percent).join(first, ["a", "b"], "left_anti")
-    links = links.union(_confirmed(second, sets, percent))
-    able = _unsettled(_place(able.drop("common"), connected_components(links)), sets, percent)
-    rest = materialize(_across(able, percent).join(first.union(second), ["a", "b"], "left_anti"), "near-duplicates")
-    groups = connected_components(links.union(_confirmed(rest, sets, percent)))
+    links = links.union(confirmed(second, sets, percent, JOB))
+    able = unsettled(place(able.drop("common"), connected_components(links)), sets, percent, JOB)
+    rest = materialize(_across(able, sets, percent).join(first.union(second), ["a", "b"], "left_anti"), JOB)
+    groups = connected_components(links.union(confirmed(rest, sets, percent, JOB)))
 
     members = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("group"))
     ids = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
@@ -211,15 +133,16 @@ def keep_one_of_each_group(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The rows of ``docs``, with all their columns, but one row only of each near-duplicate group:
     the one with the smallest doc_id (a null id counts as largest).  Texts without words all stay."""
     found = materialize(near_duplicate_groups(docs, percent).groupBy("row").agg(
-        F.first("group").alias("group"), F.first("doc_id").alias("doc_id"), F.count("*").alias("copies")), "near-duplicates")
+        F.first("group").alias("group"), F.first("doc_id").alias("doc_id"), F.count("*").alias("copies")), JOB)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     best = found.where(F.col("group").isNotNull()).groupBy("group").agg(F.min_by("row", order).alias("best"))
     marked = found.join(best, "group").withColumn("stays", F.col("row") == F.col("best"))
     # rows that go, and rows that are there several times
-    special = broadcast_if_small(materialize(marked.where("not stays or copies > 1").select("row", "stays"), "near-duplicates"))
-    keyed = docs.withColumn("row", row_key())
-    repeated = keyed.join(special.where("stays"), "row", "left_semi").dropDuplicates(["row"])
-    return keyed.join(special, "row", "left_anti").unionByName(repeated).select(*docs.columns)
+    key = free_name(docs, "row")
+    special = broadcast_if_small(materialize(marked.where("not stays or copies > 1").select(F.col("row").alias(key), "stays"), JOB))
+    keyed = docs.withColumn(key, row_key())
+    single = keyed.join(special.where("stays"), key, "left_semi").dropDuplicates([key])
+    return keyed.join(special, key, "left_anti").unionByName(single).select(*docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
