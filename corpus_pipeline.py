@@ -13,7 +13,7 @@ from banklens.llm.decontamination import benchmark_hits
 from banklens.llm.language import UNDETERMINED, identify_languages, train_languages
 from banklens.llm.near_duplicates import keep_one_of_each_group
 from banklens.llm.personal_data import find_personal_data, train_field
-from banklens.llm.tables import broadcast_if_small, documents, materialize, row_key
+from banklens.llm.tables import broadcast_if_small, documents, free_name, materialize, row_key
 
 
 def set_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,10 +29,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat ten consecutive words of a benchmark item."""
-    keyed = docs.withColumn("row", row_key())
-    hits = benchmark_hits(keyed.select(F.col("row").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    dirty = materialize(hits.where("contaminated").select(F.col("doc_id").alias("row")).distinct(), "corpus")
-    return keyed.join(broadcast_if_small(dirty), "row", "left_anti").select(*docs.columns)
+    key = free_name(docs, "row")
+    keyed = docs.withColumn(key, row_key())
+    hits = benchmark_hits(keyed.select(F.col(key).alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    dirty = materialize(hits.where("contaminated").select(F.col("doc_id").alias(key)).distinct(), "corpus")
+    return keyed.join(broadcast_if_small(dirty), key, "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
