@@ -38,8 +38,8 @@ def prefix_length(sizes, needed, percent: int):
 
 
 def _screen_needed(sizes, percent: int):
-    """Shared shingles asked for by the screen: half of what two linked sets may differ in."""
-    return np.maximum(1, sizes * (100 - percent) // 200)
+    """Shared shingles asked for by the screen: as many as a linked set may lack."""
+    return np.maximum(1, sizes * (100 - percent) // 100)
 
 
 def _screen(percent: int):
@@ -94,17 +94,20 @@ def _prefixes(percent: int):
 
 def _related(nodes: DataFrame, percent: int) -> DataFrame:
     """The nodes that share enough of their first shingles by hash with others to have a link."""
-    leads = repeated(nodes.select("node", "n", F.explode("lead").alias("shingle")), "shingle")
-    fewest = F.ceil(F.col("n") * percent / 100)
-    least = F.greatest(F.lit(1), F.floor(fewest * (100 - percent) / 200))
-    return leads.groupBy("node").agg(F.count("*").alias("met"), F.first("n").alias("n")).where(F.col("met") >= least).select("node")
+    leads = repeated(nodes.select("node", F.explode("lead").alias("shingle")), "shingle")
+    # a partner may be smaller, and then asks for less
+    fewest = F.floor((F.col("n") * percent + 99) / 100)
+    least = F.greatest(F.lit(1), F.floor(fewest * (100 - percent) / 100))
+    return leads.groupBy("node").agg(F.count("*").alias("met")).join(nodes.select("node", "row", "n"), "node").where(
+        F.col("met") >= least).select("node", "row")
 
 
 def _lists(sets: DataFrame, percent: int) -> DataFrame:
     """The entries (bucket, node, n, needed) of each set's prefix, where the bucket is the shingle."""
-    held = repeated(sets.select("node", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle")), "shingle")
-    ranked = held.groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct(F.col("size").alias("count"), "shingle"))).alias("ranked"))
-    return materialize(ranked.mapInArrow(_prefixes(percent), "bucket long, node long, n long, needed long"), JOB)
+    held = repeated(sets.select("node", F.explode("shingles").alias("shingle")), "shingle")
+    ranked = held.groupBy("node").agg(F.array_sort(F.collect_list(F.struct(F.col("size").alias("count"), "shingle"))).alias("ranked"))
+    sized = ranked.join(sets.select("node", F.size("shingles").cast("long").alias("n")), "node")
+    return materialize(sized.mapInArrow(_prefixes(percent), "bucket long, node long, n long, needed long"), JOB)
 
 
 def _matched(pairs: DataFrame) -> DataFrame:
@@ -149,8 +152,7 @@ def similar_document_groups(docs: DataFrame, percent: int = 90) -> DataFrame:
     signed = materialize(docs.mapInArrow(_screen(percent), "doc_id long, row long, n_shingles long, node long, lead array<long>"), JOB)
     nodes = materialize(signed.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("lead").alias("lead")), JOB)
-    related = nodes.select("node", "row").join(_related(nodes, percent), "node")
-    sets = shingle_sets(related, docs, SHINGLE, JOB)
+    sets = shingle_sets(_related(nodes, percent), docs, SHINGLE, JOB)
     lists = _lists(sets, percent)
     first = _with_centres(lists, percent)
     links = confirmed(first, sets, percent, JOB)
