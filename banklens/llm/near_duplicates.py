@@ -105,15 +105,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.first("left").alias("left"), F.first("right").alias("right")), JOB)
 
     # a shared table key takes a shared band of either collection; most nodes have none
-    tables = _bands(nodes, "left").join(_bands(nodes, "right").drop("n"), "node").select(
+    left = materialize(_bands(nodes, "left"), JOB)
+    tables = left.join(_bands(nodes, "right").drop("n"), "node").select(
         "node", "n", F.xxhash64("left", "right").alias("bucket"))
     buckets = materialize(repeated(tables, "bucket"), JOB)
     sets = shingle_sets(buckets.select("node").distinct().join(nodes, "node"), docs, SHINGLE, JOB)
     met = buckets.groupBy("node").agg(F.sum("size").alias("met"))
     first = _star(buckets.join(met, "node"), F.col("met"), percent)
     links = confirmed(first, sets, percent, JOB)
-    able = unsettled(place(buckets.select("bucket", "node", "n"), connected_components(links)), sets, percent, JOB)
-    # once more around the least edited node of each bucket, then all that is left
+    # what is still apart is looked for in the lists of the left bands: fewer than the tables, and every pair of a table is in one
+    lists = left.join(sets.select("node"), "node").select(F.col("left").alias("bucket"), "node", "n")
+    able = unsettled(place(lists, connected_components(links)), sets, percent, JOB)
+    # once more around the least edited node of each list, then all that is left
     second = _star(able, F.col("common") / F.col("n"), percent).join(first, ["a", "b"], "left_anti")
     links = links.union(confirmed(second, sets, percent, JOB))
     able = unsettled(place(able.drop("common"), connected_components(links)), sets, percent, JOB)
