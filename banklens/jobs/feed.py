@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from banklens import fs
 from banklens.functions.parsing import real_date
 from banklens.plans import customers, dashboard, feed
+from banklens.sources.delimited import read_feed_csv
 
 # --- ingest ---------------------------------------------------------------------------------
 
@@ -30,6 +31,15 @@ def ingest_feed(txn: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.schema(clean.schema).parquet(f"{out_dir}/clean").select(*feed.CLEAN_COLUMNS)
 
 
+def import_feed_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Write the lines of the bank's transaction CSV files to a new feed table in ``out_dir`` and return it.
+
+    Files with and without an age column may lie side by side.  Texts are kept as they are; empty fields and
+    the "no value" spellings become null.  The files hold no arrival time, so neither does the table."""
+    read_feed_csv(spark, path).drop("loaded_at").write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 # --- dashboard refresh ----------------------------------------------------------------------
 
 def dashboard_datasets(txn: DataFrame, cells: DataFrame) -> dict[str, DataFrame]:

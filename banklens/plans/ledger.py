@@ -3,7 +3,7 @@ channel summary and the channel-side reconciliation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from banklens.functions.text import balance_after
@@ -68,6 +68,54 @@ FROM ledger_entry GROUP BY fk_deposit_accoacc, trx_date
 """
 
 
+def account_monthly_statements(ledger: DataFrame) -> DataFrame:
+    """Per account and month: opening and closing balance, entries, debits, credits and the average
+    end-of-day balance, from the account's first entry to the ledger's latest day.
+
+    A balance holds until the account's next day with entries.  Each such stretch is cut at month ends
+    and weighted by its days, so quiet months get a row without a row for every day."""
+    zero = F.lit(0).cast("decimal(18,2)")
+    debit = F.coalesce(F.col("debit_credit_flag") == "1", F.lit(False))
+    daily = ledger.groupBy("fk_deposit_accoacc", "trx_date").agg(
+        F.count(F.lit(1)).alias("entries"), F.coalesce(F.sum(F.when(debit, F.col("entry_amount"))), zero).alias("debits"),
+        F.coalesce(F.sum(F.when(~debit, F.col("entry_amount"))), zero).alias("credits"),
+        F.min_by("prev_acc_balance", F.struct(*_ORDER)).alias("first_balance"),
+        F.max_by(balance_after("prev_acc_balance", "entry_amount", "debit_credit_flag"), F.struct(*_ORDER)).alias("balance"))
+    last = ledger.agg(F.max("trx_date").alias("last"))  # one row
+    account = Window.partitionBy("fk_deposit_accoacc").orderBy("trx_date")
+    stretches = (daily.withColumn("next", F.lead("trx_date").over(account))
+                      .withColumn("before", F.coalesce(F.lag("balance").over(account), "first_balance"))
+                      .crossJoin(F.broadcast(last)).withColumn("until", F.coalesce(F.date_sub("next", 1), "last")))
+    parts = stretches.withColumn("start", F.explode(F.expr("sequence(trunc(trx_date, 'MM'), trunc(until, 'MM'), interval 1 month)")))
+    begins = F.col("trx_date") >= F.col("start")  # the stretch begins in this month
+    days = F.datediff(F.least("until", F.last_day("start")), F.greatest("trx_date", "start")) + 1
+    own = lambda c, none: F.sum(F.when(begins, F.col(c)).otherwise(none))
+    return (parts.withColumn("days", days).groupBy("fk_deposit_accoacc", F.date_format("start", "yyyy-MM").alias("month"))
+                 .agg(F.min_by(F.when(begins, F.col("before")).otherwise(F.col("balance")), "trx_date").cast("decimal(18,2)").alias("opening_balance"),
+                      own("entries", F.lit(0)).alias("entries"), own("debits", zero).cast("decimal(18,2)").alias("debits"),
+                      own("credits", zero).cast("decimal(18,2)").alias("credits"),
+                      F.max_by("balance", "trx_date").cast("decimal(18,2)").alias("closing_balance"),
+                      (F.sum(F.col("balance") * F.col("days")).cast("double") / F.sum("days")).alias("average_balance")))
+
+
+ACCOUNT_MONTHLY_STATEMENTS_SQL = """
+WITH e AS (SELECT *, CASE WHEN debit_credit_flag = '1' THEN prev_acc_balance - entry_amount
+    ELSE prev_acc_balance + entry_amount END AS after, (trx_timestamp, trans_ser_num, entry_ser_num) AS o FROM ledger_entry),
+a AS (SELECT fk_deposit_accoacc AS acc, min(trx_date) AS first, arg_min(prev_acc_balance, (trx_date, o)) AS start FROM e GROUP BY acc),
+days AS (SELECT acc, start, CAST(unnest(generate_series(first, (SELECT max(trx_date) FROM e), INTERVAL 1 DAY)) AS DATE) AS d FROM a),
+closing AS (SELECT fk_deposit_accoacc AS acc, trx_date AS d, arg_max(after, o) AS b, count(*) AS n,
+    sum(entry_amount) FILTER (WHERE debit_credit_flag = '1') AS deb, sum(entry_amount) FILTER (WHERE debit_credit_flag IS DISTINCT FROM '1') AS cred
+  FROM e GROUP BY acc, d),
+full_days AS (SELECT days.*, n, deb, cred, last_value(b IGNORE NULLS) OVER (PARTITION BY days.acc ORDER BY days.d) AS bal
+  FROM days LEFT JOIN closing ON closing.acc = days.acc AND closing.d = days.d),
+with_before AS (SELECT *, coalesce(lag(bal) OVER (PARTITION BY acc ORDER BY d), start) AS prior FROM full_days)
+SELECT acc AS fk_deposit_accoacc, strftime(d, '%Y-%m') AS month, CAST(arg_min(prior, d) AS DECIMAL(18,2)) AS opening_balance,
+  CAST(coalesce(sum(n), 0) AS BIGINT) AS entries, CAST(coalesce(sum(deb), 0) AS DECIMAL(18,2)) AS debits,
+  CAST(coalesce(sum(cred), 0) AS DECIMAL(18,2)) AS credits, CAST(arg_max(bal, d) AS DECIMAL(18,2)) AS closing_balance,
+  CAST(sum(bal) AS DOUBLE) / count(*) AS average_balance FROM with_before GROUP BY acc, month
+"""
+
+
 def _channel_matches(collections: DataFrame, recordings: DataFrame, ledger: DataFrame) -> DataFrame:
     c, r, f = collections, recordings, ledger
     return (c.join(r, (r["trx_date"] == c["trx_date"]) & (r["trx_unit"] == c["trx_unit"]) &

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from banklens.plans import approx, customers, dashboard, feed, ledger, statement, workforce
+from banklens.plans import approx, customers, dashboard, feed, ledger, locations, monitoring, scores, statement, workforce
 from banklens.session import work_dir
 from banklens.sources.tables import read_table, read_tables
 
@@ -114,6 +114,26 @@ def headline_numbers(spark, tables_dir):
     return customers.headline_numbers(txn, customers.customer_value_stats(txn))
 
 
+def customer_rfm_scores(spark, tables_dir):
+    return scores.customer_rfm_scores(_txn(spark, tables_dir))
+
+
+def customer_value_forecast(spark, tables_dir):
+    return scores.customer_value_forecast(_txn(spark, tables_dir))
+
+
+def txn_unusual_amounts(spark, tables_dir):
+    return monitoring.txn_unusual_amounts(_txn(spark, tables_dir))
+
+
+def location_spelling_map(spark, tables_dir):
+    return locations.location_spelling_map(_txn(spark, tables_dir))
+
+
+def account_monthly_statements(spark, tables_dir):
+    return ledger.account_monthly_statements(read_table(spark, tables_dir, "ledger_entry"))
+
+
 def customer_monthly_activity(spark, tables_dir):
     return customers.customer_monthly_activity(_txn(spark, tables_dir))
 

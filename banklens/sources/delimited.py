@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from banklens.sources.tables import SCHEMAS
 
-# texts that mean "no value" in exported sheets, compared after trimming, case-insensitive
+# texts that mean "no value" in exported sheets, compared exactly
 NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
                "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
@@ -47,10 +47,15 @@ ROSTER_HEADINGS = {
     "Sections": "sections",
 }
 
+
+#: Columns that a file may have at most.
+MOST_COLUMNS = 40
+
+
 def null_if_token(col: str | Column) -> Column:
-    """Null when the text is blank or exactly one of the "no value" spellings, else the text unchanged."""
+    """Null when the text is exactly one of the "no value" spellings, else the text unchanged."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when((F.trim(c) == "") | c.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    return F.when(~c.isin(NULL_TOKENS), c)
 
 
 def strip_column_names(df: DataFrame) -> DataFrame:
@@ -59,10 +64,21 @@ def strip_column_names(df: DataFrame) -> DataFrame:
 
 
 def _read_text_columns(spark: SparkSession, path: str, headings: dict[str, str], sep: str) -> DataFrame:
-    # every column as text (no type inference); the header names the columns, so an export
-    # without an optional column still reads
-    raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
-    return strip_column_names(raw)
+    """The known columns of all files as text, each file read by its own header row.
+
+    Files may lack columns, order them differently or have further ones.  The header is the row that
+    holds two known headings or more; a file without one is an error.  Quoted texts may hold separators,
+    line breaks and doubled quotes; for their sake a file is read by one task."""
+    places = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(MOST_COLUMNS)])
+    rows = (spark.read.schema(places).option("sep", sep).option("multiLine", True).option("escape", '"').csv(path)
+                 .select(F.col("_metadata.file_path").alias("_file"), F.array(*places.names).alias("_cells")))
+    known = list(headings)
+    named = F.transform("_cells", lambda c: F.trim(F.regexp_replace(c, "^\ufeff", "")))
+    is_header = F.size(F.array_intersect(named, F.array(*map(F.lit, known)))) >= 2
+    headers = rows.where(is_header).select("_file", named.alias("_names")).groupBy("_file").agg(F.first("_names").alias("_names"))
+    missing = F.raise_error(F.concat(F.lit("no header row in "), "_file")).cast("array<string>")
+    data = rows.where(~is_header).join(headers, "_file", "left").withColumn("_names", F.coalesce("_names", missing))
+    return data.select(*[F.get("_cells", F.array_position("_names", F.lit(h)).cast("int") - 1).alias(h) for h in known])
 
 
 def _typed(raw: DataFrame, headings: dict[str, str], table: str, date_format: str | None) -> DataFrame:
@@ -85,8 +101,8 @@ def _typed(raw: DataFrame, headings: dict[str, str], table: str, date_format: st
 
 def read_feed_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """The transaction export (CSV with a header row) as the nine feed columns.  Date and time
-    stay text, exactly as exported; the jobs parse them strictly.  A file without the age or
-    arrival column gives nulls there."""
+    stay text, exactly as exported; the jobs parse them strictly.  Files with and without the age or
+    arrival column can be read together; a missing column gives nulls."""
     return _typed(_read_text_columns(spark, path, FEED_HEADINGS, sep), FEED_HEADINGS, "bank_txn", None)
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from banklens.operators.ranks import sum_before
 from banklens.operators import approx_quantile, exact_quantile, exact_uniform_sample, order_statistic, previous_values, row_numbers
 
 
@@ -147,3 +148,20 @@ def test_sample_does_not_depend_on_partitions(spark):
     rows = spark.range(5000).selectExpr("id", "id % 7 as k")
     some = [sorted(exact_uniform_sample(rows.repartition(n), 0.01, seed=3).collect()) for n in (1, 3, 8)]
     assert some[0] == some[1] == some[2] and len(some[0]) == 50
+
+
+def test_sample_draws_copies_independently(spark):
+    rows = spark.createDataFrame([("copy",)] * 99 + [("single",)], "a string")
+    drawn = [exact_uniform_sample(rows, 0.1, seed=s).collect() for s in range(12)]
+    assert all(len(d) == 10 for d in drawn)
+    assert sum(r.a == "single" for d in drawn for r in d) <= 5  # 1.2 expected
+
+
+def test_sum_before(spark):
+    values = [(i % 3, float(i), i) for i in range(500)]
+    got = sum_before(spark.createDataFrame(values, "g int, v double, c long").repartition(7), ["g", "v"], "c").collect()
+    running, expected = 0, {}
+    for g, v, c in sorted(values):
+        expected[g, v] = running
+        running += c
+    assert {(r.g, r.v): r.before for r in got} == expected

@@ -7,7 +7,7 @@ import pytest
 
 from banklens import runs
 from banklens.jobs import feed as feed_jobs
-from banklens.plans import approx, customers, dashboard, feed, ledger, statement_sql, workforce
+from banklens.plans import approx, customers, dashboard, feed, ledger, monitoring, statement_sql, workforce
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -56,6 +56,8 @@ CASES = {
     "statement_closing_balance": statement_sql.STATEMENT_CLOSING_BALANCE_SQL,
     "core_banking_day_extract": statement_sql.CORE_BANKING_DAY_EXTRACT_SQL,
     "ledger_balance_chain_breaks": ledger.LEDGER_BALANCE_CHAIN_BREAKS_SQL,
+    "txn_unusual_amounts": monitoring.TXN_UNUSUAL_AMOUNTS_SQL,
+    "account_monthly_statements": ledger.ACCOUNT_MONTHLY_STATEMENTS_SQL,
     "account_daily_closing_balance": ledger.ACCOUNT_DAILY_CLOSING_BALANCE_SQL,
     "collection_channel_daily_summary": ledger.COLLECTION_CHANNEL_DAILY_SUMMARY_SQL,
     "collections_without_posting": ledger.COLLECTIONS_WITHOUT_POSTING_SQL,

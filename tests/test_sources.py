@@ -3,7 +3,10 @@
 import datetime as dt
 import os
 
+import pytest
+
 from banklens.jobs.export import RETIREMENT_HEADINGS, export_csv
+from banklens.jobs.feed import import_feed_files
 from banklens.plans import workforce
 from banklens.sources.delimited import read_feed_csv, read_roster_csv, strip_column_names
 from banklens.sources.jdbc import jdbc_options
@@ -24,10 +27,34 @@ def test_feed_csv_maps_headings_tokens_and_types(spark, scratch):
     rows = sorted(df.collect(), key=lambda r: r.transaction_id or "")
     assert rows[0].transaction_id is None and rows[0].cust_location == "delhi " and rows[0].transaction_amount == -3.7
     assert rows[1].customer_id == "C1" and rows[1].cust_account_balance == 100.5 and rows[1].cust_age == 31
-    assert rows[2].customer_id is None and rows[2].cust_location is None and rows[2].transaction_amount is None
+    assert rows[2].customer_id is None and rows[2].cust_location == "  " and rows[2].transaction_amount is None
     assert rows[2].transaction_date == "unknown" and rows[2].loaded_at is None
 
 
+def test_feed_files_with_different_headers_and_quoted_texts(spark, scratch):
+    # made-up export lines for the test
+    files = {"a.csv": 'TransactionID,CustomerID,CustLocation,TransactionAmount (INR),CustAge\n'
+                      'T1,C1,"NEAR ""OLD"" MILL,\n2ND FLOOR",1.5,44\nT2,C2, ,2,none\nT2,C2, ,2,none\n',
+             "b.csv": '\ufeffCustomerID,TransactionID, TransactionAmount (INR) ,Branch,CustLocation\r\nC3,T3,7,x,NA\r\nC4,T4,8,x, NA\r\n',
+             "c.csv": "TransactionID,CustomerID\n"}
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    table = import_feed_files(spark, scratch + "/*.csv", scratch + "/table")
+    assert table.columns == [c for c in SCHEMAS["bank_txn"].names if c != "loaded_at"]
+    got = table.select("transaction_id", "customer_id", "cust_location", "transaction_amount", "cust_age", "transaction_date").collect()
+    assert sorted(map(tuple, got)) == [
+        ("T1", "C1", 'NEAR "OLD" MILL,\n2ND FLOOR', 1.5, 44, None), ("T2", "C2", " ", 2.0, None, None), ("T2", "C2", " ", 2.0, None, None),
+        ("T3", "C3", None, 7.0, None, None), ("T4", "C4", " NA", 8.0, None, None)]
+
+
+def test_file_without_header_is_an_error(spark, scratch):
+    with open(os.path.join(scratch, "bare.csv"), "w") as f:
+        f.write("T1,C1,PUNE\n")
+    with pytest.raises(Exception, match="no header row"):
+        read_feed_csv(spark, scratch).collect()
+
+
 def test_roster_csv_and_report_export(spark, scratch):
     # made-up staff sheet for the test
     path = os.path.join(scratch, "staff.csv")
