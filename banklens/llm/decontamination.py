@@ -1,7 +1,7 @@
 """Finds benchmark items in a corpus through a positional inverted index.
 
-The index stores one posting (term, document row, position) per word.  Every scan task sorts and
-writes the postings of its own documents, so building needs no shuffle and a frequent term is
+The index stores one posting (term, document row, position) per word.  Every scan task writes the
+postings of its own documents, so building needs no shuffle and no sort, and a frequent term is
 spread over all segments.  A search takes the rarest terms of each benchmark window, shifts their
 postings by the term's offset in the window and intersects the shifted lists; what remains is
 compared with the words of the document.  All of it runs as built-in column expressions."""
@@ -30,7 +30,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     """Write the positional index of ``docs`` (doc_id, text): term (hash), row, pos."""
     postings = docs.select(row_key().alias("row"), F.posexplode(words_of("text")).alias("pos", "word")).select(
         F.xxhash64("word").alias("term"), "row", "pos")
-    return materialize(postings.sortWithinPartitions("term"), "positional-index")
+    return materialize(postings, "positional-index")
 
 
 def _windows(items: DataFrame, length: int) -> DataFrame:

@@ -157,7 +157,7 @@ def train_languages(docs: DataFrame) -> Network:
     pieces = F.expr(f"transform(sequence(0, (octet_length(word) - 1) div {LONGEST}), i -> substring(encode(word, 'utf-8'), int(i * {LONGEST} + 1), {LONGEST}))")
     word = word.where("word != ''").select("doc_id", "lang", "pos", F.posexplode(pieces).alias("part", "word")).select(
         F.xxhash64("doc_id", "pos", "part").alias("doc_id"), "lang", "word")
-    languages = [r.lang for r in word.select("lang").distinct().orderBy("lang").limit(1000).collect()]
+    languages = [r.lang for r in word.select("lang").distinct().orderBy("lang").collect()]  # the network has an output for each
     rows = sorted(bounded_sample(word, "lang", SAMPLE_WORDS).select("doc_id", "word", "lang").collect())
     network = Network(languages)
     if rows:

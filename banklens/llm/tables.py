@@ -62,5 +62,5 @@ def bounded_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     that the same rows give the same sample."""
     sizes = rows.groupBy(label).agg(F.count("*").alias("label_size"))
     share = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) / 1e6
-    return rows.join(F.broadcast(sizes.orderBy(F.desc("label_size"), label).limit(1000)), label).where(
+    return rows.join(sizes, label).where(
         share * F.col("label_size") < per_label).drop("label_size")

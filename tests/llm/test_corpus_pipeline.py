@@ -23,3 +23,18 @@ def test_decisions_take_effect(spark, docs_of, tmp_path):
     assert {d for d, _ in near} - {d for d, _ in clean} == {4}
     assert dict(masked)[5] == "write to <EMAIL> soon"
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [d for d, _ in masked]
+
+
+def test_columns_with_clashing_names_and_empty_tables(spark, tmp_path):
+    kind = ("doc_id long, text string, lang string, source string, n_chars long, row string, score string, Lang_Pred string, spans string, "
+            "redacted int, n_ip string, `group` string, stays string, node string")
+    texts = ["a text in some language or other", "a text in some language or other", "quite another one, from me.x@mail.example.com"]
+    rows = [(i, t, "en", "made", len(t), *[f"own {i}"] * 4, i, *[f"own {i}"] * 4) for i, t in enumerate(texts)]
+    spark.createDataFrame([(1, "no such words here")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, kind)
+    for some, left in ((docs, [0, 2]), (docs.limit(0), [])):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            some = spark.createDataFrame(stage(spark, some, str(tmp_path)).collect(), docs.schema)
+        assert sorted(r.doc_id for r in some.collect()) == left
+        assert all({r.row, r.score, r.Lang_Pred, r.spans, r.n_ip, r.group, r.stays, r.node, f"own {r.redacted}"} == {f"own {r.doc_id}"} for r in some.collect())
+        assert corpus_pipeline.encode(spark, some, str(tmp_path)).count() == len(left)
