@@ -1,5 +1,8 @@
 """Prepares a document table for training: keeps texts in a known language, one of each group of near
-duplicates, and none that repeats benchmark items; masks personal data; and encodes what is left."""
+duplicates, and none that repeats benchmark items; masks personal data; and encodes what is left.
+
+The stages take documents with any further columns, whatever their names, and pass them on up to the last.
+An empty table stays empty through all of them."""
 
 from __future__ import annotations
 
@@ -16,19 +19,28 @@ from banklens.llm.personal_data import find_personal_data, train_field
 from banklens.llm.tables import broadcast_if_small, documents, free_name, materialize, row_key
 
 
+def _free_of(docs: DataFrame, names: list[str]) -> tuple[DataFrame, list]:
+    """``docs`` with other names for the columns that an operator would add again, and the columns as they were."""
+    renamed = docs
+    for name in names:
+        renamed = renamed.withColumnsRenamed({c: free_name(renamed, c) for c in renamed.columns if c.lower() == name})
+    return renamed, [F.col(f"`{new}`").alias(old) for new, old in zip(renamed.columns, docs.columns)]
+
+
 def set_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without a language; ``lang`` becomes the predicted one."""
-    found = identify_languages(docs, train_languages(docs), docs.columns).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    """Drop texts without a language; ``lang`` becomes the predicted one.  Null texts and texts without a letter go."""
+    renamed, columns = _free_of(docs, ["lang_pred", "score"])
+    found = identify_languages(renamed, train_languages(docs), renamed.columns).where(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.col("lang_pred")).select(*columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
+    """Keep one document of each near-duplicate group: the one with the smallest id, once if it is repeated."""
     return keep_one_of_each_group(docs)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that repeat ten consecutive words of a benchmark item."""
+    """Drop documents that repeat ten consecutive words of a benchmark item; all others stay as they are."""
     key = free_name(docs, "row")
     keyed = docs.withColumn(key, row_key())
     hits = benchmark_hits(keyed.select(F.col(key).alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
@@ -37,13 +49,14 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put a mark in place of each piece of personal data; ``n_chars`` follows the new text."""
-    found = find_personal_data(docs, train_field(docs), docs.columns)
-    return found.withColumns({"text": F.col("redacted"), "n_chars": F.length("redacted").cast("long")}).select(*docs.columns)
+    """Put a mark in place of each piece of personal data; ``n_chars`` follows the new text.  No document goes."""
+    renamed, columns = _free_of(docs, ["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "redacted"])
+    found = find_personal_data(renamed, train_field(docs), renamed.columns)
+    return found.withColumns({"text": F.col("redacted"), "n_chars": F.length("redacted").cast("long")}).select(*columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, and digests of the ids and of the decoded bytes."""
+    """Token ids of each document, and digests of the ids and of the decoded bytes.  A null text has no tokens."""
     return tokenize(docs, read_ranks(os.environ["TOKENIZER_DIR"]))
 
 
