@@ -27,7 +27,7 @@ from banklens.llm.words import blocks
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces encoded by one query, and encoded pieces that a worker process remembers.
-BATCH_PIECES, KNOWN_PIECES = 50_000, 1_000_000
+BATCH_PIECES, KNOWN_PIECES = 20_000, 500_000
 
 # state: the tokens of all pieces; pos is unique over the batch, next is the pos of the following
 # token of the same piece.  A round looks up every neighbouring pair and merges the first pair of
@@ -127,7 +127,7 @@ def _codec(ranks: bytes) -> Codec:
 def _round_trip(ranks: bytes):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks)
-        for block in blocks(batches, target=1 << 22):
+        for block in blocks(batches):
             encoded = codec.encode([t or "" for t in block.column("text").to_pylist()])
             decoded = codec.decode(encoded)
             digest = lambda x: hashlib.sha256(x).hexdigest()

@@ -118,8 +118,8 @@ class Network:
         """Probabilities of each word, summed over its positions."""
         out = np.zeros((len(words), len(self.languages)), np.float32)
         by_size = sorted(range(len(words)), key=lambda i: len(words[i]))
-        for at in range(0, len(words), 4096):
-            part = by_size[at:at + 4096]
+        for at in range(0, len(words), 1024):
+            part = by_size[at:at + 1024]
             order, _, inside, _, odds = self._positions([words[i] for i in part])
             out[np.array(part)[order]] = (odds * inside[:, :, None]).sum(axis=0)
         return out
@@ -170,7 +170,7 @@ def _predict(network: Network, keep: list[str]):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, totals = np.zeros(0, np.uint64), np.zeros((0, len(network.languages)), np.float32)
         names = np.array([*network.languages, UNDETERMINED], dtype=object)
-        for block in blocks(batches, target=1 << 21):
+        for block in blocks(batches):
             words = find_words(block.column("text"), WHITE)
             distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             fresh = np.flatnonzero(~np.isin(distinct, known))

@@ -60,7 +60,7 @@ def fold(modulus: int) -> Column:
 def bounded_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label value (all, if fewer), chosen by a hash of the id, so
     that the same rows give the same sample."""
-    sizes = rows.groupBy(label).agg(F.count("*").alias("label_size"))
+    sizes = broadcast_if_small(materialize(rows.groupBy(label).agg(F.count("*").alias("label_size")), "sample"))
     share = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) / 1e6
     return rows.join(sizes, label).where(
         share * F.col("label_size") < per_label).drop("label_size")
