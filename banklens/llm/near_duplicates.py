@@ -36,7 +36,7 @@ _SEEDS = np.random.default_rng(11).integers(1, 2**63, (2, BANDS, 2), dtype=np.ui
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: size and hash of its set, and the bands of both collections."""
-    for block in blocks(batches):
+    for block in blocks(batches, target=1 << 19):
         words = find_words(block.column("text"), WHITE, lower=True)
         hashes, doc = distinct_shingles(words, SHINGLE)
         size = np.bincount(doc, minlength=block.num_rows)
