@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from banklens import fs
 from banklens.functions.parsing import real_date
+from banklens.jobs.summary import charts_from_summary, summarise_feed
 from banklens.plans import customers, dashboard, feed
 from banklens.sources.delimited import read_feed_csv
 
@@ -42,26 +43,17 @@ def import_feed_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame
 
 # --- dashboard refresh ----------------------------------------------------------------------
 
-def dashboard_datasets(txn: DataFrame, cells: DataFrame) -> dict[str, DataFrame]:
+def dashboard_datasets(txn: DataFrame, cells: DataFrame, summary: DataFrame) -> dict[str, DataFrame]:
     """Every chart-ready dataset of the transaction dashboard, by name; ``cells`` from
-    ``dashboard.balance_change_cells``."""
+    ``dashboard.balance_change_cells``, ``summary`` from ``summarise_feed``."""
     stats = customers.customer_value_stats(txn)
-    wide = dashboard.monthly_revenue_wide(txn)
-    out = {
-        "top_locations_by_amount": dashboard.top_locations_by_amount(txn),
-        "top_customers_by_amount": dashboard.top_customers_by_amount(txn),
-        "monthly_counts_top_locations": dashboard.monthly_counts_top_locations(txn),
-        "weekday_counts_top_locations": dashboard.weekday_counts_top_locations(txn),
-        "hourly_counts_top_locations": dashboard.hourly_counts_top_locations(txn),
-        "hourly_counts_all": dashboard.hourly_counts_all(txn),
+    out = charts_from_summary(summary) | {
         "peak_hour_balance_change": dashboard.peak_hour_balance_change(cells),
         "weekday_balance_change": dashboard.weekday_balance_change(cells),
         "hour_weekday_balance_change": dashboard.hour_weekday_balance_change(cells),
         "top_customers_by_clv": customers.top_customers_by_clv(stats),
         "high_value_txn_monthly": customers.high_value_txn_monthly(txn),
         "high_value_segment_share": customers.high_value_segment_share(stats),
-        "monthly_revenue_wide": wide,
-        "monthly_revenue_long": dashboard.monthly_revenue_long(wide),
         "amount_by_tenure": dashboard.amount_by_tenure(txn),
         "customer_segmentation_points": customers.customer_segmentation_points(stats),
         "headline_numbers": customers.headline_numbers(txn, stats),
@@ -79,15 +71,14 @@ def refresh_dashboard(txn: DataFrame, out_dir: str, parallel_jobs: int = 4) -> D
     """Recompute all dashboard datasets from the whole feed and write each to
     ``<out_dir>/<name>``.  Returns (dataset, rows, path), counted from the written tables.
 
-    The balance changes (the costliest step, shared by three datasets) are summed per hour and
-    weekday once, and only these few sums are stored; the other datasets scan only the columns they
-    need.  The writes
-    are independent Spark jobs submitted from ``parallel_jobs`` threads, so small datasets do
+    Two stored results serve most datasets: the balance changes summed per hour and weekday, and the
+    feed's summary (``<out_dir>/feed_summary``), from which eight charts are drawn.  The writes are independent Spark jobs submitted from ``parallel_jobs`` threads, so small datasets do
     not leave the cluster idle while a large one runs."""
     from concurrent.futures import ThreadPoolExecutor
 
     spark = txn.sparkSession
     cells = dashboard.balance_change_cells(txn).checkpoint(eager=True)
+    summary = summarise_feed(txn, f"{out_dir}/feed_summary")
 
     def write(item):
         name, df = item
@@ -99,7 +90,7 @@ def refresh_dashboard(txn: DataFrame, out_dir: str, parallel_jobs: int = 4) -> D
         return name, path
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-        written = list(pool.map(write, dashboard_datasets(txn, cells).items()))
+        written = list(pool.map(write, dashboard_datasets(txn, cells, summary).items()))
     counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(name).alias("dataset"), "rows", F.lit(path).alias("path"))
               for name, path in written]

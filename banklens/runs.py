@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from banklens.functions.parsing import real_date
 from banklens.plans import approx, customers, dashboard, feed, ledger, locations, monitoring, scores, statement, workforce
 from banklens.session import work_dir
 from banklens.sources.tables import read_table, read_tables
@@ -318,6 +319,22 @@ def txn_dashboard_refresh(spark, tables_dir):
     return refresh_dashboard(_txn(spark, tables_dir), work_dir(spark, "txn_dashboard_refresh"))
 
 
+def txn_dashboard_summary(spark, tables_dir):
+    from banklens.jobs.summary import summarise_feed
+    return summarise_feed(_txn(spark, tables_dir), work_dir(spark, "txn_dashboard_summary"))
+
+
+def distinct_customers_by_range(spark, tables_dir):
+    """Store the days before the latest date first and then that day alone, as a daily schedule does."""
+    from banklens.jobs.summary import add_customer_sketches, customers_in_ranges
+    txn = _txn(spark, tables_dir)
+    store = work_dir(spark, "distinct_customers_by_range")
+    latest = txn.agg(F.max(real_date("transaction_date"))).first()[0]
+    add_customer_sketches(txn.where(real_date("transaction_date") < F.lit(latest)), store)
+    add_customer_sketches(txn.where(real_date("transaction_date") == F.lit(latest)), store)
+    return customers_in_ranges(spark, store)
+
+
 def customer_stats_upsert(spark, tables_dir):
     """Merge the feed's daily batches into a fresh store in two runs (the batches up to the
     middle of the load period, then the rest), the way a daily schedule catches up."""

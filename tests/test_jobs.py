@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from banklens import fs, runs
 from banklens.jobs import core_banking, feed as feed_jobs, staff
+from banklens.jobs.summary import feed_summary
 from banklens.plans import dashboard, feed
 from banklens.sources.tables import read_table, read_tables
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -131,7 +132,8 @@ def test_refreshed_tables_equal_the_jobs(spark, data_root, scratch):
     d = f"{data_root}/sf0.001"
     txn = read_table(spark, d, "bank_txn")
     written = {r.dataset: r.path for r in feed_jobs.refresh_dashboard(txn, scratch).collect()}
-    for name in ["top_locations_by_amount", "weekday_counts_top_locations", "hour_weekday_balance_change",
+    for name in ["top_locations_by_amount", "top_customers_by_amount", "monthly_counts_top_locations", "weekday_counts_top_locations",
+                 "hourly_counts_top_locations", "hourly_counts_all", "monthly_revenue_wide", "hour_weekday_balance_change",
                  "high_value_segment_share", "monthly_revenue_long", "amount_by_tenure", "headline_numbers"]:
         want = rows_of_spark(getattr(runs, name)(spark, d))
         got = rows_of_spark(spark.read.parquet(written[name]))
@@ -141,6 +143,7 @@ def test_refreshed_tables_equal_the_jobs(spark, data_root, scratch):
 def test_feed_without_ages_has_every_other_dataset(spark, odd_dir):
     txn = read_table(spark, odd_dir, "bank_txn")
     cells = dashboard.balance_change_cells(txn)
-    without = feed_jobs.dashboard_datasets(txn.drop("cust_age"), cells)
-    assert set(feed_jobs.dashboard_datasets(txn, cells)) - set(without) == {"age_band_summary"}
+    summary = feed_summary(txn)
+    without = feed_jobs.dashboard_datasets(txn.drop("cust_age"), cells, summary)
+    assert set(feed_jobs.dashboard_datasets(txn, cells, summary)) - set(without) == {"age_band_summary"}
     assert without["headline_numbers"].count() == 1

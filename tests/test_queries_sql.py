@@ -7,6 +7,7 @@ import pytest
 
 from banklens import runs
 from banklens.jobs import feed as feed_jobs
+from banklens.jobs import summary
 from banklens.plans import approx, customers, dashboard, feed, ledger, monitoring, statement_sql, workforce
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -43,6 +44,7 @@ CASES = {
     "txn_for_locations": feed.TXN_FOR_LOCATIONS_SQL,
     "location_month_summary": feed.LOCATION_MONTH_SUMMARY_SQL,
     "txn_feed_ingest": feed.TXN_FEED_INGEST_SQL,
+    "txn_dashboard_summary": summary.FEED_SUMMARY_SQL,
     "customer_stats_upsert": feed_jobs.CUSTOMER_STATS_UPSERT_SQL,
     "staff_roster_ingest": workforce.STAFF_ROSTER_INGEST_SQL,
     "staff_headcount_refresh": workforce.STAFF_HEADCOUNT_REFRESH_SQL,
