@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from banklens.functions.parsing import real_date
-from banklens.plans import approx, customers, dashboard, feed, ledger, locations, monitoring, scores, statement, workforce
+from banklens.plans import (approx, customers, dashboard, feed, ledger, locations, matching, monitoring, networks, scores,
+                            statement, workforce)
 from banklens.session import work_dir
 from banklens.sources.tables import read_table, read_tables
 
@@ -286,6 +287,12 @@ def statement_reconciliation_summary(spark, tables_dir):
     return run.summary
 
 
+def statement_ledger_matching(spark, tables_dir):
+    run = statement_run(spark, tables_dir, first=STATEMENT_FIRST_DAY, last=STATEMENT_LAST_DAY)
+    entries = matching.ledger_side(run.tables["ledger_entry"], run.context, STATEMENT_FIRST_DAY, STATEMENT_LAST_DAY)
+    return matching.match_one_to_one(matching.statement_side(run.file_rows), entries)
+
+
 # --- ledger ---------------------------------------------------------------------------------
 
 def ledger_balance_chain_breaks(spark, tables_dir):
@@ -307,6 +314,16 @@ def collections_without_posting(spark, tables_dir):
     return ledger.collections_without_posting(t["ol_collection"], t["trx_recording"], t["ledger_entry"])
 
 
+def collection_payment_trace(spark, tables_dir):
+    t = read_tables(spark, tables_dir, "ol_collection", "trx_recording", "ledger_entry", "cp_agreement")
+    return matching.collection_payment_trace(*t.values())
+
+
+def related_account_groups(spark, tables_dir):
+    t = read_tables(spark, tables_dir, "deposit_account", "profits_account", "ledger_entry", "cp_agreement")
+    return networks.related_account_groups(*t.values())
+
+
 # --- jobs that write (output under the session's shared checkpoint folder) -----------------
 
 def txn_feed_ingest(spark, tables_dir):

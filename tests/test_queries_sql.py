@@ -8,7 +8,7 @@ import pytest
 from banklens import runs
 from banklens.jobs import feed as feed_jobs
 from banklens.jobs import summary
-from banklens.plans import approx, customers, dashboard, feed, ledger, monitoring, statement_sql, workforce
+from banklens.plans import approx, customers, dashboard, feed, ledger, matching, monitoring, statement_sql, workforce
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -63,6 +63,7 @@ CASES = {
     "account_daily_closing_balance": ledger.ACCOUNT_DAILY_CLOSING_BALANCE_SQL,
     "collection_channel_daily_summary": ledger.COLLECTION_CHANNEL_DAILY_SUMMARY_SQL,
     "collections_without_posting": ledger.COLLECTIONS_WITHOUT_POSTING_SQL,
+    "collection_payment_trace": matching.COLLECTION_PAYMENT_TRACE_SQL,
 }
 
 DATASETS = ["sf0.01", "odd"]
