@@ -108,7 +108,8 @@ def _members(forest: list[Tree], longest: float, parts: int):
                 part = pa.array(batch.column("node").to_numpy() % parts)
                 for i, tree in enumerate(forest):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(tree.leaf_of(vectors) * len(forest) + i), part, batch.column("node"), batch.column("vector")], ["leaf", "part", "node", "vector"])
+                        [pa.array(tree.leaf_of(vectors) * len(forest) + i), part, *(batch.column(c) for c in ("node", "vector", "first_id"))],
+                        ["leaf", "part", "node", "vector", "first_id"])
     return emit
 
 
@@ -129,11 +130,13 @@ def _visits(forest: list[Tree], parts: int, visits: int):
 def _rank(count: int):
     def best(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(members):
-            return pd.DataFrame({"query": pd.Series(dtype="int64"), "node": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
-        vectors, nodes = np.stack(members["vector"]).astype(np.float64), members["node"].to_numpy()
+            return pd.DataFrame({"query": pd.Series(dtype="int64"), "node": pd.Series(dtype="int64"),
+                                 "first_id": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
+        members = members.sort_values("first_id")  # the stable sort below then leaves ties to the smaller id
+        vectors, nodes, ids = np.stack(members["vector"]).astype(np.float64), members["node"].to_numpy(), members["first_id"].to_numpy()
         scores = np.stack(queries["vector"]).astype(np.float64) @ vectors.T
         top = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        return pd.DataFrame({"query": np.repeat(queries["node"].to_numpy(), top.shape[1]), "node": nodes[top].ravel(),
+        return pd.DataFrame({"query": np.repeat(queries["node"].to_numpy(), top.shape[1]), "node": nodes[top].ravel(), "first_id": ids[top].ravel(),
                              "score": np.take_along_axis(scores, top, axis=1).ravel()})
     return best
 
@@ -155,7 +158,7 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, count: int = 20, vis
     usable = materialize(usable.where(F.size("vector") == (common["size"] if common else 0)).distinct(), "neighbours")
     same = Window.partitionBy("node").orderBy("vec_id")
     ids = materialize(usable.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= count + 1), "neighbours")
-    nodes = ids.where("copy = 1").select("node", "vector")
+    nodes = ids.where("copy = 1").select("node", "vector", F.col("vec_id").alias("first_id"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     total, longest = nodes.agg(F.count("*"), F.coalesce(F.max(length), F.lit(1.0))).first()
     parts = max(1, -(-total // SAMPLE))
@@ -167,12 +170,12 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, count: int = 20, vis
     kind = "leaf long, part long, node long, vector array<double>"
     asked = usable.where(F.pmod("vec_id", F.lit(every)) == 0).select("vec_id", "node")
     queries = nodes.join(asked.select("node").distinct(), "node", "left_semi").mapInArrow(_visits(forest, parts, visits), kind)
-    members = nodes.mapInArrow(_members(forest, longest, parts), kind)
-    ranked = queries.groupBy("leaf", "part").cogroup(members.groupBy("leaf", "part")).applyInPandas(_rank(count + 1), "query long, node long, score double")
+    members = nodes.mapInArrow(_members(forest, longest, parts), f"{kind}, first_id long")
+    ranked = queries.groupBy("leaf", "part").cogroup(members.groupBy("leaf", "part")).applyInPandas(_rank(count + 1), "query long, node long, first_id long, score double")
     order = lambda key: Window.partitionBy(key).orderBy(F.desc("score"), "vec_id")
     # several trees find the same vector, with the same product but for rounding
-    found = ranked.groupBy("query", "node").agg(F.max("score").alias("score"))
-    few = found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))).where(F.col("place") <= count + 1)
+    found = ranked.groupBy("query", "node", "first_id").agg(F.max("score").alias("score"))
+    few = found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "first_id"))).where(F.col("place") <= count + 1)
     few = few.join(ids.select("node", "vec_id"), "node").withColumn("place", F.row_number().over(order("query"))).where(F.col("place") <= count + 1)
     own = asked.select(F.col("vec_id").alias("query_id"), F.col("node").alias("query"))
     return (own.join(few.select("query", "vec_id", "score"), "query").where("vec_id != query_id")

@@ -41,3 +41,10 @@ def test_small_table_is_exact_with_odd_rows(spark):
         assert np.allclose([s for _, _, s in found], [s for _, s in best])
     assert not got
     assert nearest_neighbours(table.where(F.lit(False))).collect() == []
+
+
+def test_ties_between_different_vectors_go_to_the_smaller_id(spark):
+    # every product with the first vector is 1, and each of the others differs
+    rows = [(0, [1.0, 0.0, 0.0])] + [(i, [1.0, float(i * 37 % 101), float(i)]) for i in range(1, 90) if i % 20]
+    got = sorted((r["rank"], r.vec_id) for r in nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect())
+    assert got == list(enumerate([i for i, _ in rows[1:21]], 1))
