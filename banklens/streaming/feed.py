@@ -68,7 +68,8 @@ def start_hourly_counts(lines: DataFrame, out_dir: str, checkpoint_dir: str, *,
                    .groupBy("transaction_date", "hour").agg(F.count(F.lit(1)).alias("total_transactions")))
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out_dir)
+        # one file, but a task for each part of the state: coalesce would open all parts in one task
+        batch.repartition(1).write.mode("overwrite").parquet(out_dir)
 
     return _trigger(counts.writeStream.outputMode("complete").foreachBatch(write)
                           .option("checkpointLocation", checkpoint_dir), available_now, interval).start()

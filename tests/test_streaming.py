@@ -62,6 +62,18 @@ def test_feed_stream_ingest_and_hourly_counts(spark, tmp_path):
     assert sorted(r.transaction_id for r in spark.read.parquet(f"{out}/clean").collect()) == ["T1", "T2", "T3", "T5", "T9"]
 
 
+def test_hourly_counts_read_each_part_of_the_state_in_its_own_task(spark, tmp_path):
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    _add_file(spark, FEED_1, "bank_txn", src, "f0")
+    q = feed_stream.start_hourly_counts(_stream(spark, "bank_txn", src), str(tmp_path / "counts"), str(tmp_path / "ck"),
+                                        available_now=True)
+    q.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(q.runId)) for s in tracker.getJobInfo(j).stageIds]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in [s.numTasks for s in stages if s]
+
+
 def _entry(acc, ser, day, hour, prev, amt, flag):
     return (acc, ser, 1, dt.date(2024, 5, day), 1, "U", ser, dt.date(2024, 5, day), _ts(day, hour),
             Decimal(prev), Decimal(amt), flag, "0", 0, 1, 1, "x", None, None, None, None)
