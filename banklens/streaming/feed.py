@@ -19,19 +19,24 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 def _append_new_lines(out_dir: str):
     """Write a micro-batch's valid lines that no earlier batch wrote.  Copies of a line carry the same
-    loaded_at, so only the earlier lines of the batch's own loading days are compared.  Each batch
-    owns a folder, which a replay after a stop overwrites."""
+    loaded_at, so only lines of loading days that earlier batches wrote to are compared.  Each batch
+    owns a folder, which a replay after a stop overwrites.
+
+    Lines are range-partitioned on their loading time first: copies meet in one task, and a task writes
+    to the few day folders of its range, so the number of files does not grow with tasks times days."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = batch.dropDuplicates(TXN_COLUMNS).withColumn("line_hash", F.xxhash64(*TXN_COLUMNS))
-        fresh = feed.clean_lines(lines, "line_hash").withColumn("loaded_day", F.to_date("loaded_at")).persist()
+        ranged = batch.repartitionByRange("loaded_at", "transaction_date", "transaction_time", "customer_id")
+        lines = ranged.dropDuplicates(TXN_COLUMNS).withColumn("line_hash", F.xxhash64(*TXN_COLUMNS))
+        fresh = rows = feed.clean_lines(lines, "line_hash").withColumn("loaded_day", F.to_date("loaded_at"))
         if fs.exists(spark, out_dir) and batch_id > 0:
+            fresh = fresh.persist()
             days = [r[0] for r in fresh.select("loaded_day").distinct().collect()]  # bounded by the calendar
             schema = fresh.withColumn("batch", F.lit(0).cast("long")).schema
             before = spark.read.schema(schema).parquet(out_dir).where((F.col("batch") < batch_id) & F.col("loaded_day").isin(days))
-            rows = fresh.join(before.select("loaded_at", "line_hash"), ["loaded_at", "line_hash"], "left_anti")
-        else:
-            rows = fresh
+            met = F.coalesce(F.col("loaded_day").isin([r[0] for r in before.select("loaded_day").distinct().collect()]), F.lit(False))
+            new = fresh.where(met).join(before.select("loaded_at", "line_hash"), ["loaded_at", "line_hash"], "left_anti")
+            rows = fresh.where(~met).unionByName(new.repartitionByRange("loaded_at", "line_hash"))
         rows.write.mode("overwrite").partitionBy("loaded_day").parquet(f"{out_dir}/batch={batch_id}")
         fresh.unpersist()
     return write

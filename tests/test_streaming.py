@@ -74,6 +74,25 @@ def test_hourly_counts_read_each_part_of_the_state_in_its_own_task(spark, tmp_pa
     assert int(spark.conf.get("spark.sql.shuffle.partitions")) in [s.numTasks for s in stages if s]
 
 
+def test_feed_stream_ingest_writes_few_files_for_each_loading_day(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    os.makedirs(src)
+    # made-up lines of 25 loading days; the second file repeats the last 15 days and adds 10 lines to each, and 5 days
+    lines = [(f"T{i}-{d}", f"C{i}", "PUNE", 1.0, "2024-05-01", "09:10:00", 5.0, 30, _ts(d, 10)) for d in range(1, 31) for i in range(40)]
+    day, number = lambda r: r[-1].day, lambda r: int(r[1][1:])
+    first = [r for r in lines if day(r) <= 25 and number(r) < 30]
+    second = [r for r in lines if day(r) > 10]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for i, rows in enumerate([first, second]):
+        _add_file(spark, rows, "bank_txn", src, f"f{i}")
+        for q in feed_stream.start_feed_ingest(_stream(spark, "bank_txn", src), out, ck, available_now=True):
+            q.awaitTermination()
+        written = [f for _, _, names in os.walk(f"{out}/clean/batch={i}") for f in names if f.endswith(".parquet")]
+        assert len(written) <= len({day(r) for r in rows}) + 2 * tasks
+    got = sorted(r.transaction_id for r in spark.read.parquet(f"{out}/clean").select("transaction_id").collect())
+    assert got == sorted({r[0] for r in first + second})
+
+
 def _entry(acc, ser, day, hour, prev, amt, flag):
     return (acc, ser, 1, dt.date(2024, 5, day), 1, "U", ser, dt.date(2024, 5, day), _ts(day, hour),
             Decimal(prev), Decimal(amt), flag, "0", 0, 1, 1, "x", None, None, None, None)
