@@ -173,10 +173,11 @@ def _predict(network: Network, keep: list[str]):
         for block in blocks(batches):
             words = find_words(block.column("text"), WHITE)
             distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-            fresh = np.flatnonzero(~np.isin(distinct, known))
+            place = np.searchsorted(known, distinct)
+            fresh = np.flatnonzero(np.searchsorted(known, distinct, "right") == place)
             if len(fresh):
-                if len(known) > KNOWN_WORDS:
-                    known, totals, fresh = known[:0], totals[:0], np.arange(len(distinct))
+                if len(known) + len(fresh) > KNOWN_WORDS:
+                    known, totals, place, fresh = known[:0], totals[:0], np.zeros_like(place), np.arange(len(distinct))
                 data, pieces, owner = words.data.tobytes(), [], []
                 for i, a, b in zip(fresh.tolist(), words.start[first[fresh]].tolist(), words.end[first[fresh]].tolist()):
                     for at in range(a, b, LONGEST):
@@ -184,9 +185,7 @@ def _predict(network: Network, keep: list[str]):
                         owner.append(i)
                 sums = np.zeros((len(distinct), len(network.languages)), np.float32)
                 np.add.at(sums, owner, network.totals(pieces))
-                known, totals = np.concatenate([known, distinct[fresh]]), np.concatenate([totals, sums[fresh]])
-                order = np.argsort(known)
-                known, totals = known[order], totals[order]
+                known, totals = np.insert(known, place[fresh], distinct[fresh]), np.insert(totals, place[fresh], sums[fresh], axis=0)
             running = np.zeros((len(words.hashes) + 1, len(network.languages)))
             np.cumsum(totals[np.searchsorted(known, distinct)][which], axis=0, dtype=np.float64, out=running[1:])
             pooled = running[words.first[1:]] - running[words.first[:-1]]

@@ -61,31 +61,12 @@ def shingle_sets(wanted: DataFrame, docs: DataFrame, length: int, job: str) -> D
     return materialize(texts.mapInArrow(_sets(length), "node long, shingles array<long>, sketch array<long>"), job)
 
 
-def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
-    values, cuts = column.values.to_numpy(), column.offsets.to_numpy()
-    return (values[a:b] for a, b in zip(cuts, cuts[1:]))
-
-
-def _compare(percent: int):
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for a, b in zip(_lists(batch.column("a_set")), _lists(batch.column("b_set"))):
-                both = np.concatenate([a, b])
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                linked.append(100 * shared >= percent * (len(both) - shared))
-            keep = pa.array(linked, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
-    return emit
-
-
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int, job: str) -> DataFrame:
     """Those of the candidate pairs (a, b) whose full sets are similar enough."""
-    return materialize(
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set")), "b")
-        .select("a", "b", "a_set", "b_set").mapInArrow(_compare(percent), "a long, b long"), job)
+    a_set, b_set = (sets.select(F.col("node").alias(end), F.col("shingles").alias(f"{end}_set")) for end in "ab")
+    shared = F.size(F.array_intersect("a_set", "b_set")).cast("long")
+    return materialize(pairs.join(a_set, "a").join(b_set, "b").where(
+        enough(shared, F.size("a_set"), F.size("b_set").cast("long"), percent)).select("a", "b"), job)
 
 
 def enough(shared: Column, a: Column, b: Column, percent: int) -> Column:

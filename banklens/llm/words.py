@@ -108,9 +108,9 @@ def find_words(texts: pa.Array, breaks: np.ndarray, lower: bool = False) -> Word
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
-           target: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+           target: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks of about ``target`` bytes of text, whole documents each, so that
-    working arrays stay small whatever the batch size."""
+    working arrays, many times the size of the text, stay small whatever the batch size."""
     for batch in batches:
         _, offsets = buffers(batch.column(column))
         at = 0

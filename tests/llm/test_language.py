@@ -1,7 +1,10 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from banklens.llm.language import Network, identify_languages, language_report, train_languages
+from banklens.llm.language import Network, _predict, identify_languages, language_report, train_languages
 from banklens.llm.tables import documents
 from tests.llm.conftest import ODD_TEXTS
 
@@ -52,3 +55,16 @@ def test_learns_a_language_without_spaces(spark):
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
     found = identify_languages(docs, train_languages(docs), ["doc_id", "lang"]).collect()
     assert all(r.lang_pred == r.lang for r in found)
+
+
+def test_working_memory_does_not_grow_with_the_batch():
+    # made-up texts of two megabytes in one batch
+    texts = [" ".join(f"w{i * j % 997}" for j in range(5000)) for i in range(1, 81)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    predict = _predict(Network(["a", "b"]), ["doc_id"])
+    tracemalloc.start()
+    rows = sum(found.num_rows for found in predict(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 20 * sum(map(len, texts))
