@@ -20,14 +20,14 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from banklens.llm.tables import documents
+from banklens.llm.tables import documents, map_batches
 from banklens.llm.words import blocks
 
 #: Splits a text into the pieces that are encoded on their own.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces encoded by one query, and encoded pieces that a worker process remembers.
-BATCH_PIECES, KNOWN_PIECES = 20_000, 500_000
+BATCH_PIECES, KNOWN_PIECES = 20_000, 300_000
 
 # state: the tokens of all pieces; pos is unique over the batch, next is the pos of the following
 # token of the same piece.  A round looks up every neighbouring pair and merges the first pair of
@@ -152,8 +152,8 @@ def tokenize(docs: DataFrame, ranks: bytes) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row per input
     row: doc_id, n_tokens, ids_sha256 (of the decimal ids, comma-joined), decoded_sha256 (of the
     decoded bytes) and ids.  A null text is empty: no tokens."""
-    return docs.select("doc_id", "text").mapInArrow(
-        _round_trip(ranks), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>")
+    return map_batches(
+        docs.select("doc_id", "text"), _round_trip(ranks), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>")
 
 
 def token_report(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

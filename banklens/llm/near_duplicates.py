@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from banklens.operators.components import connected_components
 from banklens.llm.set_links import confirmed, distinct_shingles, enough, place, repeated, shingle_sets, sketches_fit, unsettled
-from banklens.llm.tables import broadcast_if_small, documents, free_name, materialize, row_key
+from banklens.llm.tables import broadcast_if_small, documents, free_name, map_batches, materialize, row_key
 from banklens.llm.words import WHITE, blocks, find_words, mix
 
 SHINGLE = 5
@@ -98,8 +98,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     Rows with equal sets are linked, also rows that repeat an id.  A null doc_id never stands for
     a group that holds an id; in a group without any id, component_id is null and kept is true."""
     docs = docs.select("doc_id", "text", row_key().alias("row"))
-    signed = materialize(docs.mapInArrow(
-        _signatures, "doc_id long, row long, n_shingles long, node long, left array<long>, right array<long>"), JOB)
+    signed = materialize(map_batches(
+        docs, _signatures, "doc_id long, row long, n_shingles long, node long, left array<long>, right array<long>"), JOB)
     nodes = materialize(signed.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.first("n_shingles").alias("n"),
         F.first("left").alias("left"), F.first("right").alias("right")), JOB)

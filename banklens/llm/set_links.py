@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from banklens.llm.tables import broadcast_if_small, materialize
+from banklens.llm.tables import broadcast_if_small, map_batches, materialize
 from banklens.llm.words import WHITE, Words, blocks, find_words
 
 #: 64-bit numbers in a sketch.
@@ -58,7 +58,7 @@ def shingle_sets(wanted: DataFrame, docs: DataFrame, length: int, job: str) -> D
     """The set and the sketch of each node in ``wanted`` (node, row), from the text of its row in ``docs``."""
     rows = broadcast_if_small(materialize(wanted.select("node", "row"), job))
     texts = docs.join(rows, "row").dropDuplicates(["node"]).select("node", "text")
-    return materialize(texts.mapInArrow(_sets(length), "node long, shingles array<long>, sketch array<long>"), job)
+    return materialize(map_batches(texts, _sets(length), "node long, shingles array<long>, sketch array<long>"), job)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int, job: str) -> DataFrame:

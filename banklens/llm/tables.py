@@ -12,6 +12,8 @@ from banklens.session import work_dir
 
 #: Largest number of rows that is broadcast; beyond it both join sides are shuffled.
 BROADCAST_ROWS = 200_000
+#: Bytes after which a batch of rows goes to a Python worker.
+BATCH_BYTES = 1 << 21
 
 
 def row_key() -> Column:
@@ -41,11 +43,20 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def map_batches(rows: DataFrame, function, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in batches of about BATCH_BYTES, so that neither Spark nor its Python workers hold
+    thousands of long texts at once.  The session keeps this bound; one that it already has stays."""
+    conf, bound = rows.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(bound, None) is None:
+        conf.set(bound, str(BATCH_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
 def map_texts(docs: DataFrame, function, keep: Sequence[str], result: str) -> DataFrame:
     """Run an Arrow function over ``text`` and the ``keep`` columns; it passes these on and adds the
     columns of the schema text ``result``."""
     schema = StructType([*docs.select(*keep).schema.fields, *StructType.fromDDL(result).fields])
-    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(function, schema)
+    return map_batches(docs.select(*dict.fromkeys([*keep, "text"])), function, schema)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
