@@ -1,17 +1,17 @@
 """Byte-level BPE with DuckDB inside each Spark task.
 
-A task finds the distinct pieces of its texts and encodes them together: a recursive query joins
-neighbouring tokens with the merge table and contracts each piece's leftmost pair of lowest rank,
+A task finds the distinct pieces of its texts and encodes them together: a recursive query looks up
+neighbouring tokens in the merge table and contracts each piece's leftmost pair of lowest rank,
 until no pair is left.  Decoding joins ids with the vocabulary and puts the bytes back in order."""
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import count, islice
 
 import duckdb
 import numpy as np
@@ -29,28 +29,30 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 #: Pieces encoded by one query, and encoded pieces that a worker process remembers.
 BATCH_PIECES, KNOWN_PIECES = 20_000, 300_000
 
-# state: the tokens of all pieces; pos is unique over the batch, next is the pos of the following
-# token of the same piece.  A round looks up every neighbouring pair and merges the first pair of
-# lowest rank in each piece; pieces without a pair leave the recursion as they are.
-_ENCODE = """
-WITH RECURSIVE state(piece, pos, next, token, live) AS (
-  SELECT piece, pos, next, token, true FROM start
+#: Bytes of text encoded together: enough new pieces to outweigh a query's fixed cost.
+BLOCK_BYTES = 1 << 20
+
+#: In a chain, tokens are ids raised by TOKEN (-1: a byte outside the vocabulary), so that every rank is
+#: below every token; NONE is no rank or no token.
+TOKEN, NONE = 1 << 30, (1 << 31) - 1
+
+# state: a chain for each piece, in which tokens alternate with the rank of the pair around each gap,
+# between two ends without a token.  The smallest entry is the lowest rank, at its leftmost place.  A
+# round puts the merged token there and looks up only the two pairs that it forms with its neighbours.
+_ENCODE = f"""
+WITH RECURSIVE state(piece, chain, low) AS (
+  SELECT piece, chain, list_min(chain) FROM start
   UNION ALL
-  (WITH pairs AS (
-     SELECT s.piece, s.pos, s.next, n.next AS after, m.merged
-     FROM state s JOIN state n ON s.next = n.pos JOIN merges m ON m.a = s.token AND m.b = n.token
-     WHERE s.live AND n.live),
-   best AS (SELECT piece, min(merged * 4294967296 + pos) AS lowest FROM pairs GROUP BY piece),
-   chosen AS (SELECT p.* FROM best b JOIN pairs p ON p.pos = b.lowest % 4294967296)
-   SELECT s.piece, s.pos, CASE WHEN s.pos = c.pos THEN c.after ELSE s.next END,
-     CASE WHEN s.pos = c.pos THEN c.merged ELSE s.token END, c.piece IS NOT NULL
-   FROM state s LEFT JOIN chosen c ON c.piece = s.piece
-   WHERE s.live AND (c.piece IS NULL OR s.pos <> c.next))
+  SELECT piece, chain, list_min(chain) FROM (
+    SELECT s.piece, list_concat(s.chain[:i - 3],
+      [coalesce(l.merged, {NONE}), s.low + {TOKEN}, coalesce(r.merged, {NONE})], s.chain[i + 3:]) AS chain
+    FROM (SELECT *, list_position(chain, low) AS i FROM state WHERE low < {TOKEN - 1}) s
+    LEFT JOIN merges l ON l.pair = s.chain[i - 3] * 4294967296 + s.low + {TOKEN}
+    LEFT JOIN merges r ON r.pair = (s.low + {TOKEN}) * 4294967296 + s.chain[i + 3])
 )
-SELECT piece, list(token ORDER BY pos) AS ids FROM state WHERE NOT live GROUP BY piece"""
+SELECT chain[3:-3:2] AS tokens FROM state WHERE low >= {TOKEN - 1} ORDER BY piece"""
 
-_DECODE = """
-SELECT doc, string_agg(hex, '' ORDER BY pos) AS hex FROM tokens JOIN vocabulary USING (id) GROUP BY doc"""
+_DECODE = "SELECT bytes FROM tokens LEFT JOIN vocabulary USING (id) ORDER BY pos"
 
 
 class Codec:
@@ -60,62 +62,66 @@ class Codec:
         pairs = (line.split() for line in ranks.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.single = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], dtype=np.int32)
-        merges = [(self.ranks[t[:i]], self.ranks[t[i:]], r) for t, r in self.ranks.items()
-                  for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
+        self.double = np.full((256, 256), NONE, dtype=np.int32)
+        for token, rank in self.ranks.items():
+            if len(token) == 2 and token[:1] in self.ranks and token[1:] in self.ranks:
+                self.double[token[0], token[1]] = rank
+        merges = np.array([(self.ranks[t[:i]], self.ranks[t[i:]], r) for t, r in self.ranks.items()
+                           for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks], np.int64).reshape(-1, 3)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        a, b, merged = (pa.array(x, pa.int32()) for x in zip(*merges)) if merges else [pa.array([], pa.int32())] * 3
-        self._table("merges", {"a": a, "b": b, "merged": merged.cast(pa.int64())})
-        self._table("vocabulary", {"id": pa.array(self.ranks.values(), pa.int32()), "hex": pa.array([t.hex() for t in self.ranks])})
-        self.known: dict[str, bytes] = {}  # ids as 32-bit integers
+        self._table("merges", {"pair": pa.array((merges[:, 0] + TOKEN << 32) + merges[:, 1] + TOKEN),
+                               "merged": pa.array(merges[:, 2].astype(np.int32))})
+        self._table("vocabulary", {"id": pa.array(self.ranks.values(), pa.int32()), "bytes": pa.array(self.ranks, pa.binary())})
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = defaultdict(count().__next__)  # pieces in the order they were met
+        self.known = pa.array([], pa.list_(pa.int32()))  # ids of each numbered piece
 
     def _table(self, name: str, columns: dict) -> None:
         given = pa.table(columns)  # DuckDB reads it by this name
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
         del given
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces that are new; a piece in the vocabulary is one token."""
-        rest = []
-        for piece in pieces:
-            raw = piece.encode()
-            if (rank := self.ranks.get(raw)) is not None:
-                self.known[piece] = rank.to_bytes(4, sys.byteorder)
-            else:
-                rest.append((piece, raw))
-        for at in range(0, len(rest), BATCH_PIECES):
-            part = rest[at:at + BATCH_PIECES]
-            sizes = np.fromiter((len(raw) for _, raw in part), np.int64, len(part))
-            ends = np.cumsum(sizes)
-            following = np.arange(1, ends[-1] + 1)
-            following[ends - 1] = -1
-            self._table("start", {
-                "piece": pa.array(np.repeat(np.arange(len(part), dtype=np.int32), sizes)),
-                "pos": pa.array(np.arange(ends[-1])), "next": pa.array(following),
-                "token": pa.array(self.single[np.frombuffer(b"".join(raw for _, raw in part), np.uint8)].astype(np.int64))})
-            found = self.db.sql(_ENCODE).to_arrow_table()
-            ids = found["ids"].combine_chunks()
-            raw = ids.flatten().cast(pa.int32()).to_numpy().tobytes()
-            cuts = (np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())]) * 4).tolist()
-            self.known.update((part[i][0], raw[a:b]) for i, a, b in zip(found["piece"].to_pylist(), cuts, cuts[1:]))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [regex.findall(PIECES, text) for text in texts]
-        distinct = set(chain.from_iterable(split))
-        if len(self.known) + len(distinct) > KNOWN_PIECES:
-            self.known.clear()
-        self._learn([p for p in distinct if p not in self.known])
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in split]
-
-    def decode(self, encoded: list[np.ndarray]) -> list[bytes]:
-        sizes = np.array([len(ids) for ids in encoded], dtype=np.int64)
-        ids = np.concatenate([np.zeros(0, np.int32), *encoded])
-        self._table("tokens", {"doc": pa.array(np.repeat(np.arange(len(encoded), dtype=np.int32), sizes)),
-                               "pos": pa.array(np.arange(len(ids), dtype=np.int32)), "id": pa.array(ids)})
-        found = self.db.sql(_DECODE).to_arrow_table().to_pydict()
-        out = [b""] * len(encoded)
-        for doc, text in zip(found["doc"], found["hex"]):
-            out[doc] = bytes.fromhex(text)
-        return out
+    def _encode(self, pieces: list[str]) -> pa.ListArray:
+        """Ids of each piece; a piece in the vocabulary is one token."""
+        raw = [piece.encode() for piece in pieces]
+        whole = np.array([self.ranks.get(r, -1) for r in raw], dtype=np.int32)
+        raw = [r if w < 0 else b"." for r, w in zip(raw, whole)]
+        sizes = np.array([len(r) for r in raw], dtype=np.int64)
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        offsets = np.concatenate([[0], np.cumsum(2 * sizes + 3)])
+        at = 2 * np.arange(len(data)) + np.repeat(3 * np.arange(len(raw)) + 2, sizes)
+        chains = np.full(offsets[-1], NONE, dtype=np.int32)
+        chains[at] = self.single[data] + TOKEN
+        near = np.flatnonzero(np.diff(at) == 2)
+        chains[at[near] + 1] = self.double[data[near], data[near + 1]]
+        chains[offsets[:-1][whole >= 0] + 2] = whole[whole >= 0] + TOKEN
+        self._table("start", {"piece": pa.array(np.arange(len(raw), dtype=np.int32)),
+                              "chain": pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(chains))})
+        tokens = self.db.sql(_ENCODE).to_arrow_table()["tokens"].combine_chunks()
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(tokens).to_numpy())]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array((tokens.flatten().to_numpy() - TOKEN).astype(np.int32)))
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        if len(self.numbers) > KNOWN_PIECES:
+            self._forget()
+        split = [np.fromiter(map(self.numbers.__getitem__, regex.findall(PIECES, text)), np.int32) for text in texts]
+        new = list(islice(self.numbers, len(self.known), None))
+        parts = [self._encode(new[at:at + BATCH_PIECES]) for at in range(0, len(new), BATCH_PIECES)]
+        self.known = pa.concat_arrays([self.known, *parts])
+        ids = self.known.take(pa.array(np.concatenate([np.zeros(0, np.int32), *split])))
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(np.cumsum([0, *map(len, split)]))), ids.values)
+
+    def decode(self, encoded: pa.ListArray) -> list[memoryview]:
+        ids = encoded.flatten()
+        if not len(ids):
+            return [memoryview(b"")] * len(encoded)
+        self._table("tokens", {"pos": pa.array(np.arange(len(ids), dtype=np.int32)), "id": ids})
+        found = self.db.sql(_DECODE).to_arrow_table()["bytes"].combine_chunks()
+        _, offsets, data = found.buffers()  # the tokens' bytes stand there one after the other
+        ends = np.frombuffer(offsets, np.int32)[found.offset:][encoded.offsets.to_numpy()].tolist()
+        return [memoryview(data)[a:b] for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -127,15 +133,13 @@ def _codec(ranks: bytes) -> Codec:
 def _round_trip(ranks: bytes):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks)
-        for block in blocks(batches):
-            encoded = codec.encode([t or "" for t in block.column("text").to_pylist()])
-            decoded = codec.decode(encoded)
-            digest = lambda x: hashlib.sha256(x).hexdigest()
-            ids = pa.array(encoded, pa.list_(pa.int32()))
+        digest = lambda x: hashlib.sha256(x).hexdigest()
+        for block in blocks(batches, target=BLOCK_BYTES):
+            ids = codec.encode([t or "" for t in block.column("text").to_pylist()])
             listed = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, ids.values.cast(pa.string())), ",")
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array([len(x) for x in encoded], pa.int64()),
-                 pa.array([digest(x.as_buffer()) for x in listed]), pa.array([digest(x) for x in decoded]), ids],
+                [block.column("doc_id"), pc.list_value_length(ids).cast(pa.int64()),
+                 pa.array([digest(x.as_buffer()) for x in listed]), pa.array([digest(x) for x in codec.decode(ids)]), ids],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
     return emit
 
