CSV import: lines are read only as wide as the headers need, without a shuffle

Symptom: txn_csv_import spent most of its time parsing, and sent all lines through a shuffle that put each file's lines into one task.
Evidence: rows were read with 40 columns, and the CSV parser raises an error for each cell that a row lacks; on 2 million lines a bare read took 16 s with 40 columns and 2 s with 9. Lines were shuffled by file name to meet their headers.
Fix: headers are found first, in a mode that leaves missing cells null. Lines are then read up to the last known heading and joined with a broadcast of one row a file. Headers still take a pass of their own over the files.
Effect: at 1 GB of input CPU 973 -> 681 s, shuffle 1.74 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 4.62 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4750 -> 2958 s, shuffle 10.46 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.72 -> 27.72 GB, longest task 46 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1133 -> 620 s, shuffle 1.72 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.59 GB, longest task 46 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,7 +9,10 @@ the table's column names.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,22 +66,56 @@ def strip_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip() for c in df.columns])
 
 
+def _clean_name(cell: Column) -> Column:
+    return F.trim(F.regexp_replace(cell, "^\ufeff", ""))
+
+
+def _is_header(known: list[str]) -> Column:
+    return F.size(F.array_intersect(F.transform(F.array_compact("_cells"), _clean_name), F.array(*map(F.lit, known)))) >= 2
+
+
+def _read_cells(files: DataFrameReader, path: str, declared: int, read: int) -> DataFrame:
+    """File and first ``read`` cells of every row."""
+    places = [f"_{i}" for i in range(declared)]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in places])
+    return files.schema(schema).csv(path).select(F.col("_metadata.file_path").alias("_file"), F.array(*places[:read]).alias("_cells"))
+
+
+def _find_headers(files: DataFrameReader, path: str, known: list[str]) -> DataFrame:
+    """Places of the known headings (from 1, 0 if missing) in the first header row of each file, and in all of them.
+
+    The parser handles each cell that a row lacks as an error, at more cost than reading the row, unless it is
+    asked for only some of the declared columns.  In that mode it can break rows at quoted line breaks beyond the
+    columns asked for, so only headers are read this way."""
+    rows = _read_cells(files.option("columnPruning", True), path, MOST_COLUMNS + 1, MOST_COLUMNS)
+    named = rows.where(_is_header(known)).withColumn("_names", F.transform("_cells", _clean_name))
+    places = F.array(*[F.coalesce(F.array_position("_names", F.lit(h)), F.lit(0)).cast("int") for h in known])
+    return (named.select("_file", places.alias("_places")).groupBy("_file")
+                 .agg(F.first("_places").alias("_places"), F.collect_set("_places").alias("_all")))
+
+
 def _read_text_columns(spark: SparkSession, path: str, headings: dict[str, str], sep: str) -> DataFrame:
     """The known columns of all files as text, each file read by its own header row.
 
     Files may lack columns, order them differently or have further ones.  The header is the row that
     holds two known headings or more; a file without one is an error.  Quoted texts may hold separators,
-    line breaks and doubled quotes; for their sake a file is read by one task."""
-    places = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(MOST_COLUMNS)])
-    rows = (spark.read.schema(places).option("sep", sep).option("multiLine", True).option("escape", '"').csv(path)
-                 .select(F.col("_metadata.file_path").alias("_file"), F.array(*places.names).alias("_cells")))
+    line breaks and doubled quotes; for their sake a file is read by one task.
+
+    Headers are looked up first, at once.  Lines are then read only as far as the last known heading, and
+    compared with headings only where a header has its first one."""
+    def files() -> DataFrameReader:
+        return spark.read.option("sep", sep).option("multiLine", True).option("escape", '"')
     known = list(headings)
-    named = F.transform("_cells", lambda c: F.trim(F.regexp_replace(c, "^\ufeff", "")))
-    is_header = F.size(F.array_intersect(named, F.array(*map(F.lit, known)))) >= 2
-    headers = rows.where(is_header).select("_file", named.alias("_names")).groupBy("_file").agg(F.first("_names").alias("_names"))
-    missing = F.raise_error(F.concat(F.lit("no header row in "), "_file")).cast("array<string>")
-    data = rows.where(~is_header).join(headers, "_file", "left").withColumn("_names", F.coalesce("_names", missing))
-    return data.select(*[F.get("_cells", F.array_position("_names", F.lit(h)).cast("int") - 1).alias(h) for h in known])
+    found = _find_headers(files(), path, known).toArrow()
+    layouts = {tuple(places) for file in found["_all"].to_pylist() for places in file}
+    width = max(map(max, layouts), default=1)
+    starts = {min(filter(None, places)) for places in layouts}
+    at_start = [F.coalesce(_clean_name(F.get("_cells", F.lit(i - 1))).isin(known), F.lit(False)) for i in sorted(starts)]
+    headers = F.broadcast(spark.createDataFrame(found).select("_file", "_places"))
+    missing = F.raise_error(F.concat(F.lit("no header row in "), "_file")).cast("array<int>")
+    lines = _read_cells(files(), path, width, width).where(~(reduce(or_, at_start, F.lit(False)) & _is_header(known)))
+    data = lines.join(headers, "_file", "left").withColumn("_places", F.coalesce("_places", missing))
+    return data.select(*[F.get("_cells", F.col("_places")[i] - 1).alias(h) for i, h in enumerate(known)])
 
 
 def _typed(raw: DataFrame, headings: dict[str, str], table: str, date_format: str | None) -> DataFrame:

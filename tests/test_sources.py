@@ -48,6 +48,27 @@ def test_feed_files_with_different_headers_and_quoted_texts(spark, scratch):
         ("T3", "C3", None, 7.0, None, None), ("T4", "C4", " NA", 8.0, None, None)]
 
 
+def test_headers_anywhere_and_wide_files(spark, scratch):
+    # made-up export lines for the test: a line before the header, headers that come again, files wider than the limit
+    far = ",".join(f"x{i}" for i in range(50))
+    files = {"again.csv": "T0,C0\nTransactionID,CustomerID\nT1,C1\n\nT2\n,C3\nBranch,CustomerID,TransactionID\nCustomerID,C4\n",
+             "wide.csv": f'CustomerID,TransactionID,{far}\nC5,T5,{far},"a ""b"" \nCustomerID,TransactionID"\nC6,T6,{far},"","c\nd"\n'}
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(text)
+    got = [tuple(r) for r in read_feed_csv(spark, scratch).select("transaction_id", "customer_id").collect()]
+    assert sorted(got, key=str) == sorted([("T0", "C0"), ("T1", "C1"), ("T2", None), (None, "C3"), ("CustomerID", "C4"),
+                                           ("T5", "C5"), ("T6", "C6")], key=str)
+
+
+def test_lines_are_parsed_up_to_the_last_known_heading_and_not_shuffled(spark, scratch):
+    with open(os.path.join(scratch, "a.csv"), "w") as f:
+        f.write("Branch,TransactionID,CustomerID,Remark\nx,T1,C1,y\n")
+    plan = read_feed_csv(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<_0:string,_1:string,_2:string>" in plan
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_file_without_header_is_an_error(spark, scratch):
     with open(os.path.join(scratch, "bare.csv"), "w") as f:
         f.write("T1,C1,PUNE\n")
